@@ -12,7 +12,7 @@ from demandlens.functions.text import lower_tags
 from demandlens.operators.joins import BROADCAST_BYTES, broadcast_if_small
 from demandlens.operators.ordering import with_position
 from demandlens.operators.postings import current_postings
-from demandlens.scratch import materialize
+from demandlens.scratch import cached, materialize
 
 DAMPING = 0.85
 RELATIVE_ERROR = 5e-4
@@ -46,11 +46,12 @@ def _neighbour_counts(memberships: DataFrame) -> DataFrame:
     return unions.groupBy("node").agg((F.sum(F.bit_count("bits")) - 1).alias("neighbours"))
 
 
-def _neighbour_sums(memberships: DataFrame, values: DataFrame) -> DataFrame:
-    """For each node, the `inflow`: its neighbours' `value`, each weighted by the postings that they share."""
+def _with_inflow(state: DataFrame, memberships: DataFrame, values: DataFrame) -> DataFrame:
+    """Add each node's `inflow`: its neighbours' `value`, each weighted by the postings that they share."""
     others = F.sum("value").over(Window.partitionBy("basket")) - F.col("value")
     flows = memberships.join(values, "node").select("node", (others * F.col("postings")).alias("inflow"))
-    return flows.groupBy("node").agg(F.sum("inflow").alias("inflow"))
+    rows = state.unionByName(flows, allowMissingColumns=True)
+    return rows.groupBy("node").agg(*(F.sum(name).alias(name) for name in rows.columns if name != "node"))
 
 
 def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_error: float) -> DataFrame:
@@ -66,20 +67,20 @@ def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_e
     state = nodes.select("node", "strength").withColumns(
         {"score": zero, "residual": F.lit(teleport), "direction": zero, "effect": zero}
     )
+    image = residual - damping * F.col("inflow")
     step = last_norm = None
     for _ in range(_MAX_STEPS):
-        sums = _neighbour_sums(memberships, share(state.select("node", (residual / strength).alias("value"))))
-        image = residual - damping * F.col("inflow")
-        state = materialize(state.join(sums, "node").withColumn("image", image).drop("inflow"))
+        values = share(state.select("node", (residual / strength).alias("value")))
+        state = materialize(_with_inflow(state.drop("inflow"), memberships, values))
         norm, energy, worst = state.agg(
-            F.sum(residual * residual / strength), F.sum(F.col("image") * residual / strength), F.max(F.abs(residual))
+            F.sum(residual * residual / strength), F.sum(image * residual / strength), F.max(F.abs(residual))
         ).first()
         if not count or worst <= relative_error * teleport:
             return state.select("node", "score")
         momentum = norm / last_norm if last_norm else 0.0
         step = norm / (energy - momentum * norm / step) if step else norm / energy
         last_norm = norm
-        direction, effect = residual + momentum * F.col("direction"), F.col("image") + momentum * F.col("effect")
+        direction, effect = residual + momentum * F.col("direction"), image + momentum * F.col("effect")
         state = state.withColumns(
             {
                 "direction": direction,
@@ -94,6 +95,7 @@ def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_e
 def tag_centrality(history: DataFrame, damping: float = DAMPING, relative_error: float = RELATIVE_ERROR) -> DataFrame:
     """Each lower-cased tag that shares a posting with another: its neighbours, their summed weight and its score."""
     nodes, memberships = _memberships(history)
-    scores = _scores(nodes, memberships, damping, relative_error)
+    with cached(memberships.repartition("basket").sortWithinPartitions("basket")) as by_basket:
+        scores = _scores(nodes, by_basket, damping, relative_error)
     ranked = nodes.join(_neighbour_counts(memberships), "node").join(scores, "node")
     return ranked.select("tag", "neighbours", "strength", "score")

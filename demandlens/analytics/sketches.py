@@ -10,7 +10,8 @@ from demandlens.functions.dates import week_start
 from demandlens.functions.text import lower_tags
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.staging import sightings
-from demandlens.schemas import DEMAND_KEY, SERIES_KEY, SNAPSHOT_KEY
+from demandlens.operators.tags import explode_categories
+from demandlens.schemas import DEMAND_KEY, SERIES_KEY
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8 percent.
 HLL_LOG_BUCKETS = 14
@@ -25,8 +26,8 @@ TRACKED_TAGS = 10_000
 
 
 def daily_sketches(history: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """For every demand row, a HyperLogLog `sketch` of the ids that count under it."""
-    mentions = dictionary.mentions(sightings(history, "categories"), SNAPSHOT_KEY)
+    """For every demand row, a HyperLogLog `sketch` of its ids. Sketches ignore repeats, so no id is shuffled."""
+    mentions = dictionary.classify(explode_categories(sightings(history, "categories")), "category")
     # Hashed first, because the sketch would ignore an id that is the empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("source_job_id"), HLL_LOG_BUCKETS)
     return mentions.groupBy(*DEMAND_KEY).agg(sketch.alias("sketch"))
@@ -43,7 +44,7 @@ def rolling_demand(sketches: DataFrame, window_days: int = ROLLING_DAYS) -> Data
     day = F.col("snapshot_date")
     observed = sketches.withColumn("observed", sketches.agg(F.collect_set(day)).scalar())
     ends = F.filter("observed", lambda end: F.datediff(end, day).between(0, window_days - 1))
-    return estimate_jobs(observed.select(F.explode(ends).alias("snapshot_date"), *SERIES_KEY, "sketch"), "snapshot_date")
+    return estimate_jobs(observed.withColumn("snapshot_date", F.explode(ends)), "snapshot_date")
 
 
 def pay_quantiles(history: DataFrame, dictionary: Dictionary, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -46,9 +46,9 @@ def cooccurrence(history: DataFrame, dictionary: Dictionary) -> DataFrame:
     singles, total = _single_stacks(history, dictionary)
     stack = F.col("stack")
     pairs = _count(_grow(singles)).select(stack[0].alias("technology_a"), stack[1].alias("technology_b"), "postings")
+    alone = _count(singles).select(stack[0], "postings")
     for side in "ab":
-        alone = _count(singles).select(stack[0].alias(f"technology_{side}"), F.col("postings").alias(f"postings_{side}"))
-        pairs = pairs.join(alone, f"technology_{side}")
+        pairs = pairs.join(alone.toDF(f"technology_{side}", f"postings_{side}"), f"technology_{side}")
     both, first, second = F.col("postings"), F.col("postings_a"), F.col("postings_b")
     return pairs.select(
         "technology_a",

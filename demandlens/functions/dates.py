@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_LOCAL = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?"
-_ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_MINUTE = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_INSTANT = _ISO_MINUTE + r":\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 # Unix seconds at the start of the years 1 and 10000.
 _FIRST_SECOND = -62_135_596_800
@@ -16,9 +16,16 @@ _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 def from_iso(text: Column, assume_utc: bool = False) -> Column:
     """The instant that an ISO 8601 date and time names, or null. It needs an offset unless `assume_utc` is set."""
-    zoned = F.regexp_replace(text, _ISO_LOCAL + r"\z", "$0Z") if assume_utc else text
-    with_seconds = F.regexp_replace(zoned, r"\A.{16}(?!:)", "$0:00")
-    return F.when(zoned.rlike(_ISO_LOCAL + _ISO_OFFSET), F.translate(with_seconds, ",", ".").try_cast("timestamp"))
+
+    def instant(written: Column) -> Column:
+        return F.regexp_substr(written, F.lit(_ISO_INSTANT)).try_cast("timestamp")
+
+    # Spark reads only the full form, so the rarer ones get their seconds, decimal point and offset filled in.
+    full_form = F.translate(F.regexp_replace(text, _ISO_MINUTE + "(?!:)", "$0:00"), ",", ".")
+    attempts = [F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp")), instant(full_form)]
+    if assume_utc:
+        attempts.append(instant(F.concat(full_form, F.lit("Z"))))
+    return F.coalesce(*attempts)
 
 
 def from_unix_seconds(seconds: Column) -> Column:

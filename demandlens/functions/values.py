@@ -3,13 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from demandlens.functions.binding import let
 from demandlens.functions.dates import from_iso, from_unix_seconds
 
 _DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _is_number(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+
+
+def _without_gaps(elements: Column) -> Column:
+    """The array, or null if any of its elements is."""
+    return let(elements, lambda array: F.when(F.forall(array, F.isnotnull), array))
 
 
 def is_given(value: Column) -> Column:
@@ -29,27 +35,25 @@ def text(value: Column) -> Column:
 
 def number(value: Column, data_type: str = "double") -> Column:
     """A JSON number, or a string of ASCII digits with an optional sign and fraction."""
-    return F.when(value.try_cast("string").rlike(_DECIMAL_TEXT) | _is_number(value), value.try_cast(data_type))
+    return F.when(_is_number(value) | value.try_cast("string").rlike(_DECIMAL_TEXT), value.try_cast(data_type))
 
 
 def text_list(value: Column) -> Column:
     """An array that holds only strings."""
-    elements = value.try_cast("array<string>")
     strings_or_nulls = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(strings_or_nulls & F.forall(elements, F.isnotnull), elements)
+    return F.when(strings_or_nulls, _without_gaps(value.try_cast("array<string>")))
 
 
 def number_list(value: Column) -> Column:
     """An array that holds only numbers or decimal text, as doubles."""
-    elements = F.transform(value.try_cast("array<variant>"), lambda element: number(element))
-    return F.when(F.forall(elements, F.isnotnull), elements)
+    return _without_gaps(F.transform(value.try_cast("array<variant>"), lambda element: number(element)))
 
 
 def unix_time(value: Column) -> Column:
     """A JSON number of seconds since 1970, as an instant."""
-    return F.when(_is_number(value), from_unix_seconds(value.try_cast("decimal(18,6)")))
+    return F.when(_is_number(value), let(value.try_cast("decimal(18,6)"), from_unix_seconds))
 
 
 def iso_time(value: Column) -> Column:
     """An ISO 8601 string as an instant, taken as UTC if it has no offset."""
-    return from_iso(value.try_cast("string"), assume_utc=True)
+    return let(value.try_cast("string"), lambda written: from_iso(written, assume_utc=True))

@@ -12,12 +12,12 @@ from demandlens.functions import values
 from demandlens.functions.binding import let
 from demandlens.functions.documents import read_json
 from demandlens.functions.text import blank_to_null
-from demandlens.learning.features import cached, fit_vocabulary, is_held_out, text_terms
+from demandlens.learning.features import fit_vocabulary, is_held_out, text_terms
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.postings import current_postings, latest_values
 from demandlens.operators.staging import SIGHTING_KEY, sightings
 from demandlens.schemas import POSTING_KEY
-from demandlens.scratch import materialize
+from demandlens.scratch import cached, materialize
 from demandlens.session import side_by_side
 
 PENALTY = 0.5
@@ -26,7 +26,7 @@ MAX_CLASSES = 64
 
 
 def _logistic_regression(training_size: int, **columns: str) -> LogisticRegression:
-    """An elastic net whose penalty fades as evidence grows. It zeroes the weights of the many words that say nothing."""
+    """An elastic net whose penalty fades as evidence grows. It zeroes the weights of words that say nothing."""
     return LogisticRegression(regParam=PENALTY / training_size**0.5, elasticNetParam=0.5, maxIter=20, **columns)
 
 

@@ -1,8 +1,5 @@
 """What the supervised models share: the held-out split and the word features."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +37,3 @@ def fit_vocabulary(training: DataFrame) -> CountVectorizerModel:
     # MLlib needs at least one feature, and no posting has the empty term.
     vocabulary = [row.term for row in common.collect()] or [""]
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the executors' cache while several models are fitted to them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -4,14 +4,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.text import fold
-from demandlens.learning.features import fit_vocabulary, is_held_out, marked, text_terms
+from demandlens.functions.text import fold, words
+from demandlens.learning.features import fit_vocabulary, is_held_out, marked
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.postings import classified_postings
 from demandlens.schemas import POSTING_KEY
 from demandlens.scratch import materialize
 
-# Tukey's far-out fences: a label this many interquartile ranges beyond the quartiles is a slip, such as pay in thousands.
+# A label this many interquartile ranges beyond the quartiles is taken for a slip, such as pay in thousands.
 FENCE = 3.0
 PENALTY = 0.3
 
@@ -21,21 +21,24 @@ def estimate_salaries(
 ) -> DataFrame:
     """Each posting's disclosed `actual_pay` in the given unit, if any, and its `predicted_pay`.
 
-    An elastic net on log pay learns from the text, technologies, seniority, employment type, locations and company of
-    the postings that are not held out. With nothing to learn from, every prediction is the placeholder 1.
+    An elastic net on log pay learns from the title, technologies, seniority, employment type, locations and company
+    of the postings that are not held out. With nothing to learn from, every prediction is the placeholder 1.
     """
-    details = ["title", "description", "seniority", "employment_type", "location_restrictions", "company_name"]
+    details = ["title", "seniority", "employment_type", "location_restrictions", "company_name"]
     terms = F.concat(
-        text_terms(),
+        marked("title", words(F.col("title"))),
         marked("technology", F.col("technologies")),
+        marked("group", F.col("groups")),
+        marked("technical", F.array((F.size("groups") > 0).cast("string"))),
         marked("seniority", F.col("seniority")),
         marked("employment", F.array("employment_type")),
         marked("location", F.col("location_restrictions")),
         marked("company", F.array(fold("company_name"))),
     )
     in_unit = (F.col("currency") == currency) & (F.col("salary_period") == salary_period)
+    classified = classified_postings(history, dictionary, "pay", "currency", "salary_period", *details)
     postings = materialize(
-        classified_postings(history, dictionary, "pay", "currency", "salary_period", *details).select(
+        dictionary.with_groups(classified).select(
             *POSTING_KEY,
             is_held_out(history).alias("held_out"),
             F.when(in_unit, F.col("pay")).alias("actual_pay"),

@@ -86,7 +86,7 @@ def _scored_names(uses: DataFrame) -> DataFrame:
 
 def _likeliest_groups(uses: DataFrame) -> DataFrame:
     """For each name, the `tech_group` that its postings have most in excess of what all postings have."""
-    counts = materialize(uses.select("name", F.explode("groups").alias("tech_group")).groupBy("name", "tech_group").count())
+    counts = materialize(uses.withColumn("tech_group", F.explode("groups")).groupBy("name", "tech_group").count())
     everything = counts.agg(F.sum("count")).scalar()
     groups = counts.groupBy("tech_group").agg(F.sum("count").alias("of_group"))
     names = counts.groupBy("name").agg(F.sum("count").alias("of_name"))
@@ -115,20 +115,22 @@ def suggest_keywords(
     """Rows that can be appended to the dictionary, one for each spelling of each proposed name.
 
     `kind` is 'new' for a technology that the dictionary lacks and 'spelling' for another way of writing one that it
-    has. `postings` and `score` describe the name, and `keyword_uses` is how often this very spelling occurs.
+    has, which needs no minimum score. `postings` and `score` describe the name, and `keyword_uses` is how often this
+    very spelling occurs.
     """
     uses = materialize(_tag_uses(history, dictionary))
     spellings = materialize(_spellings(uses))
-    chosen = _scored_names(uses).where((F.col("postings") >= min_postings) & (F.col("score") >= min_score))
+    common = _scored_names(uses).where(F.col("postings") >= min_postings)
     usual_forms = spellings.groupBy("name").agg(_commonest("tag").alias("tag"), _commonest("written").alias("written"))
-    names = materialize(chosen.join(usual_forms, "name"))
+    names = materialize(common.join(usual_forms, "name"))
 
     known = near_misses(names.select("name", "tag"), dictionary).join(dictionary.entries, "technology")
     # Of nested keywords, such as those of a language and of its dialect, the longest is the one that was meant.
     closest = F.min_by(F.struct("technology", "tech_group"), F.struct("reason", -F.length("keyword"), "tech_group"))
     proposals = materialize(
         names.join(known.groupBy("name").agg(closest.alias("known")), "name", "left")
-        .join(_likeliest_groups(uses), "name")
+        .join(_likeliest_groups(uses), "name", "left")
+        .where(F.isnotnull("known") | ((F.col("score") >= min_score) & F.isnotnull("tech_group")))
         .select(
             "name",
             F.coalesce("known.technology", "written").alias("technology"),

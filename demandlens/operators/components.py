@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.operators.joins import with_group_values
-from demandlens.scratch import materialize
+from demandlens.scratch import materialize, working_tables
 
 
 def _edge(node: str, parent: str) -> Column:
@@ -47,7 +47,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(left != right).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
-    stars = materialize(downward.distinct())
-    while not _is_forest_of_stars(stars):
-        stars = materialize(_small_star(materialize(_large_star(stars))))
-    return stars.withColumnRenamed("parent", "component")
+    # Checkpoints would hand their size estimate on, and every join squares it until planning takes longer than work.
+    with working_tables(edges.sparkSession) as store:
+        stars = store(downward.distinct())
+        while not _is_forest_of_stars(stars):
+            stars = store(_small_star(store(_large_star(stars))))
+        return materialize(stars.withColumnRenamed("parent", "component"))

@@ -1,22 +1,19 @@
 """Classifying free-text tags with the keyword dictionary."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions.text import lower_tags
-from demandlens.operators.matching import INLINE_ENTRIES, SubstringIndex, contained_bits, literal_rows
+from demandlens.operators.matching import INLINE_ENTRIES, LabelBitmap, SubstringIndex
 from demandlens.operators.tags import explode_categories
 from demandlens.schemas import SERIES_KEY
 
 OTHER = "other"
 ENTRY_COLUMNS = ["technology", "keyword", "tech_group"]
 
-_WORD_BITS = 63
-
 
 def is_classified() -> Column:
     """Whether a row is about a named technology rather than about unmatched tags."""
@@ -44,9 +41,17 @@ class Dictionary:
 
         An unmatched tag gives one row, with a null keyword.
         """
-        matched = self._index.with_matches(rows, F.array(F.lower(tag))).withColumn("entry", F.explode_outer("matches"))
-        labels = (F.coalesce(f"entry.{name}", F.lit(OTHER)).alias(name) for name in SERIES_KEY)
-        return matched.select(*rows.columns, "entry.keyword", *labels)
+        entries = self._index.inline_entries
+        if entries is None:
+            matched = self._index.with_matches(rows, F.array(F.lower(tag)))
+            labelled = matched.withColumn("label", F.explode_outer("matches"))
+        else:
+            labels = [([entry[name] for name in ENTRY_COLUMNS], [entry["needle"]]) for entry in entries]
+            bitmap = LabelBitmap(ENTRY_COLUMNS, [((), ()), *labels])
+            encoded = bitmap.encode(rows, F.lower(tag)).withColumn("bitmap", F.array(*bitmap.words))
+            labelled = bitmap.decode(encoded, "bitmap")
+        series = (F.coalesce(f"label.{name}", F.lit(OTHER)).alias(name) for name in SERIES_KEY)
+        return labelled.select(*rows.columns, "label.keyword", *series)
 
     def matched(self, rows: DataFrame, tag: str) -> DataFrame:
         """The inner join of `rows` with the entries that their `tag` matches."""
@@ -81,40 +86,19 @@ class Dictionary:
 
     def _mentions_from_bits(self, tags: DataFrame, keys: Sequence[str], flags: Sequence[str]) -> DataFrame:
         """Give every label a bit, so that the shuffle carries one short row per key however many tags it has."""
-        labels, needle_bits = self._label_bits()
-        words = [f"bits_{index}" for index in range(len(needle_bits))]
-        marked = tags.withColumn("category", F.lower("category")).select(
-            *keys, *flags, *(contained_bits("category", bits).alias(word) for word, bits in zip(words, needle_bits))
-        )
-        bits = [F.col(word) for word in words]
-        unmatched = reduce(lambda left, right: left.bitwiseOR(right), bits) == 0
-        bits[0] = bits[0].bitwiseOR(unmatched.cast("long"))
-
-        def merged(condition: Column) -> Column:
-            return F.array(*(F.bit_or(F.when(condition, word).otherwise(0)) for word in bits))
-
-        def is_set(bitmap: str) -> Column:
-            position = F.col("position")
-            return F.getbit(F.col(bitmap)[(position / _WORD_BITS).cast("int")], position % _WORD_BITS) == 1
-
-        all_labels = literal_rows(labels, self.entries.select(*SERIES_KEY).schema)
-        return (
-            marked.groupBy(*keys)
-            .agg(merged(F.lit(True)).alias("bitmap"), *(merged(F.col(flag)).alias(flag) for flag in flags))
-            .select("*", F.posexplode(all_labels).alias("position", "label"))
-            .where(is_set("bitmap"))
-            .select(*keys, "label.*", *(is_set(flag).alias(flag) for flag in flags))
-        )
-
-    def _label_bits(self) -> tuple[list[dict], list[Mapping[str, int]]]:
-        """The labels in bit order, 'other' first, and for each word of the bitmap the bits that each needle sets."""
-        positions = {(OTHER, OTHER): 0}
-        words = defaultdict(lambda: defaultdict(int), {0: defaultdict(int)})
+        needles = {(OTHER, OTHER): []}
         for entry in self._index.inline_entries:
-            position = positions.setdefault((entry["technology"], entry["tech_group"]), len(positions))
-            word, bit = divmod(position, _WORD_BITS)
-            words[word][entry["needle"]] |= 1 << bit
-        return [dict(zip(SERIES_KEY, label)) for label in positions], list(words.values())
+            needles.setdefault((entry["technology"], entry["tech_group"]), []).append(entry["needle"])
+        bitmap = LabelBitmap(SERIES_KEY, list(needles.items()))
+
+        def merged(condition: str) -> Column:
+            return F.array(*(F.expr(f"bit_or(if({condition}, {word}, 0L))") for word in bitmap.words))
+
+        grouped = bitmap.encode(tags, F.lower("category")).groupBy(*keys)
+        per_key = grouped.agg(merged("true").alias("bitmap"), *(merged(flag).alias(flag) for flag in flags))
+        series = (f"label.{name}" for name in SERIES_KEY)
+        flagged = (bitmap.has_label(flag).alias(flag) for flag in flags)
+        return bitmap.decode(per_key, "bitmap").select(*keys, *series, *flagged)
 
     def _with_distinct(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         matched = self._index.with_matches(rows, lower_tags("tags"))

@@ -1,11 +1,13 @@
 """Finding which of many needles each text contains, exactly and without pairing rows with needles in a join."""
 
 import json
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from demandlens.functions.binding import let, pinned
 from demandlens.operators.joins import salt
@@ -14,20 +16,53 @@ from demandlens.scratch import materialize
 INLINE_ENTRIES = 500
 INLINE_ENTRY_BYTES = 1_000
 _GRAM = 4
+_WORD_BITS = 63
 
 
-def literal_rows(rows: list[dict], schema: StructType) -> Column:
-    """A constant array of structs."""
-    return F.from_json(F.lit(json.dumps(rows)), ArrayType(schema))
+class LabelBitmap:
+    """Sets of labels as bits. A text has each label of which it contains a needle, or else only the first label.
 
-
-def contained_bits(column: str, bits: Mapping[str, int]) -> Column:
-    """The bitwise OR of the `bits` of every needle that the text in `column` contains.
-
-    The tests are spelt out one by one, so that they compile into the stage's generated code.
+    The tests are spelt out one by one, so they compile into the stage's generated code, and the labels of many texts
+    merge with a bitwise OR. `labels` pairs the values of the text `columns` with the label's needles.
     """
-    tests = (f"if(contains(`{column}`, string(x'{needle.encode().hex()}')), {bit}L, 0L)" for needle, bit in bits.items())
-    return F.expr(" | ".join(tests) or "0L")
+
+    def __init__(self, columns: Sequence[str], labels: Sequence[tuple[Sequence[str | None], Iterable[str]]]) -> None:
+        self._columns = columns
+        self._labels: list[dict] = []
+        self._needle_masks: dict[int, dict[str, int]] = {}
+        for position, (label, needles) in enumerate(labels):
+            word, bit = divmod(position, _WORD_BITS)
+            self._labels.append({**dict(zip(columns, label)), "word": word, "mask": 1 << bit})
+            masks = self._needle_masks.setdefault(word, defaultdict(int))
+            for needle in needles:
+                masks[needle] |= 1 << bit
+        self.words = [f"word_{word}" for word in self._needle_masks]
+
+    def encode(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add the bitmap of `text`, as the columns named in `words`."""
+
+        def bits(masks: dict[str, int]) -> Column:
+            tests = (
+                f"if(contains(haystack, string(x'{needle.encode().hex()}')), {mask}L, 0L)"
+                for needle, mask in masks.items()
+            )
+            return F.expr(" | ".join(tests) or "0L")
+
+        found = dict(zip(self.words, map(bits, self._needle_masks.values())))
+        none_found = reduce(lambda left, right: left.bitwiseOR(right), map(F.col, self.words)) == 0
+        first_word = F.when(none_found, 1).otherwise(F.col(self.words[0]))
+        return rows.withColumn("haystack", text).withColumns(found).withColumn(self.words[0], first_word)
+
+    def decode(self, rows: DataFrame, bitmap: str) -> DataFrame:
+        """Repeat each row for every `label` that is set in `bitmap`, an array of words."""
+        fields = ", ".join(f"{name}: string" for name in self._columns)
+        labels = F.from_json(F.lit(json.dumps(self._labels)), f"array<struct<{fields}, word: int, mask: bigint>>")
+        return rows.withColumn("label", F.explode(labels)).where(self.has_label(bitmap))
+
+    @staticmethod
+    def has_label(bitmap: str) -> Column:
+        """Whether a decoded row's label is set in `bitmap`."""
+        return F.expr(f"(`{bitmap}`[label.word] & label.mask) != 0")
 
 
 class SubstringIndex:
@@ -55,7 +90,7 @@ class SubstringIndex:
 
         def matches_of(texts: Column) -> Column:
             # One pass over all texts strung together leaves only a few entries to try on each of them.
-            entries = literal_rows(self.inline_entries, self._entries.schema)
+            entries = F.from_json(F.lit(json.dumps(self.inline_entries)), ArrayType(self._entries.schema))
             likely = let(F.array_join(texts, " "), lambda joined: found_in(joined, entries))
             return let(likely, lambda few: F.flatten(F.transform(texts, lambda text: found_in(text, few))))
 

@@ -72,7 +72,7 @@ def walk_pages(answers: DataFrame, block: int = BLOCK) -> DataFrame:
         .select("run_id", "page_offset", "page.*")
         .withColumn("next_offset", F.when(size > 0, F.try_add(offset, size)))
     )
-    furthest = pages.agg(F.max(offset)).first()[0] or 0
+    furthest = max((page[0] for page in pages.select(offset).orderBy(offset.desc()).take(1)), default=0)
     totals = pages.where(offset == 0).select("run_id", F.col("total_count").alias("advertised_total"))
     needed = pages.join(totals, "run_id").where((offset == 0) | (offset < F.col("advertised_total")))
     is_last = (size == 0) | (F.col("next_offset") >= F.col("advertised_total"))
@@ -92,13 +92,13 @@ def unfinished_runs(runs: DataFrame, walked: DataFrame) -> DataFrame:
 
 
 def gate_runs(runs: DataFrame, walked: DataFrame, feed: Feed) -> DataFrame:
-    """One row per run, with the `status` that decides whether it loads and the counts that explain it.
+    """One row per run, with the `status` that decides whether it loads, the counts that explain it and its `days`.
 
     A run is incomplete if its walk lacks a page, else invalid if any walked record is, else it has passed.
     """
     finished = F.coalesce(F.max("is_last"), F.lit(False))
     invalid = or_zero(F.sum("invalid_records"))
-    every_run = walked.unionByName(runs.select("run_id"), allowMissingColumns=True)
+    every_run = walked.unionByName(runs.select("run_id", "snapshot_date"), allowMissingColumns=True)
     return every_run.groupBy("run_id").agg(
         F.when(~finished, INCOMPLETE).when(invalid > 0, INVALID).otherwise(PASSED).alias("status"),
         F.max("advertised_total").alias("advertised_total"),
@@ -107,4 +107,5 @@ def gate_runs(runs: DataFrame, walked: DataFrame, feed: Feed) -> DataFrame:
         invalid.alias("invalid_records"),
         bad_fields(F.bit_or("faults"), feed).alias("bad_fields"),
         F.when(~finished, or_zero(F.max("next_offset"))).alias("missing_offset"),
+        F.collect_set("snapshot_date").alias("days"),
     )

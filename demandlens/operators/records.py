@@ -1,12 +1,16 @@
 """Normalizing and validating the records of a feed against its field list."""
 
+from collections import defaultdict
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.feeds import Feed, Field, Presence
 from demandlens.functions import values
 from demandlens.functions.binding import let, pinned
-from demandlens.functions.documents import is_object, member
+from demandlens.functions.documents import member
 from demandlens.schemas import RESPONSE_KEY
 
 NOT_AN_OBJECT = "record"
@@ -17,29 +21,34 @@ def _fault_order(feed: Feed) -> list[str]:
     return sorted([*feed.field_names, NOT_AN_OBJECT])
 
 
-def _sent_value(field: Field) -> Column:
-    return F.coalesce(*(member(F.col("record"), key) for key in field.keys))
-
+def _reading(field: Field, sent: Column) -> Column:
+    """A struct of the typed `value` of what was sent for a field, or null if that does not fit."""
+    typed = let(field.read(sent), lambda value: F.when(value.isNotNull(), F.struct(value.alias("value"))))
+    if field.presence is Presence.REQUIRED:
+        return typed
+    if field.presence is Presence.NULLABLE:
+        missing, default = ~values.is_given(sent), F.lit(None)
+    else:
+        missing, default = sent.isNull(), F.lit("") if field.presence is Presence.EMPTY_TEXT else F.array()
+    if field.unknown_if:
+        missing |= field.unknown_if(sent)
+    return F.when(missing, F.struct(default.alias("value"))).otherwise(typed)
 
-def _reading(field: Field, fault: int) -> Column:
-    """A struct of the field's typed `value` and its `fault`, which is 0 if what was sent fits."""
 
-    def outcome(value: Column, fault: Column) -> Column:
-        return F.struct(value.alias("value"), fault.alias("fault"))
+def _readings(feed: Feed) -> tuple[Column, dict[str, str]]:
+    """A struct with the reading of each field from a record's `members`, and where in it each field's is.
 
-    def read(sent: Column) -> Column:
-        typed = let(field.read(sent), lambda value: outcome(value, value.isNull().cast("long") * fault))
-        if field.presence is Presence.REQUIRED:
-            return typed
-        if field.presence is Presence.NULLABLE:
-            missing, default = ~values.is_given(sent), F.lit(None)
-        else:
-            missing, default = sent.isNull(), F.lit("") if field.presence is Presence.EMPTY_TEXT else F.array()
-        if field.unknown_if:
-            missing |= field.unknown_if(sent)
-        return F.when(missing, outcome(default, F.lit(0))).otherwise(typed)
-
-    return let(_sent_value(field), read)
+    Fields that follow the same rules are read together, as one array, which keeps the expression small.
+    """
+    alike = defaultdict(list)
+    for field in feed.fields:
+        alike[replace(field, name="", sent_as=())].append(field)
+    arrays, places = [], {}
+    for number, (rules, fields) in enumerate(alike.items()):
+        sent = (F.coalesce(*(f"members.`{key}`" for key in field.keys)) for field in fields)
+        arrays.append(F.transform(F.array(*sent), partial(_reading, rules)).alias(f"kind_{number}"))
+        places |= {field.name: f"kind_{number}[{index}]" for index, field in enumerate(fields)}
+    return F.struct(*arrays), places
 
 
 def normalize(records: DataFrame, feed: Feed) -> DataFrame:
@@ -48,13 +57,16 @@ def normalize(records: DataFrame, feed: Feed) -> DataFrame:
     Unknown keys are dropped. A row that stands for an answer without records gets null `faults`.
     """
     bits = {name: 1 << index for index, name in enumerate(_fault_order(feed))}
-    readings = F.struct(*(_reading(field, bits[field.name]).alias(field.name) for field in feed.fields))
-    field_faults = sum(F.col(f"readings.{name}.fault") for name in feed.field_names)
-    faults = F.when(is_object(F.col("record")), field_faults).otherwise(bits[NOT_AN_OBJECT])
-    return records.withColumn("readings", pinned(readings)).select(
-        *records.columns,
-        *(F.col(f"readings.{name}.value").alias(name) for name in feed.field_names),
-        F.when(F.col("record_position").isNotNull(), faults).alias("faults"),
+    readings, places = _readings(feed)
+    field_faults = " | ".join(f"nvl2(readings.{place}, 0L, {bits[name]}L)" for name, place in places.items())
+    return (
+        records.withColumn("members", pinned(F.col("record").try_cast("map<string, variant>")))
+        .withColumn("readings", pinned(F.when(F.isnotnull("members"), readings)))
+        .selectExpr(
+            *records.columns,
+            *(f"readings.{places[name]}.value AS `{name}`" for name in feed.field_names),
+            f"nvl2(record_position, nvl2(readings, {field_faults}, {bits[NOT_AN_OBJECT]}L), NULL) AS faults",
+        )
     )
 
 
@@ -70,12 +82,12 @@ def bad_fields(faults: Column, feed: Feed) -> Column:
 
 def verdicts(normalized: DataFrame, feed: Feed) -> DataFrame:
     """Per record: its id as sent, whether it is `accepted`, the fields at fault and its JSON."""
-    sent_id = _sent_value(next(field for field in feed.fields if field.name == "guid"))
+    id_key = next(field.keys[0] for field in feed.fields if field.name == "guid")
     return normalized.where(F.col("faults").isNotNull()).select(
         *RESPONSE_KEY,
         "record_position",
         "snapshot_date",
-        sent_id.try_cast("string").alias("raw_id"),
+        member(F.col("record"), id_key).try_cast("string").alias("raw_id"),
         is_valid().alias("accepted"),
         bad_fields(F.col("faults"), feed).alias("bad_fields"),
         F.coalesce(F.to_json("record"), F.lit("null")).alias("record"),

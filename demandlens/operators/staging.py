@@ -43,15 +43,17 @@ def _unpack(rows: DataFrame, feed: Feed, columns: Sequence[str], keep: Sequence[
 
 
 def _typed(column: str, salary_type: str = "double") -> Column:
-    if column == "tags":
-        return clean_tags("categories")
-    if column == "pay":
-        return pay(_typed("min_salary"), _typed("max_salary"))
     if column in _SALARIES:
         return values.number(F.col(column), salary_type)
     return from_iso(F.col(column)) if column in _INSTANTS else F.col(column)
 
 
+def _derived(column: str) -> Column:
+    if column == "tags":
+        return clean_tags("categories")
+    return pay(F.col("min_salary"), F.col("max_salary")) if column == "pay" else F.col(column)
+
+
 def _typed_or_fail(column: str) -> Column:
     stored, typed = F.col(column), _typed(column, "decimal(38,9)")
     if column not in _SALARIES + _INSTANTS:
@@ -83,4 +85,9 @@ def sightings(history: DataFrame, *columns: str, keep: Sequence[str] = SIGHTING_
     if unknown:
         raise ValueError(f"No feed has the columns {unknown}")
     feeds = (_unpack(history.where(F.col("feed") == feed.name), feed, stored, keep) for feed in FEEDS)
-    return reduce(DataFrame.unionByName, feeds).select(*keep, *(_typed(name).alias(name) for name in columns))
+    rows = reduce(DataFrame.unionByName, feeds)
+    converted = [name for name in stored if name in _SALARIES + _INSTANTS]
+    if converted:
+        typed = pinned(F.struct(*(_typed(name).alias(name) for name in converted)))
+        rows = rows.withColumn("typed", typed).drop(*converted).select("*", "typed.*")
+    return rows.select(*keep, *(_derived(name).alias(name) for name in columns))

@@ -84,6 +84,24 @@ def incoming_from_records(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def settle_keys(logged: DataFrame, touched: DataFrame, *scope: str) -> DataFrame:
+    """For each key that occurs in `touched`, one incoming row with the same effect as all its `logged` ones.
+
+    Both sides are reduced before they are joined, so a much repeated key skews nothing.
+    """
+    key = [*scope, *SNAPSHOT_KEY]
+    return _reduce_keys(logged, key, F.col("arrival")).join(touched.select(*key).distinct(), key, "left_semi")
+
+
+def _reduce_keys(rows: DataFrame, key: list[str], order: Column) -> DataFrame:
+    """Per key, the `source` of its first row and everything else of its last."""
+    reduced = rows.groupBy(*key).agg(
+        F.min_by("source", order).alias("source"),
+        F.max_by(F.struct("loaded_at", "run_id", "payload", "arrival"), order).alias("last"),
+    )
+    return reduced.select(*key, "source", "last.*")
+
+
 def merge_snapshots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per (source_job_id, snapshot_date): the last to arrive, or else the stored one.
 
@@ -93,12 +111,7 @@ def merge_snapshots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     rows = stored.withColumn("is_new", F.lit(False)).unionByName(
         incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
-    order = F.struct("is_new", "arrival")
-    merged = rows.groupBy(*SNAPSHOT_KEY).agg(
-        F.min_by("source", order).alias("source"),
-        F.max_by(F.struct("loaded_at", "run_id", "payload"), order).alias("last"),
-    )
-    return merged.select("*", "last.*").select(*SNAPSHOT_COLUMNS)
+    return _reduce_keys(rows, SNAPSHOT_KEY, F.struct("is_new", "arrival")).select(*SNAPSHOT_COLUMNS)
 
 
 def count_changes(stored: DataFrame, incoming: DataFrame, *scope: str) -> DataFrame:

@@ -22,6 +22,14 @@ def restore_history(warehouse: Warehouse, path: str, key: bytes) -> None:
     verify_restore(saved, warehouse.history())
 
 
+def restore_drill(history: DataFrame, path: str, key: bytes, target: Warehouse) -> DataFrame:
+    """Back `history` up, restore the backup as a table of `target`, prove it equal in every column and return it."""
+    write_backup(history, path, key)
+    restored = target.publish("restored_history", read_backup(target.spark, path, key))
+    verify_restore(history, restored)
+    return restored
+
+
 def describe_history(history: DataFrame) -> DataFrame:
     """Per feed and day: rows, rows without a run id, bytes of payload and the latest load time."""
     return history.groupBy("feed", "snapshot_date").agg(

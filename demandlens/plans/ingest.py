@@ -15,8 +15,7 @@ from demandlens.functions.numbers import or_zero
 from demandlens.operators import records
 from demandlens.operators.pagination import INCOMPLETE, PASSED, gate_runs, walk_pages
 from demandlens.operators.responses import distinct_responses, explode_records, open_responses
-from demandlens.operators.upsert import count_changes, incoming_from_records
-from demandlens.plans.loading import upsert
+from demandlens.operators.upsert import count_changes, incoming_from_records, merge_snapshots
 from demandlens.plans.notices import report_problems
 from demandlens.schemas import RESPONSE_KEY
 from demandlens.scratch import materialize, working_table
@@ -40,7 +39,8 @@ def admit_runs(answers: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     walked = materialize(walk_pages(answers))
     verdicts = materialize(gate_runs(answers, walked, feed))
     admitted = walked.join(verdicts.where(F.col("status") == PASSED), "run_id", "left_semi")
-    return answers.select(*RUN_KEY).distinct().join(verdicts, "run_id"), admitted.select(*RESPONSE_KEY)
+    daily_verdicts = verdicts.withColumn("snapshot_date", F.explode("days")).drop("days")
+    return daily_verdicts, materialize(admitted.select(*RESPONSE_KEY))
 
 
 def _lenient_verdicts(answers: DataFrame, feed: Feed) -> DataFrame:
@@ -99,7 +99,8 @@ def ingest(warehouse: Warehouse, landing: Landing, feed: Feed, days: Days = None
             else:
                 verdicts = _lenient_verdicts(answers, feed)
             runs = describe_runs(verdicts, history.read(days), incoming)
-            upsert(history, incoming)
+            loaded_days = distinct_days(runs.where(F.col("inserted") + F.col("updated") > 0))
+            history.rewrite(loaded_days, lambda stored: merge_snapshots(stored, incoming))
             record_runs(warehouse, feed, runs, days)
 
         side_by_side(warehouse.spark, load, lambda: set_rejects_aside(warehouse, feed, checked))

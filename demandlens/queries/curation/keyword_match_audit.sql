@@ -1,5 +1,6 @@
 WITH hits AS (
-    SELECT DISTINCT keyword, lower(tag) AS text, (feed, source_job_id) AS posting FROM labelled WHERE keyword IS NOT NULL
+    SELECT DISTINCT keyword, lower(tag) AS text, (feed, source_job_id) AS posting
+    FROM labelled WHERE keyword IS NOT NULL
 ),
 placed AS (
     SELECT *, len([

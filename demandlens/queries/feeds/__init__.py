@@ -22,8 +22,7 @@ _RECORD_KEY = ["response_id", "record_position"]
 
 def scan_paginated_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every paged run that can be read to its end; the other runs are reported."""
-    recorded = RecordedPages(Dataset(spark, data_dir).responses(PAGED))
-    scan = scan_pages(recorded.runs(), recorded)
+    scan = scan_pages(RecordedPages(Dataset(spark, data_dir).responses(PAGED)))
     report_problems(scan.unfinished, "Runs that could not be finished")
     return scan.records
 
@@ -44,7 +43,7 @@ def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each paged run, whether it may load and, if not, why."""
     responses = Dataset(spark, data_dir).responses(PAGED)
     walked = walk_pages(records.summarize_responses(check_responses(responses, PAGED), PAGED))
-    return gate_runs(responses, walked, PAGED).drop("missing_offset")
+    return gate_runs(responses, walked, PAGED).drop("missing_offset", "days")
 
 
 def validate_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from demandlens.feeds import ARRAY, PAGED, Feed
 from demandlens.operators.audits import audit_raw_tables
 from demandlens.operators.registry import attach_registry, unregistered_sources
 from demandlens.operators.upsert import count_changes, incoming_from_loads
-from demandlens.plans.backups import back_up_history, describe_history, restore_history
+from demandlens.plans.backups import describe_history, restore_drill
 from demandlens.plans.ingest import ingest
 from demandlens.plans.loading import apply_loads
 from demandlens.plans.notices import report_problems
@@ -95,7 +95,5 @@ def audit_raw_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backup_and_restore_history(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """A restore drill: back the history up, by default under a throwaway key, and describe what comes back."""
-    key, path, restored = key or secrets.token_bytes(32), scratch_path(spark, "backup"), new_warehouse(spark)
-    back_up_history(Dataset(spark, data_dir).history(), path, key)
-    restore_history(restored, path, key)
-    return describe_history(restored.history())
+    history, path = Dataset(spark, data_dir).history(), scratch_path(spark, "backup")
+    return describe_history(restore_drill(history, path, key or secrets.token_bytes(32), new_warehouse(spark)))

@@ -1,7 +1,8 @@
 WITH listed AS (
     SELECT technology, count(*) OVER (PARTITION BY technology) AS total,
            unnest(['seniority', 'location', 'employment_type']) AS dimension,
-           unnest([doc ->> '$.seniority[*]', doc ->> '$.location_restrictions[*]', [doc ->> 'employment_type']]) AS given
+           unnest([doc ->> '$.seniority[*]', doc ->> '$.location_restrictions[*]', [doc ->> 'employment_type']])
+               AS given
     FROM posting_technologies WHERE feed = 'paged'
 ),
 segments AS (

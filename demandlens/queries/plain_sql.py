@@ -14,16 +14,16 @@ BEYOND_SQL = {
 }
 
 
-def plain_sql(query: Callable) -> str | None:
-    """SQL over views named like the input tables that gives what `query` returns, or None if there is none.
+def with_terms(statement: str) -> str:
+    """A statement preceded by the common table expressions of `terms.sql`. They expect the UTC time zone."""
+    terms = (files(__package__) / "terms.sql").read_text(encoding="utf-8")
+    return f"{terms}\nSELECT * FROM (\n{statement})"
+
 
-    Every statement may use the common table expressions of `terms.sql`, and expects the UTC time zone.
-    """
+def plain_sql(query: Callable) -> str | None:
+    """SQL over views named like the input tables that gives what `query` returns, or None if there is none."""
     statement = files(query.__module__) / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    terms = (files(__package__) / "terms.sql").read_text(encoding="utf-8")
-    return f"{terms}\nSELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return with_terms(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
 def states_all_columns(query: Callable) -> bool:

@@ -9,7 +9,8 @@ sides AS (
            count(DISTINCT pay) > 1 AS varies
     FROM split GROUP BY ALL HAVING count(*) >= 5
 )
-SELECT technology, currency, salary_period, a.n AS n_with, b.n AS n_without, a.mean AS mean_with, b.mean AS mean_without,
+SELECT technology, currency, salary_period, a.n AS n_with, b.n AS n_without,
+       a.mean AS mean_with, b.mean AS mean_without,
        (a.mean - b.mean) / sqrt(a.error + b.error) AS t_statistic,
        (a.error + b.error) ^ 2 / (a.error ^ 2 / (a.n - 1) + b.error ^ 2 / (b.n - 1)) AS degrees_of_freedom
 FROM sides a JOIN sides b USING (technology, currency, salary_period)

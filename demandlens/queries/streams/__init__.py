@@ -39,7 +39,7 @@ def stream_tech_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings in the stream of loads that the history has never seen."""
     loads = Dataset(spark, data_dir, streaming=True).loads()
-    return new_postings_stream(new_warehouse(spark), loads, Dataset(spark, data_dir).history()).read()
+    return new_postings_stream(new_warehouse(spark), loads, Dataset(spark, data_dir).history).read()
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -37,12 +37,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once into a Parquet table that lasts for the block.
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that computes rows once into a Parquet table. The tables last for the block.
 
-    This suits wide rows better than a checkpoint, since later steps read only the columns they need.
+    Unlike with a checkpoint, later steps read only the columns they need and plan with the true size, not an estimate.
     """
-    spark = rows.sparkSession
     with Location(spark, shared_folder(spark)).temporary_folder("work") as folder:
-        rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder.path}/{uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
+
+
+@contextmanager
+def working_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` as a single working table that lasts for the block."""
+    with working_tables(rows.sparkSession) as store:
+        yield store(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows`, and the way they are partitioned, in the executors' cache while the block iterates over them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -10,31 +10,39 @@ from pyspark.sql import SparkSession
 # Results depend on this one: of a key repeated in a JSON object, the last counts.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-RECOMMENDED_SETTINGS = {
+# These suit the jobs, and are applied only where a session has not chosen a value of its own.
+TUNED_DEFAULTS = {
+    # Payloads compress about fifteenfold and are costly to parse, so even a small piece deserves its own task.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, which matching against a long dictionary could generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# For sessions that this library starts itself.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("demandlens").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    """Start a configured session. Without `master`, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("demandlens").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Every reader of this library does so for its session."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings and the tuned defaults. Every reader of this library does so for its session."""
+    unset = {name: value for name, value in TUNED_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    for name, value in {**unset, **REQUIRED_SETTINGS}.items():
         spark.conf.set(name, value)
     return spark
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from demandlens.functions.documents import write_json
 from demandlens.sources.files import Location
@@ -67,7 +67,10 @@ def read_backup(spark: SparkSession, path: str, key: bytes) -> DataFrame:
 
 def verify_restore(original: DataFrame, restored: DataFrame) -> None:
     """Fail unless both tables hold the same rows equally often. Only a SHA-256 digest of each row is shuffled."""
-    digest = F.unhex(F.sha2(write_json(*original.columns), 256)).alias("digest")
+    texts = [field.name for field in original.schema if isinstance(field.dataType, StringType)]
+    # Text is hashed as it is, without escaping; its length, or a null, stands in the JSON of the other columns.
+    outline = write_json(*(F.octet_length(name).alias(name) if name in texts else name for name in original.columns))
+    digest = F.sha2(F.concat_ws("", outline, *texts), 256).alias("digest")
     both = original.select(digest, F.lit(1).alias("side")).union(restored.select(digest, F.lit(-1)))
     surplus = both.groupBy("digest").agg(F.abs(F.sum("side")).alias("surplus"))
     differing = surplus.agg(F.sum("surplus")).first()[0]

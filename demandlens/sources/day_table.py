@@ -27,6 +27,16 @@ def partition_days(folder: Location, day_column: str) -> list[date]:
     return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix))
 
 
+def rebalance_by_day(rows: DataFrame, day_column: str) -> DataFrame:
+    """Gather each day into few files while splitting a large day over many tasks.
+
+    The splitting is done by adaptive execution. Without it the rows stay where they are, rather than each day going
+    to a single task.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", day_column) if adaptive else rows
+
+
 class DayTable:
     """A Parquet table with a declared schema and one partition per day. It takes one writer at a time.
 
@@ -43,6 +53,7 @@ class DayTable:
         self.schema = StructType.fromDDL(schema)
         self.day_column = day_column
         self._small_days = small_days
+        self._stages = location / "_staged"
         self._pending = location / "_pending"
 
     def days(self) -> list[date]:
@@ -81,9 +92,9 @@ class DayTable:
         if not at_stake:
             self._overwrite_partitions(rows)
             return
-        with (self.location / "_staged").temporary_folder("days", keep_on_error=True) as stage:
+        with self._stages.temporary_folder("days", keep_on_error=True) as stage:
             self._writer(rows).parquet(stage.path)
-            self._pending.write_text(json.dumps({"stage": stage.path, "days": [str(day) for day in at_stake]}))
+            self._pending.write_text(json.dumps({"stage": stage.name, "days": [str(day) for day in at_stake]}))
             self.recover()
 
     def replace_rows(self, rows: DataFrame, keys: list[str], days: Iterable[date]) -> None:
@@ -102,7 +113,7 @@ class DayTable:
         if not note:
             return
         pending = json.loads(note)
-        stage = Location(self.spark, pending["stage"])
+        stage = self._stages / pending["stage"]
         if not stage.exists():
             raise FileNotFoundError(f"The staged days of an unfinished write are gone: {stage.path}")
         self._overwrite_partitions(self._read(stage))
@@ -130,11 +141,10 @@ class DayTable:
         return reader.parquet(*paths).select(*self.schema.names)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into few files. Rebalancing splits a large day over many tasks."""
         rows = rows.select(*self.schema.names)
         if self._small_days:
             return rows.repartition(min(self.spark.sparkContext.defaultParallelism, _SUMMARY_WRITERS), self.day_column)
-        return rows.hint("rebalance", self.day_column)
+        return rebalance_by_day(rows, self.day_column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(self.day_column)

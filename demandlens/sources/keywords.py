@@ -78,7 +78,8 @@ def starter_keywords(spark: SparkSession) -> DataFrame:
 
 def read_keywords_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a dictionary as three text columns. A wrong header or a malformed line fails the read."""
-    reader = spark.read.schema(schemas.KEYWORDS).options(**_CSV)
+    # With a null marker other than the empty text, an empty field reads as null and a quoted one ("") as empty.
+    reader = spark.read.schema(schemas.KEYWORDS).options(**_CSV, nullValue="\0")
     return reader.csv(str(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 

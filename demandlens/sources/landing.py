@@ -3,15 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandlens.feeds import Feed
 from demandlens.functions.documents import ISO_JSON
 from demandlens.session import configure
 from demandlens.sources.dataset import response_schema
-from demandlens.sources.day_table import Days, partition_days
+from demandlens.sources.day_table import Days, partition_days, rebalance_by_day
 from demandlens.sources.files import Location
 
+# A body is a single JSON string, which may be longer than the parser accepts by default.
+_READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+
 
 class Landing:
     """Files under `<root>/<feed>/snapshot_date=<day>/`. They are only added to, so any load can be replayed.
@@ -25,8 +27,8 @@ class Landing:
 
     def land(self, feed: Feed, responses: DataFrame) -> None:
         """Add answers of a feed."""
-        writer = responses.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").options(**ISO_JSON)
-        writer.json(self._folder(feed).path, mode="append")
+        writer = rebalance_by_day(responses, "snapshot_date").write.partitionBy("snapshot_date")
+        writer.options(**ISO_JSON).json(self._folder(feed).path, mode="append")
 
     def days(self, feed: Feed) -> list[date]:
         """The days for which anything has landed."""
@@ -34,15 +36,17 @@ class Landing:
 
     def read(self, feed: Feed, days: Days = None) -> DataFrame:
         """The landed answers, of all days or only of the given ones."""
-        responses = self.spark.read.json(self._folder(feed).path, response_schema(feed), mode="FAILFAST")
-        return responses if days is None else responses.where(F.col("snapshot_date").isin(list(days)))
+        folder, landed = self._folder(feed).path, self.days(feed)
+        wanted = landed if days is None else sorted(set(landed).intersection(days))
+        reader = self.spark.read.options(**_READ_OPTIONS, basePath=folder)
+        return reader.json([f"{folder}/snapshot_date={day}" for day in wanted], response_schema(feed))
 
     def stream(self, feed: Feed, batch_bytes: int | None = None) -> DataFrame:
         """The landed answers as a stream. `batch_bytes` splits a backlog into batches of about that size."""
-        reader = self.spark.readStream
+        reader = self.spark.readStream.options(**_READ_OPTIONS)
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return reader.json(self._folder(feed).path, response_schema(feed), mode="FAILFAST")
+        return reader.json(self._folder(feed).path, response_schema(feed))
 
     def _folder(self, feed: Feed) -> Location:
         folder = self.root / feed.name

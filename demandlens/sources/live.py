@@ -1,11 +1,11 @@
 """Fetching from live job boards. Requests run on the executors, and every attempt becomes a row."""
 
 import json
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -55,7 +55,7 @@ class Backoff:
     max_seconds: float = 10
 
     def wait(self, failures: int) -> None:
-        time.sleep(min(self.first_seconds * 2 ** (failures - 1), self.max_seconds))
+        sleep(min(self.first_seconds * 2 ** (failures - 1), self.max_seconds))
 
 
 def _element_count(answer: Answer, paginated: bool) -> int | None:
@@ -90,7 +90,7 @@ class LiveBoard:
         no_offset = F.lit(None).cast("bigint")
         return self._fetch_ranges(runs.withColumns({"start": no_offset, "stop": no_offset})).drop("page_offset")
 
-    def fetch(self, runs: DataFrame) -> DataFrame:
+    def fetch_pages(self, runs: DataFrame) -> DataFrame:
         """For a paginated board: the attempts at all pages of each (run_id, snapshot_date).
 
         The first page gives the total, and the rest is split into ranges that are fetched in parallel. A board that

@@ -13,27 +13,35 @@ from demandlens.operators.pagination import unfinished_runs, walk_pages
 from demandlens.operators.responses import distinct_responses, explode_records, open_responses
 from demandlens.schemas import RESPONSE_KEY
 from demandlens.scratch import materialize
+from demandlens.sources.live import LiveBoard
 
 
 class PageFetcher(Protocol):
     """Obtains the answers of a paginated source."""
 
-    def fetch(self, runs: DataFrame) -> DataFrame:
-        """Every answer to the given (run_id, snapshot_date), failed attempts included. Reading it twice must be safe."""
+    def fetch(self) -> DataFrame:
+        """Every answer, failed attempts included. Reading the result twice must not repeat any request."""
 
 
 @dataclass(frozen=True)
 class RecordedPages:
-    """A fetcher that replays recorded answers and needs no network."""
+    """A fetcher that replays recorded answers and needs no network. Attempts beyond the third are never used."""
 
     responses: DataFrame
 
-    def runs(self) -> DataFrame:
-        """The recorded runs."""
-        return self.responses.groupBy("run_id").agg(F.min("snapshot_date").alias("snapshot_date"))
+    def fetch(self) -> DataFrame:
+        return self.responses
 
-    def fetch(self, runs: DataFrame) -> DataFrame:
-        return self.responses.join(runs, "run_id", "left_semi")
+
+@dataclass(frozen=True)
+class LivePages:
+    """A fetcher that asks a board for the pages of each (run_id, snapshot_date) in `runs`."""
+
+    board: LiveBoard
+    runs: DataFrame
+
+    def fetch(self) -> DataFrame:
+        return self.board.fetch_pages(self.runs)
 
 
 @dataclass(frozen=True)
@@ -44,10 +52,9 @@ class PageScan:
     unfinished: DataFrame
 
 
-def scan_pages(runs: DataFrame, fetcher: PageFetcher) -> PageScan:
+def scan_pages(fetcher: PageFetcher) -> PageScan:
     """Read every page of each run. Records come as JSON, valid or not, with their `record_offset` in the listing."""
-    runs = materialize(runs)
-    responses = fetcher.fetch(runs)
+    responses = fetcher.fetch()
     walked = materialize(walk_pages(open_responses(responses, PAGED).drop("records")))
     finished = walked.join(walked.where("is_last").select("run_id"), "run_id", "left_semi")
     pages = distinct_responses(responses).join(finished.select(*RESPONSE_KEY, "advertised_total"), RESPONSE_KEY)
@@ -59,4 +66,4 @@ def scan_pages(runs: DataFrame, fetcher: PageFetcher) -> PageScan:
         values.text(member(F.col("record"), "guid")).alias("guid"),
         F.coalesce(F.to_json("record"), F.lit("null")).alias("record"),
     )
-    return PageScan(records, unfinished_runs(runs, walked))
+    return PageScan(records, unfinished_runs(responses, walked))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens import schemas
-from demandlens.feeds import Feed
+from demandlens.feeds import FEEDS, Feed
 from demandlens.session import configure
 from demandlens.sources.dataset import stack_feeds
 from demandlens.sources.day_table import Days, DayTable
@@ -15,8 +15,8 @@ _MARKER = "_WAREHOUSE"
 class Warehouse:
     """Tables under `<root>/<name>.parquet`, so a warehouse can also be read as a `Dataset`.
 
-    A new or empty folder becomes a warehouse when it is first opened. Any other folder is refused, so that a
-    mistyped path never gets somebody else's files overwritten.
+    A new or empty folder becomes a warehouse with empty histories when it is first opened. Any other folder is
+    refused, so that a mistyped path never gets somebody else's files overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -27,6 +27,8 @@ class Warehouse:
             (self.root / _MARKER).write_text("")
         elif _MARKER not in names:
             raise ValueError(f"{root} is neither empty nor a warehouse")
+        for feed in FEEDS:
+            self.snapshots(feed).location.make_folder()
 
     def snapshots(self, feed: Feed) -> DayTable:
         """A feed's raw history: one row per posting and day."""

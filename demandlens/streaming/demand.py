@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 
 from demandlens import schemas
 from demandlens.operators.dictionary import Dictionary
-from demandlens.operators.upsert import incoming_from_loads
+from demandlens.operators.upsert import incoming_from_loads, settle_keys
 from demandlens.plans.loading import upsert_feeds
 from demandlens.plans.models import rebuild_demand, refresh_demand
-from demandlens.schemas import SNAPSHOT_KEY
 from demandlens.sources.day_table import DayTable, distinct_days
 from demandlens.sources.warehouse import Warehouse
 from demandlens.streaming.runner import run_stream
@@ -30,7 +29,7 @@ def demand_stream(warehouse: Warehouse, loads: DataFrame, dictionary: Dictionary
         arrived = incoming_from_loads(batch)
         days = distinct_days(arrived)
         log.append(arrived)
-        upsert_feeds(warehouse, log.read(days).join(arrived, ["feed", *SNAPSHOT_KEY], "left_semi"))
+        upsert_feeds(warehouse, settle_keys(log.read(days), arrived, "feed"))
         refresh_demand(warehouse, dictionary, days)
 
     run_stream(loads, state, on_batch, interval)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from demandlens import schemas
 from demandlens.feeds import Feed
 from demandlens.operators import records
-from demandlens.operators.upsert import incoming_from_records, merge_snapshots
+from demandlens.operators.upsert import incoming_from_records, merge_snapshots, settle_keys
 from demandlens.plans.ingest import admit_runs, check_responses, describe_runs, record_runs, set_rejects_aside
 from demandlens.schemas import RESPONSE_KEY, SNAPSHOT_KEY
 from demandlens.scratch import materialize, working_table
@@ -55,8 +55,8 @@ class _FeedStream:
         """Every valid record loads; of each key that arrived, the last fetched one ever seen wins."""
         days = distinct_days(arrived)
         self.record_log.append(arrived)
-        contenders = self.record_log.read(days).join(arrived, SNAPSHOT_KEY, "left_semi")
-        self.history.rewrite(days, lambda stored: merge_snapshots(stored, contenders))
+        winners = settle_keys(self.record_log.read(days), arrived)
+        self.history.rewrite(days, lambda stored: merge_snapshots(stored, winners))
 
     def _settle_runs(self, checked: DataFrame, arrived: DataFrame) -> None:
         """Gate the runs that received an answer anew, and settle the keys of all their records.
@@ -69,30 +69,31 @@ class _FeedStream:
             lambda: self.record_log.append(arrived),
             lambda: self.answer_log.append(records.summarize_responses(checked, self.feed)),
         )
-        answers = self.answer_log.read()
         touched_runs = materialize(checked.select("run_id").distinct())
+        answers = self.answer_log.read()
         days = distinct_days(answers.join(touched_runs, "run_id", "left_semi"))
         rivals = materialize(self.answer_log.read(days).select("run_id").distinct())
         verdicts, pages = admit_runs(answers.join(rivals, "run_id", "left_semi"), self.feed)
 
         logged = self.record_log.read(days)
+        admitted = logged.join(pages, RESPONSE_KEY, "left_semi")
         keys = materialize(logged.join(touched_runs, "run_id", "left_semi").select(*SNAPSHOT_KEY).distinct())
-        contenders = logged.join(pages, RESPONSE_KEY, "left_semi").join(keys, SNAPSHOT_KEY, "left_semi")
         self.history.recover()
-        self._remember_displaced(contenders, days)
+        self._remember_displaced(admitted, days)
         originals = self.displaced.read(days).join(keys, SNAPSHOT_KEY, "left_semi")
 
         def restored(stored: DataFrame) -> DataFrame:
             return stored.join(originals, SNAPSHOT_KEY, "left_anti").unionByName(originals.dropna(subset="payload"))
 
         changed = verdicts.join(touched_runs, "run_id", "left_semi")
-        runs = describe_runs(changed, restored(self.history.read(days)), contenders)
-        self.history.rewrite(distinct_days(originals), lambda stored: merge_snapshots(restored(stored), contenders))
+        runs = describe_runs(changed, self.displaced.read(days).dropna(subset="payload"), admitted)
+        winners = settle_keys(admitted, keys)
+        self.history.rewrite(distinct_days(originals), lambda stored: merge_snapshots(restored(stored), winners))
         record_runs(self.warehouse, self.feed, runs, days)
 
-    def _remember_displaced(self, contenders: DataFrame, days: list[date]) -> None:
+    def _remember_displaced(self, admitted: DataFrame, days: list[date]) -> None:
         """Before a key is first written, note the row it had, or a row without payload if it had none."""
-        claimed = contenders.select(*SNAPSHOT_KEY).distinct().join(self.displaced.read(days), SNAPSHOT_KEY, "left_anti")
+        claimed = admitted.select(*SNAPSHOT_KEY).distinct().join(self.displaced.read(days), SNAPSHOT_KEY, "left_anti")
         self.displaced.append(claimed.join(self.history.read(days), SNAPSHOT_KEY, "left"))
 
 

@@ -6,30 +6,25 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from demandlens.queries.plain_sql import BEYOND_SQL
-
-TABLES = (
-    "paged_snapshots",
-    "array_snapshots",
-    "paged_responses",
-    "array_responses",
-    "load_batches",
-    "tech_keywords",
-    "draft_keywords",
-    "feed_sources",
-)
+from demandlens.queries.plain_sql import BEYOND_SQL, with_terms
+from tests.support.rows import TABLE_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the shared SQL terms."""
+    return [tuple(row.values()) for row in run_sql(with_terms(statement), data_dir).to_pylist()]
+
+
 def _ordered_rows(table: pa.Table) -> list[tuple]:
     """The rows in a canonical order, with instants as microseconds so that zone names do not matter."""
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
@@ -51,7 +46,8 @@ def _type_name(data_type: pa.DataType) -> str:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows, in any order of rows."""
-    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [(f.name, _type_name(f.type)) for f in expected.schema]
+    columns = [[(field.name, _type_name(field.type)) for field in table.schema] for table in (actual, expected)]
+    assert columns[0] == columns[1], f"{columns[0]} instead of {columns[1]}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_ordered_rows(actual), _ordered_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} instead of {wanted}"
