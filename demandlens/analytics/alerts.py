@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.ordering import exact_quantiles
-from demandlens.operators.postings import per_technology
+from demandlens.operators.postings import pay_in, per_technology
 from demandlens.operators.staging import sightings
 from demandlens.scratch import materialize
 
@@ -49,14 +49,13 @@ def threshold_alerts(history: DataFrame, dictionary: Dictionary, limits: Thresho
 
     Both days must have been observed. Demand that vanishes counts as 0; a salary needs enough postings on both days.
     """
-    in_unit = (F.col("currency") == limits.currency) & (F.col("salary_period") == limits.salary_period)
     tagged = dictionary.with_technologies(sightings(history, "tags", "pay", "currency", "salary_period"))
     rows = materialize(
         tagged.select(
             "snapshot_date",
             "source_job_id",
             "technologies",
-            F.when(in_unit, F.col("pay")).alias("pay"),
+            pay_in(limits.currency, limits.salary_period).alias("pay"),
             (F.size("tags") > 0).alias("is_tagged"),
         )
     )

@@ -15,6 +15,7 @@ from demandlens.operators.staging import sightings
 ALL = "all"
 UNSPECIFIED = "unspecified"
 FRESH_DAYS = 7
+UTC_OFFSETS = range(-12, 15)
 
 
 def weekly_rollup(history: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -80,3 +81,22 @@ def demand_by_segment(history: DataFrame, dictionary: Dictionary) -> DataFrame:
     everyone = F.sum(F.when(F.col("dimension") == "employment_type", F.col("postings")))
     totalled = with_group_values(counts, ["technology"], ["dimension", "segment"], total=everyone)
     return totalled.select(*counts.columns, (F.col("postings") / F.col("total")).alias("share"))
+
+
+def timezone_coverage(history: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Per technology and whole UTC offset, the paged postings open to someone who lives there, and their share.
+
+    An offset such as 5.5 counts under the hour it starts in, and a posting that names none is open to all.
+    """
+    postings = classified_postings(history.where(F.col("feed") == PAGED.name), dictionary, "timezone_restrictions")
+    hours = F.transform("timezone_restrictions", lambda offset: F.floor(offset.try_cast("double")))
+    allowed = F.col("allowed")
+    rules = postings.withColumn("allowed", F.coalesce(F.array_compact(hours), F.array()))
+    counted = per_technology(rules).groupBy("technology", allowed).count()
+    is_open = (F.size(allowed) == 0) | F.array_contains(allowed, F.col("utc_offset"))
+    open_postings = F.sum(F.when(is_open, F.col("count")).otherwise(0))
+    return (
+        counted.withColumn("utc_offset", F.explode(F.lit(list(UTC_OFFSETS))))
+        .groupBy("technology", "utc_offset")
+        .agg(open_postings.alias("postings"), (open_postings / F.sum("count")).alias("share"))
+    )

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.feeds import FEED_NAMES
+from demandlens.functions.dates import week_start
 from demandlens.functions.numbers import or_zero
 from demandlens.functions.text import fold
-from demandlens.operators.dictionary import Dictionary
+from demandlens.operators.dictionary import Dictionary, is_classified
 from demandlens.operators.postings import classified_postings, per_technology
+from demandlens.operators.staging import sightings
 from demandlens.scratch import materialize
 
 TOP_COMPANIES = 5
@@ -68,3 +70,29 @@ def top_companies(history: DataFrame, dictionary: Dictionary, count: int = TOP_C
         .join(totals, "technology")
         .select("technology", "position", "company", "postings", (F.col("postings") / F.col("total")).alias("share"))
     )
+
+
+def technology_adoption(history: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Per week and technology, the companies that hire for it, so that one large employer cannot pass for a trend.
+
+    Of those that ask for it for the first time, `adopters` had postings in an earlier week and `newcomers` had none.
+    """
+    rows = sightings(history, "categories", "company_name").select(
+        fold("company_name").alias("company"), week_start("snapshot_date").alias("week_start"), "categories"
+    )
+    rows = materialize(rows.where(F.col("company") != ""))
+    arrivals = rows.groupBy("company").agg(F.min("week_start").alias("arrived"))
+    asked = dictionary.mentions(rows, ["company", "week_start"]).where(is_classified())
+    weeks = asked.groupBy("company", "technology").agg(F.collect_set("week_start").alias("weeks"))
+    week = F.col("week_start")
+    is_first_time = week == F.array_min("weeks")
+    return (
+        weeks.join(arrivals, "company")
+        .withColumn("week_start", F.explode("weeks"))
+        .groupBy(week, "technology")
+        .agg(
+            F.count("*").alias("companies"),
+            F.count_if(is_first_time & (week > F.col("arrived"))).alias("adopters"),
+            F.count_if(week == F.col("arrived")).alias("newcomers"),
+        )
+    )

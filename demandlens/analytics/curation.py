@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.text import contains_word, lower_tags, squeeze
+from demandlens.functions.text import contains_word, lower_tags, phrase, squeeze, strip_markup, words
 from demandlens.operators.dictionary import ENTRY_COLUMNS, Dictionary
 from demandlens.operators.matching import SubstringIndex
 from demandlens.operators.ordering import with_position
+from demandlens.operators.postings import classified_postings
 from demandlens.operators.staging import sightings
 from demandlens.schemas import DEMAND_KEY, POSTING_KEY, SERIES_KEY, SNAPSHOT_KEY
 from demandlens.scratch import materialize
@@ -100,6 +101,31 @@ def near_misses(tags: DataFrame, dictionary: Dictionary) -> DataFrame:
     return candidates.groupBy(*tags.columns, "technology").agg(first_reason.alias("reason"))
 
 
+def text_mentions(history: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Per technology, the postings tagged with it and those whose title or description names it.
+
+    A text names a technology if it has the words of its name or of a keyword in a row, whatever separates them.
+    `tag_recall` is the share of the naming postings that are also tagged; the rest is demand that tags miss.
+    """
+    spellings = dictionary.entries.select("technology", F.explode(F.array("technology", "keyword")).alias("spelling"))
+    probes = spellings.select("technology", phrase(words(F.col("spelling"))).alias("needle"))
+    index = SubstringIndex(probes.where(F.trim("needle") != "").distinct(), dictionary.inline_limit)
+    texts = F.array(phrase(words(F.col("title"))), phrase(words(strip_markup(F.col("description")))))
+    postings = index.with_matches(classified_postings(history, dictionary, "title", "description"), texts)
+    technology, in_text = F.col("technology"), F.col("matches.technology")
+    tagged, named = F.array_contains("technologies", technology), F.array_contains(in_text, technology)
+    return (
+        postings.withColumn("technology", F.explode(F.array_union("technologies", in_text)))
+        .groupBy(technology)
+        .agg(
+            F.count_if(tagged).alias("tagged"),
+            F.count_if(named).alias("named"),
+            F.count_if(named & ~tagged).alias("named_untagged"),
+            F.try_divide(F.count_if(named & tagged), F.count_if(named)).alias("tag_recall"),
+        )
+    )
+
+
 def change_impact(history: DataFrame, current: Dictionary, draft: Dictionary) -> DataFrame:
     """Every demand row whose set of ids would differ under `draft`, with the ids that it would gain and lose."""
     rows = materialize(sightings(history, "categories", keep=SNAPSHOT_KEY))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.feeds import ARRAY, PAGED
 from demandlens.functions.text import blank_to_null, fold
 from demandlens.operators.components import connected_components
 from demandlens.operators.demand import count_demand
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.joins import broadcast_if_small, with_group_values
-from demandlens.operators.postings import latest_values
+from demandlens.operators.postings import latest_values, per_technology
 from demandlens.operators.staging import sightings
 from demandlens.schemas import DEMAND_KEY, POSTING_KEY
 from demandlens.scratch import materialize
@@ -16,8 +17,8 @@ from demandlens.scratch import materialize
 _IDENTITY = ["apply_link", "company_name", "title"]
 
 
-def _with_job(rows: DataFrame) -> DataFrame:
-    """One row per posting with its `first_seen` and a `job` value that exactly the linked postings share.
+def _with_job(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per posting with its span, its current `columns` and a `job` that exactly the linked postings share.
 
     Postings are never paired. Those with one company and title are a single node from the start, and an apply link
     that several nodes share ties each of them to the least. Only that much smaller graph needs iterating over.
@@ -27,13 +28,12 @@ def _with_job(rows: DataFrame) -> DataFrame:
     node = F.coalesce(
         F.concat(F.lit("name\n"), name), F.concat(F.lit("link\n"), link), F.concat_ws("\n", F.lit("id"), *POSTING_KEY)
     )
-    current = latest_values(rows, POSTING_KEY, _IDENTITY)
-    postings = materialize(current.select(*POSTING_KEY, "first_seen", node.alias("node"), link.alias("link")))
+    current = latest_values(rows, POSTING_KEY, list(dict.fromkeys([*_IDENTITY, *columns])))
+    kept = [*POSTING_KEY, "first_seen", "last_seen", *columns]
+    postings = materialize(current.select(*kept, node.alias("node"), link.alias("link")))
     ties = with_group_values(postings.select("link", "node").dropna(), ["link"], ["node"], least=F.min("node"))
     components = broadcast_if_small(connected_components(ties.select("node", "least")))
-    return postings.join(components, "node", "left").select(
-        *POSTING_KEY, "first_seen", F.coalesce("component", "node").alias("job")
-    )
+    return postings.join(components, "node", "left").select(*kept, F.coalesce("component", "node").alias("job"))
 
 
 def duplicate_clusters(history: DataFrame) -> DataFrame:
@@ -59,3 +59,48 @@ def deduplicated_demand(history: DataFrame, dictionary: Dictionary) -> DataFrame
     by_job = rows.join(_with_job(rows), POSTING_KEY)
     jobs = dictionary.mentions(by_job, ["snapshot_date", "job"]).groupBy(*DEMAND_KEY)
     return count_demand(rows, dictionary).join(jobs.agg(F.count("*").alias("distinct_jobs")), DEMAND_KEY)
+
+
+def feed_overlap(history: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Per technology, the jobs that one board or both show under it, and which board showed the shared ones first.
+
+    `estimated_jobs` includes those that neither shows, by Chapman's capture-recapture estimate. It takes the boards
+    to pick jobs independently, and is too low if they favour the same employers.
+    """
+    postings = dictionary.with_technologies(_with_job(sightings(history, "tags", *_IDENTITY), "tags"))
+    firsts = (F.min(F.when(F.col("feed") == f.name, F.col("first_seen"))).alias(f.name) for f in (PAGED, ARRAY))
+    jobs = per_technology(postings).groupBy("technology", "job").agg(*firsts)
+    paged, array = F.col(PAGED.name), F.col(ARRAY.name)
+    shared = F.count_if(paged.isNotNull() & array.isNotNull())
+    return jobs.groupBy("technology").agg(
+        F.count("*").alias("jobs"),
+        (F.count(paged) - shared).alias("paged_only"),
+        (F.count(array) - shared).alias("array_only"),
+        shared.alias("shared"),
+        F.count_if(paged < array).alias("paged_first"),
+        F.count_if(array < paged).alias("array_first"),
+        ((F.count(paged) + 1) / (shared + 1) * (F.count(array) + 1) - 1).alias("estimated_jobs"),
+    )
+
+
+def reposting_companies(history: DataFrame) -> DataFrame:
+    """The companies that list a job under several ids on one board, which makes an old vacancy look new.
+
+    `reposts` counts the ids beyond a job's first on each board, and `longest_days` is the longest that a reposted
+    job spans on a board.
+    """
+    postings = _with_job(sightings(history, *_IDENTITY), "company_name").withColumn("company", fold("company_name"))
+    listings = postings.where(F.col("company") != "").groupBy("company", "feed", "job")
+    span = F.datediff(F.max("last_seen"), F.min("first_seen")) + 1
+    ids = F.col("ids")
+    return (
+        listings.agg(F.count("*").alias("ids"), span.alias("days"))
+        .groupBy("company")
+        .agg(
+            F.sum(ids).alias("postings"),
+            F.sum(ids - 1).alias("reposts"),
+            (F.sum(ids - 1) / F.sum(ids)).alias("repost_share"),
+            F.max(F.when(ids > 1, F.col("days"))).alias("longest_days"),
+        )
+        .where(F.col("reposts") > 0)
+    )

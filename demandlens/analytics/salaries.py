@@ -7,6 +7,7 @@ from demandlens.functions.dates import week_start
 from demandlens.functions.distributions import student_t_p_value
 from demandlens.functions.numbers import change_percent
 from demandlens.operators.dictionary import Dictionary
+from demandlens.operators.joins import broadcast_if_small
 from demandlens.operators.ordering import exact_quantiles, with_running_minimum, with_running_total
 from demandlens.operators.postings import classified_postings, current_postings, latest_values, per_technology
 from demandlens.operators.staging import sightings
@@ -21,6 +22,9 @@ MIN_SAMPLE = 5
 SIGNIFICANCE_LEVEL = 0.05
 SMALLEST_P = 1e-12
 
+# Pay this many times above or below its unit's median was probably entered in another unit.
+SCALE_FACTOR = 10
+
 
 def with_known_units(rows: DataFrame) -> DataFrame:
     """'unknown' in place of a missing currency or pay period."""
@@ -50,6 +54,27 @@ def salary_trend(history: DataFrame, dictionary: Dictionary) -> DataFrame:
     return medians.withColumnRenamed("size", "postings").withColumn("change_percent", change)
 
 
+def salary_issues(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> DataFrame:
+    """The postings whose current salary looks wrongly entered, with their `issues` and their unit's median pay."""
+    bounds = ["min_salary", "max_salary"]
+    current = with_known_units(current_postings(history, *bounds, "pay", *PAY_UNIT))
+    stated = materialize(current.dropna(how="all", subset=bounds))
+    medians = materialize(exact_quantiles(stated, PAY_UNIT, "pay", {"median_pay": 0.5}))
+    low, high, pay, median = (F.col(name) for name in (*bounds, "pay", "median_pay"))
+    checks = {
+        "not_positive": F.least(low, high) <= 0,
+        "swapped": (low > high) & (high > 0),
+        "too_high": pay > median * scale_factor,
+        "too_low": pay * scale_factor < median,
+    }
+    issues = F.array_compact(F.array(*(F.when(applies, name) for name, applies in checks.items())))
+    return (
+        stated.join(broadcast_if_small(medians), PAY_UNIT, "left")
+        .select(*POSTING_KEY, *PAY_UNIT, *bounds, median, issues.alias("issues"))
+        .where(F.size("issues") > 0)
+    )
+
+
 def _sides(paid: DataFrame) -> DataFrame:
     """Per technology and unit: size, mean and variance of pay among the postings with it and those without.
 

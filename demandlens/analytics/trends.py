@@ -1,6 +1,6 @@
 """How demand moves over time. An observed day is one with any demand row; other days are gaps, never zeros."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import change_percent, or_zero
@@ -65,3 +65,51 @@ def group_history(history: DataFrame, dictionary: Dictionary) -> DataFrame:
         .withColumn("share", F.col("mentions") / F.sum("mentions").over(day))
         .withColumn("position", F.row_number().over(day.orderBy(F.desc("mentions"), "tech_group")))
     )
+
+
+def _events(kind: str, day: str, labels: Column) -> Column:
+    def event(label: Column) -> Column:
+        return F.struct(F.col(day).alias("snapshot_date"), label.alias("label"), F.lit(kind).alias("kind"))
+
+    return F.coalesce(F.transform(labels, event), F.array())
+
+
+def change_breakdown(history: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Why each demand count differs from that of the day loaded before it.
+
+    An id is `kept` if it counts on both days. It is `listed` or `delisted` if it is on a board on only one of them,
+    and `tagged` or `untagged` if it is on a board on both but its tags changed.
+    """
+    in_order = Window.orderBy("snapshot_date")
+    # One row per date, so the calendar bounds both this window and the broadcast.
+    calendar = history.select("snapshot_date").distinct()
+    calendar = calendar.withColumns(
+        {"day_before": F.lag("snapshot_date").over(in_order), "day_after": F.lead("snapshot_date").over(in_order)}
+    )
+    mentions = dictionary.mentions(sightings(history, "categories"), SNAPSHOT_KEY)
+    labelled = mentions.groupBy(*SNAPSHOT_KEY).agg(F.collect_list(F.struct(*SERIES_KEY)).alias("labels"))
+    ids = history.select(*SNAPSHOT_KEY).distinct().join(labelled, SNAPSHOT_KEY, "left")
+
+    by_day = Window.partitionBy("source_job_id").orderBy("snapshot_date")
+    now, before = F.coalesce("labels", F.array()), F.col("labels_before")
+    was_listed = F.lag("snapshot_date").over(by_day) == F.col("day_before")
+    compared = ids.join(F.broadcast(calendar), "snapshot_date").withColumns(
+        {
+            "labels_before": F.when(was_listed, F.lag(now).over(by_day)),
+            "leaves": ~F.lead("snapshot_date").over(by_day).eqNullSafe(F.col("day_after")),
+        }
+    )
+    changes = {
+        "kept": ("snapshot_date", F.array_intersect(now, before)),
+        "listed": ("snapshot_date", F.when(before.isNull(), now)),
+        "tagged": ("snapshot_date", F.array_except(now, before)),
+        "delisted": ("day_after", F.when(F.col("leaves"), now)),
+        "untagged": ("snapshot_date", F.array_except(before, now)),
+    }
+    events = compared.select(F.inline(F.concat(*(_events(kind, *change) for kind, change in changes.items()))))
+    kind = F.col("kind")
+    return events.groupBy("snapshot_date", *(F.col(f"label.{name}").alias(name) for name in SERIES_KEY)).agg(
+        F.count_if(kind.isin("kept", "delisted", "untagged")).alias("previous_count"),
+        F.count_if(kind.isin("kept", "listed", "tagged")).alias("job_count"),
+        *(F.count_if(kind == name).alias(name) for name in changes),
+    )

@@ -33,6 +33,11 @@ def write_json(*fields: str | Column) -> Column:
     return F.to_json(F.struct(*fields), ISO_JSON)
 
 
+def variant_text(value: Column | str) -> Column:
+    """A variant as JSON text. An array's null element, which Spark reads as SQL null, gives 'null'."""
+    return F.coalesce(F.to_json(value), F.lit("null"))
+
+
 def member(value: Column, key: str) -> Column:
     """The variant under `key`: SQL null if the key is absent, a variant null if it holds JSON null."""
     return F.try_variant_get(value, f"$.{key}", "variant")

@@ -41,6 +41,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{Nd}][\p{L}\p{Nd}+#]*"), 0)
 
 
+def phrase(parts: Column) -> Column:
+    """Words joined and framed by spaces, so that one phrase contains another only if it has its words in a row."""
+    return F.concat(F.lit(" "), F.array_join(parts, " "), F.lit(" "))
+
+
 def strip_markup(html: Column) -> Column:
     """The text of an HTML fragment, with a space in place of each tag and entity."""
     return F.regexp_replace(html, r"<[^<>]*>|&#?\w+;", " ")

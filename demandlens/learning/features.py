@@ -30,10 +30,12 @@ def text_terms() -> Column:
     return F.array_distinct(F.concat(title, marked("title", title), words(strip_markup(F.col("description")))))
 
 
-def fit_vocabulary(training: DataFrame) -> CountVectorizerModel:
-    """A model that turns `terms` into 0/1 `features`, over the terms that most training postings have."""
+def fit_vocabulary(
+    training: DataFrame, size: int = VOCABULARY_SIZE, min_postings: int = MIN_TERM_POSTINGS
+) -> CountVectorizerModel:
+    """A model that turns `terms` into 0/1 `features`, over the `size` terms that most training postings have."""
     counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = counts.where(F.col("count") >= MIN_TERM_POSTINGS).orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
+    common = counts.where(F.col("count") >= min_postings).orderBy(F.desc("count"), "term").limit(size)
     # MLlib needs at least one feature, and no posting has the empty term.
     vocabulary = [row.term for row in common.collect()] or [""]
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)

@@ -1,21 +1,64 @@
 """Estimating yearly pay for the many postings that disclose none."""
 
+import math
+from dataclasses import dataclass
+
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions.text import fold, words
 from demandlens.learning.features import fit_vocabulary, is_held_out, marked
 from demandlens.operators.dictionary import Dictionary
-from demandlens.operators.postings import classified_postings
+from demandlens.operators.postings import classified_postings, pay_in
 from demandlens.schemas import POSTING_KEY
 from demandlens.scratch import materialize
 
-# A label this many interquartile ranges beyond the quartiles is taken for a slip, such as pay in thousands.
+JOB_COLUMNS = ("pay", "currency", "salary_period", "seniority", "employment_type", "location_restrictions")
+
+# Log pay this many interquartile ranges beyond the quartiles is taken for a slip, such as pay in thousands.
 FENCE = 3.0
+# The least range assumed, so that a board on which most postings pay alike does not make slips of all the others.
+MIN_SPREAD = 0.3
 PENALTY = 0.3
 
 
+@dataclass(frozen=True)
+class PayLabels:
+    """`size` rows with a `label`, the log of their pay, that ranges from `floor` to `ceiling`."""
+
+    rows: DataFrame
+    size: int
+    floor: float
+    ceiling: float
+
+    @property
+    def vary(self) -> bool:
+        return self.floor < self.ceiling
+
+
+def plausible_labels(postings: DataFrame, pay: str) -> PayLabels:
+    """The postings that a model of log pay can learn from."""
+    label = F.col("label")
+    labelled = postings.where(F.col(pay) < math.inf).withColumn("label", F.log(pay))
+    low, high = labelled.agg(F.percentile_approx(label, [0.25, 0.75])).first()[0] or (0.0, 0.0)
+    margin = FENCE * max(high - low, MIN_SPREAD)
+    rows = labelled.where(label.between(low - margin, high + margin))
+    size, floor, ceiling = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
+    return PayLabels(rows, size, floor or 0.0, ceiling or 0.0)
+
+
+def job_terms() -> Column:
+    """The terms for a posting's technologies, seniority, employment type and locations."""
+    terms = F.concat(
+        marked("technology", F.col("technologies")),
+        marked("seniority", F.col("seniority")),
+        marked("employment", F.array("employment_type")),
+        marked("location", F.col("location_restrictions")),
+    )
+    return F.array_distinct(terms)
+
+
 def estimate_salaries(
     history: DataFrame, dictionary: Dictionary, currency: str = "USD", salary_period: str = "annual"
 ) -> DataFrame:
@@ -24,39 +67,28 @@ def estimate_salaries(
     An elastic net on log pay learns from the title, technologies, seniority, employment type, locations and company
     of the postings that are not held out. With nothing to learn from, every prediction is the placeholder 1.
     """
-    details = ["title", "seniority", "employment_type", "location_restrictions", "company_name"]
-    terms = F.concat(
+    more_terms = F.concat(
         marked("title", words(F.col("title"))),
-        marked("technology", F.col("technologies")),
         marked("group", F.col("groups")),
         marked("technical", F.array((F.size("groups") > 0).cast("string"))),
-        marked("seniority", F.col("seniority")),
-        marked("employment", F.array("employment_type")),
-        marked("location", F.col("location_restrictions")),
         marked("company", F.array(fold("company_name"))),
     )
-    in_unit = (F.col("currency") == currency) & (F.col("salary_period") == salary_period)
-    classified = classified_postings(history, dictionary, "pay", "currency", "salary_period", *details)
+    classified = classified_postings(history, dictionary, "title", "company_name", *JOB_COLUMNS)
     postings = materialize(
         dictionary.with_groups(classified).select(
             *POSTING_KEY,
             is_held_out(history).alias("held_out"),
-            F.when(in_unit, F.col("pay")).alias("actual_pay"),
-            F.array_distinct(terms).alias("terms"),
+            pay_in(currency, salary_period).alias("actual_pay"),
+            F.array_union(job_terms(), more_terms).alias("terms"),
         )
     )
     result = [*POSTING_KEY, "held_out", "actual_pay"]
-    labelled = postings.where(~F.col("held_out") & (F.col("actual_pay") < float("inf")))
-    labelled = labelled.withColumn("label", F.log("actual_pay"))
-    size, quartiles = labelled.agg(F.count("*"), F.percentile_approx("label", [0.25, 0.75])).first()
-    low, high = quartiles or (0.0, 0.0)
-    if low == high:
-        return postings.select(*result, F.exp(F.lit(low)).alias("predicted_pay"))
-
-    floor, ceiling = low - FENCE * (high - low), high + FENCE * (high - low)
-    training = labelled.where(F.col("label").between(floor, ceiling))
-    vocabulary = fit_vocabulary(training)
-    regression = LinearRegression(regParam=PENALTY / size**0.5, elasticNetParam=0.5, solver="l-bfgs", maxIter=30)
-    predicted = regression.fit(vocabulary.transform(training)).transform(vocabulary.transform(postings))
-    plausible = F.least(F.greatest("prediction", F.lit(floor)), F.lit(ceiling))
-    return predicted.select(*result, F.exp(plausible).alias("predicted_pay"))
+    labels = plausible_labels(postings.where(~F.col("held_out")), "actual_pay")
+    if not labels.vary:
+        return postings.select(*result, F.lit(math.exp(labels.floor)).alias("predicted_pay"))
+
+    vocabulary = fit_vocabulary(labels.rows)
+    learner = LinearRegression(regParam=PENALTY / labels.size**0.5, elasticNetParam=0.5, solver="l-bfgs", maxIter=30)
+    predicted = learner.fit(vocabulary.transform(labels.rows)).transform(vocabulary.transform(postings))
+    within_range = F.least(F.greatest("prediction", F.lit(labels.floor)), F.lit(labels.ceiling))
+    return predicted.select(*result, F.exp(within_range).alias("predicted_pay"))

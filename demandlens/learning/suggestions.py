@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.analytics.curation import near_misses
-from demandlens.functions.text import words
+from demandlens.functions.text import phrase, words
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.postings import current_postings
 from demandlens.schemas import POSTING_KEY
@@ -27,10 +27,7 @@ _SIGNALS = ("beside_technology", "in_title", "in_frame")
 
 
 def _has_phrase(text_words: Column, phrase_words: Column) -> Column:
-    def spaced(parts: Column) -> Column:
-        return F.concat(F.lit(" "), F.array_join(parts, " "), F.lit(" "))
-
-    return F.contains(spaced(text_words), spaced(phrase_words))
+    return F.contains(phrase(text_words), phrase(phrase_words))
 
 
 def _tag_uses(history: DataFrame, dictionary: Dictionary) -> DataFrame:

@@ -32,3 +32,8 @@ def classified_postings(history: DataFrame, dictionary: Dictionary, *columns: st
 def per_technology(rows: DataFrame) -> DataFrame:
     """Each row once for every `technology` among its `technologies`."""
     return rows.withColumn("technology", F.explode("technologies")).drop("technologies")
+
+
+def pay_in(currency: str, salary_period: str) -> Column:
+    """A row's `pay` if it is stated in exactly this currency and period, else null."""
+    return F.when((F.col("currency") == currency) & (F.col("salary_period") == salary_period), F.col("pay"))

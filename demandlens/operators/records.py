@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandlens.feeds import Feed, Field, Presence
 from demandlens.functions import values
 from demandlens.functions.binding import let, pinned
-from demandlens.functions.documents import member
+from demandlens.functions.documents import member, variant_text
 from demandlens.schemas import RESPONSE_KEY
 
 NOT_AN_OBJECT = "record"
@@ -90,7 +90,7 @@ def verdicts(normalized: DataFrame, feed: Feed) -> DataFrame:
         member(F.col("record"), id_key).try_cast("string").alias("raw_id"),
         is_valid().alias("accepted"),
         bad_fields(F.col("faults"), feed).alias("bad_fields"),
-        F.coalesce(F.to_json("record"), F.lit("null")).alias("record"),
+        variant_text("record").alias("record"),
     )
 
 

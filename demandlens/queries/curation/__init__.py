@@ -26,6 +26,11 @@ def near_miss_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.near_misses(unmatched, dictionary).select("tag", "technology", "reason", "postings")
 
 
+def untagged_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often postings name each technology in their text without tagging it, which the demand counts miss."""
+    return curation.text_mentions(*history_and_dictionary(spark, data_dir))
+
+
 def dictionary_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the whole demand history would change under the draft dictionary."""
     data = Dataset(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from demandlens.analytics import feed_health
 from demandlens.feeds import ARRAY, PAGED
+from demandlens.functions.documents import variant_text
 from demandlens.operators import records
 from demandlens.operators.pagination import gate_runs, walk_pages
 from demandlens.operators.responses import feed_records
@@ -20,6 +21,18 @@ from demandlens.sources.paginated import RecordedPages, scan_pages
 _RECORD_KEY = ["response_id", "record_position"]
 
 
+def scan_paged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON of every record on every good page, walked or not, with the total that its page advertised."""
+    sent = feed_records(Dataset(spark, data_dir).responses(PAGED), PAGED)
+    return sent.select(*_RECORD_KEY, "run_id", "page_offset", "total_count", variant_text("record").alias("record"))
+
+
+def scan_array_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON of every record in the array feed's good answers, without the metadata among them."""
+    sent = feed_records(Dataset(spark, data_dir).responses(ARRAY), ARRAY)
+    return sent.select(*_RECORD_KEY, "run_id", variant_text("record").alias("record"))
+
+
 def scan_paginated_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every paged run that can be read to its end; the other runs are reported."""
     scan = scan_pages(RecordedPages(Dataset(spark, data_dir).responses(PAGED)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.learning import classifiers, forecast, roles, salary
+from demandlens.learning import classifiers, forecast, premiums, roles, salary
 from demandlens.queries.inputs import counted_demand, history_and_dictionary
 from demandlens.sources.dataset import Dataset
 
@@ -12,6 +12,11 @@ def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary.estimate_salaries(*history_and_dictionary(spark, data_dir))
 
 
+def salary_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each technology adds to yearly pay once seniority, employment type and location are allowed for."""
+    return premiums.salary_premiums(*history_and_dictionary(spark, data_dir))
+
+
 def infer_tech_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each posting's text asks for each technology group, so that untagged postings can be counted."""
     return classifiers.infer_groups(*history_and_dictionary(spark, data_dir))

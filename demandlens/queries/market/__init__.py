@@ -23,6 +23,11 @@ def demand_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.demand_movers(counted_demand(spark, data_dir), Dataset(spark, data_dir).history())
 
 
+def demand_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's change in demand, split into postings that came or went and postings whose tags were edited."""
+    return trends.change_breakdown(*history_and_dictionary(spark, data_dir))
+
+
 def weekly_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct postings per week by technology, by group and overall."""
     return breakdowns.weekly_rollup(*history_and_dictionary(spark, data_dir))
@@ -38,6 +43,11 @@ def demand_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.demand_by_segment(*history_and_dictionary(spark, data_dir))
 
 
+def timezone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each technology's postings are open to candidates in each time zone."""
+    return breakdowns.timezone_coverage(*history_and_dictionary(spark, data_dir))
+
+
 def unexpired_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand beside its counts of unexpired and of newly published postings."""
     return breakdowns.unexpired_demand(*history_and_dictionary(spark, data_dir))

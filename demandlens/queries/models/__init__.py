@@ -7,11 +7,17 @@ from demandlens.operators import tags
 from demandlens.operators.audits import audit_models
 from demandlens.operators.demand import daily_demand, in_reading_order
 from demandlens.operators.dictionary import Dictionary
-from demandlens.operators.report import headline_figures
+from demandlens.operators.report import headline_figures, latest_day, rank_demand
 from demandlens.operators.staging import stage
 from demandlens.plans.daily import daily_run
 from demandlens.plans.models import backfill, build_models, latest_report, rebuild_demand, view_models
-from demandlens.queries.inputs import history_and_dictionary, new_warehouse, ready_to_ingest, warehouse_copy
+from demandlens.queries.inputs import (
+    counted_demand,
+    history_and_dictionary,
+    new_warehouse,
+    ready_to_ingest,
+    warehouse_copy,
+)
 from demandlens.scratch import scratch_path
 from demandlens.sources.dataset import Dataset
 from demandlens.sources.keywords import read_keywords_csv, write_keywords_csv
@@ -55,6 +61,11 @@ def latest_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_report(_with_demand_table(spark, data_dir)).combined()
 
 
+def rank_latest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest day's whole ranking, 'other' included, where the report shows only the top technologies."""
+    return rank_demand(latest_day(counted_demand(spark, data_dir))).orderBy("position")
+
+
 def sort_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand history in reading order: newest day first, then highest count."""
     return in_reading_order(daily_demand(*history_and_dictionary(spark, data_dir)))

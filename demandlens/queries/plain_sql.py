@@ -5,6 +5,8 @@ from importlib.resources import files
 
 # The columns that a query's SQL leaves out: JSON text of free formatting, and values of the t distribution.
 BEYOND_SQL = {
+    "scan_paged_feed": ["record"],
+    "scan_array_feed": ["record"],
     "scan_paginated_source": ["record"],
     "ingest_paged_feed": ["payload"],
     "ingest_array_feed": ["payload"],

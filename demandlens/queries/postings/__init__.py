@@ -38,6 +38,11 @@ def top_companies_by_technology(spark: SparkSession, data_dir: str) -> DataFrame
     return companies.top_companies(*history_and_dictionary(spark, data_dir))
 
 
+def technology_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many companies hire for each technology each week, and how many do so for the first time."""
+    return companies.technology_adoption(*history_and_dictionary(spark, data_dir))
+
+
 def duplicate_posting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that are one job, posted again or on both boards under different ids."""
     return duplicates.duplicate_clusters(Dataset(spark, data_dir).history())
@@ -46,3 +51,13 @@ def duplicate_posting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand in real jobs beside ids, showing how much reposting and cross-posting inflate it."""
     return duplicates.deduplicated_demand(*history_and_dictionary(spark, data_dir))
+
+
+def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each board adds in real jobs per technology, which is quicker, and how many jobs both may be missing."""
+    return duplicates.feed_overlap(*history_and_dictionary(spark, data_dir))
+
+
+def reposting_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that post the same job again under new ids, and how long they keep it going."""
+    return duplicates.reposting_companies(Dataset(spark, data_dir).history())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.analytics import salaries, sketches
 from demandlens.queries.inputs import history_and_dictionary
+from demandlens.sources.dataset import Dataset
 
 
 def salary_by_technology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,11 @@ def salary_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.salary_significance(*history_and_dictionary(spark, data_dir))
 
 
+def salary_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings whose salary is zero, swapped or far out of scale, and so distorts the other salary figures."""
+    return salaries.salary_issues(Dataset(spark, data_dir).history())
+
+
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated pay percentiles per technology group, weighting postings by their days listed."""
     return sketches.pay_quantiles(*history_and_dictionary(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from demandlens.feeds import PAGED
 from demandlens.functions import values
-from demandlens.functions.documents import member
+from demandlens.functions.documents import member, variant_text
 from demandlens.operators.pagination import unfinished_runs, walk_pages
 from demandlens.operators.responses import distinct_responses, explode_records, open_responses
 from demandlens.schemas import RESPONSE_KEY
@@ -64,6 +64,6 @@ def scan_pages(fetcher: PageFetcher) -> PageScan:
         "response_id",
         "advertised_total",
         values.text(member(F.col("record"), "guid")).alias("guid"),
-        F.coalesce(F.to_json("record"), F.lit("null")).alias("record"),
+        variant_text("record").alias("record"),
     )
     return PageScan(records, unfinished_runs(responses, walked))

@@ -35,6 +35,7 @@ ODD_KEYWORDS = [
     (None, None, None),
 ]
 
+DESCRIPTIONS = ["<p>Python &amp; SQL</p>", "<a href=java>C++ and machine\nlearning</a>", "", None]
 PUBLISHED = ["2026-04-05T23:30:00-02:00", "2026-04-12T00:30:00.123456+05:30", "2026-03-31T00:00:00Z", None]
 EXPIRING = ["2026-04-13T00:00:00Z", "2026-04-13T01:00:00+02:00", "1970-01-01T00:00:00Z", "soon"]
 BROKEN_PAYLOADS = ['{"title": "cut', "[1, 2]", '"text"', "null", "", '{"title": "A"} trailing', "{'title': 'A'}", "{}"]
@@ -64,8 +65,9 @@ def _payload(feed: str, random: Random, number: int) -> dict:
         "expiry_date": random.choice(EXPIRING),
         "seniority": random.choice([["Senior"], ["Mid", "Mid", " Mid"], [], [None, ""], [3], "Senior"]),
         "location_restrictions": random.choice([["Norvalia", "Westmarrow"], ["unspecified"], None]),
+        "timezone_restrictions": random.choice([[-3.5, 5.5, 5], ["2", None], [], ["UTC"], [99], "1"]),
         "employment_type": random.choice(["Permanent", "", None, 2]),
-        "description_html": random.choice(["<p>Python &amp; SQL</p>", "", None]),
+        "description_html": random.choice(DESCRIPTIONS),
     }
 
 

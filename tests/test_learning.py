@@ -8,6 +8,7 @@ import pytest
 from demandlens import schemas
 from demandlens.learning.classifiers import infer_groups, infer_seniority
 from demandlens.learning.forecast import forecast_demand
+from demandlens.learning.premiums import salary_premiums
 from demandlens.learning.roles import role_clusters
 from demandlens.learning.salary import estimate_salaries
 from demandlens.learning.suggestions import suggest_keywords
@@ -107,6 +108,22 @@ def test_held_out_labels_change_no_seniority(spark):
     assert [row[-1] for row in swapped] == [row[-1] for row in honest]
 
 
+def test_premiums_are_not_fooled_by_seniority_or_slips(spark):
+    """Java is mostly asked of seniors but adds nothing, while Python adds 20 percent."""
+    random, rows = Random(8), []
+    for n in range(600):
+        senior, python = n % 2, random.random() < 0.5
+        java = random.random() < (0.9 if senior else 0.1)
+        pay = 50_000 * 1.8**senior * 1.2**python * random.lognormvariate(0, 0.05) / (1000 if n % 100 == 0 else 1)
+        tags = ["Python"] * python + ["Java"] * java + ["SQL"] * (n == 1)
+        fields = {"categories": tags, "seniority": ["Senior" if senior else None], "max_salary": pay}
+        rows.append(sighting("paged", str(n), 0, currency="USD", salary_period="annual", **fields))
+    java, python, sql = dicts(salary_premiums(history_of(spark, rows), dictionary_of(spark)).orderBy("technology"))
+    assert (java["premium_percent"], python["premium_percent"]) == pytest.approx((0, 20), abs=2)
+    assert 17 < python["low_percent"] < python["premium_percent"] < python["high_percent"] < 23
+    assert (sql["postings"], sql["premium_percent"]) == (1, None)
+
+
 def test_backtest_ignores_its_own_week_gaps_and_spikes(spark):
     counts = {on: 10 for on in range(21) if on != 17} | {19: 500} | {on: 40 for on in (21, 22, 24, 25, 26, 27)}
     demand = [(day(on), "Python", "language", count) for on, count in counts.items()]
