@@ -15,7 +15,7 @@ from demandlens.operators.postings import current_postings
 from demandlens.scratch import cached, materialize
 
 DAMPING = 0.85
-RELATIVE_ERROR = 5e-4
+RELATIVE_ERROR = 8e-4
 _MAX_STEPS = 500
 _BYTES_PER_SCORE = 32
 
@@ -57,8 +57,9 @@ def _with_inflow(state: DataFrame, memberships: DataFrame, values: DataFrame) ->
 def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_error: float) -> DataFrame:
     """Solve the PageRank equations by conjugate gradients, in the form of Chronopoulos and Gear.
 
-    The network is undirected, so the system is symmetric and needs far fewer passes than power iteration. Once no
-    residual exceeds `relative_error` times the teleport share, no score is further than that from its solution.
+    The network is undirected, so the system is symmetric and needs far fewer passes than power iteration. It stops on
+    a bound for each score's relative error. Residuals within a share of the teleport term move no score by more than
+    that share, and neither do residuals within that share of (1 - damping) * strength * the least score per strength.
     """
     count = nodes.count()
     teleport = (1 - damping) / max(count, 1)
@@ -69,13 +70,18 @@ def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_e
     )
     image = residual - damping * F.col("inflow")
     step = last_norm = None
+    least_density = 0.0
     for _ in range(_MAX_STEPS):
         values = share(state.select("node", (residual / strength).alias("value")))
         state = materialize(_with_inflow(state.drop("inflow"), memberships, values))
-        norm, energy, worst = state.agg(
-            F.sum(residual * residual / strength), F.sum(image * residual / strength), F.max(F.abs(residual))
+        allowance = teleport + (1 - damping) * max(least_density, 0.0) * strength
+        norm, energy, error, least_density = state.agg(
+            F.sum(residual * residual / strength),
+            F.sum(image * residual / strength),
+            2 * F.max(F.abs(residual) / allowance),
+            F.min(F.col("score") / strength),
         ).first()
-        if not count or worst <= relative_error * teleport:
+        if not count or error <= relative_error:
             return state.select("node", "score")
         momentum = norm / last_norm if last_norm else 0.0
         step = norm / (energy - momentum * norm / step) if step else norm / energy

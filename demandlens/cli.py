@@ -114,13 +114,9 @@ def _build(spark: SparkSession, args: Arguments) -> None:
 
 
 def _marts(spark: SparkSession, args: Arguments) -> None:
-    """Update the posting and company dimensions, the alert log and the daily sketches."""
+    """Update the staged history, the dimensions, the alert log and the daily sketches."""
     warehouse = Warehouse(spark, args.warehouse)
-    history, dictionary = warehouse.history(), Dictionary(_keywords(warehouse))
-    marts.publish_postings(warehouse, history)
-    marts.publish_companies(warehouse, history, dictionary)
-    marts.record_alerts(warehouse, history, dictionary)
-    marts.store_sketches(warehouse, warehouse.history(args.days), dictionary)
+    marts.update_marts(warehouse, Dictionary(_keywords(warehouse)), args.days)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -129,10 +125,11 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run SQL over keywords, paged_staging, array_staging, job_categories and tech_demand."""
+    """Run SQL over history, keywords, paged_staging, array_staging, job_categories and tech_demand."""
     warehouse = Warehouse(spark, args.warehouse)
-    tables = {"keywords": _keywords(warehouse), "tech_demand": warehouse.demand().read()}
-    models.register_models({**tables, **models.view_models(warehouse.history())})
+    history = warehouse.history()
+    tables = {"history": history, "keywords": _keywords(warehouse), "tech_demand": warehouse.demand().read()}
+    models.register_models({**tables, **models.view_models(history)})
     _deliver(spark.sql(args.statement), args.output)
 
 

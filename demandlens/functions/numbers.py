@@ -29,8 +29,3 @@ def array_median(numbers: Column) -> Column:
     """The median of a short array, the mean of the middle two for an even size; null if it is empty."""
     ordered, size = F.array_sort(numbers), F.size(numbers)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
-
-
-def array_sum(numbers: Column) -> Column:
-    """The sum of an array, as a double."""
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -3,7 +3,6 @@
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,19 @@ _GRAM = 4
 _WORD_BITS = 63
 
 
+def _any_bits(terms: Sequence[str]) -> str:
+    """SQL for the bitwise OR of `terms`, nested evenly because a long chain would overflow the planner's stack."""
+    if len(terms) < 2:
+        return terms[0] if terms else "0L"
+    middle = len(terms) // 2
+    return f"({_any_bits(terms[:middle])} | {_any_bits(terms[middle:])})"
+
+
+def _bits_if_contained(needle: str, mask: int) -> str:
+    """SQL that tests the column `haystack`. The needle is written in hexadecimal, so nothing in it needs escaping."""
+    return f"if(contains(haystack, string(x'{needle.encode().hex()}')), {mask}L, 0L)"
+
+
 class LabelBitmap:
     """Sets of labels as bits. A text has each label of which it contains a needle, or else only the first label.
 
@@ -40,17 +52,11 @@ class LabelBitmap:
 
     def encode(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the bitmap of `text`, as the columns named in `words`."""
-
-        def bits(masks: dict[str, int]) -> Column:
-            tests = (
-                f"if(contains(haystack, string(x'{needle.encode().hex()}')), {mask}L, 0L)"
-                for needle, mask in masks.items()
-            )
-            return F.expr(" | ".join(tests) or "0L")
-
-        found = dict(zip(self.words, map(bits, self._needle_masks.values())))
-        none_found = reduce(lambda left, right: left.bitwiseOR(right), map(F.col, self.words)) == 0
-        first_word = F.when(none_found, 1).otherwise(F.col(self.words[0]))
+        found = {
+            word: F.expr(_any_bits([_bits_if_contained(needle, mask) for needle, mask in masks.items()]))
+            for word, masks in zip(self.words, self._needle_masks.values())
+        }
+        first_word = F.when(F.expr(_any_bits(self.words)) == 0, 1).otherwise(F.col(self.words[0]))
         return rows.withColumn("haystack", text).withColumns(found).withColumn(self.words[0], first_word)
 
     def decode(self, rows: DataFrame, bitmap: str) -> DataFrame:

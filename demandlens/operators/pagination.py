@@ -18,8 +18,9 @@ BLOCK = 1024
 
 
 def _follow(blocks: DataFrame) -> Column:
-    """Follow a block's sorted `links` from its `entry`: the `path` taken and the offset (`cursor`) it ends at."""
-    start = F.struct(F.col("entry").alias("cursor"), F.array().cast(blocks.schema["links"].dataType).alias("path"))
+    """Follow a block's sorted `links` from `page_offset`: the `path` taken and the offset (`cursor`) it ends at."""
+    no_links = F.array().cast(blocks.schema["links"].dataType)
+    start = F.struct(F.col("page_offset").alias("cursor"), no_links.alias("path"))
 
     def step(walk: Column, link: Column) -> Column:
         moved = F.struct(link["next_offset"].alias("cursor"), F.array_append(walk["path"], link).alias("path"))
@@ -29,10 +30,11 @@ def _follow(blocks: DataFrame) -> Column:
 
 
 def _reached(links: DataFrame, furthest: int, block: int, span: int) -> DataFrame:
-    """The links (run_id, page_offset, next_offset, ...) on each run's chain from offset 0.
+    """The links (run_id, page_offset, next_offset, total_count, ...) on each run's chain from offset 0.
 
     A run is never gathered whole. Its offsets are cut into blocks of `span`, and every way into a block is shortened
     to one link to where it leaves. The chain through those links, found likewise, says where each block is entered.
+    The first link's total travels down with the entries and comes out as `advertised_total`.
     """
     details = links.drop("run_id", "page_offset").columns
     ordered = F.sort_array(F.collect_list(F.struct("page_offset", *details))).alias("links")
@@ -40,21 +42,22 @@ def _reached(links: DataFrame, furthest: int, block: int, span: int) -> DataFram
     def block_of(offset: str) -> Column:
         return F.expr(f"{offset} div {span}").alias("block")
 
+    is_first = F.col("page_offset") == 0
     if furthest < span:
-        entered = links.groupBy("run_id").agg(ordered, F.lit(0).cast("bigint").alias("entry"))
+        total = F.max(F.when(is_first, F.col("total_count"))).alias("advertised_total")
+        entered = links.groupBy("run_id").agg(ordered, total, F.lit(0).cast("bigint").alias("page_offset"))
     else:
         blocks = materialize(links.groupBy("run_id", block_of("page_offset")).agg(ordered))
 
         def enter(doors: DataFrame) -> DataFrame:
-            return doors.toDF("run_id", "entry").select("*", block_of("entry")).join(blocks, ["run_id", "block"])
+            return doors.select("*", block_of("page_offset")).join(blocks, ["run_id", "block"])
 
-        crossings = links.where(block_of("next_offset") != block_of("page_offset")).select("run_id", "next_offset")
-        starts = links.where(F.col("page_offset") == 0).select("run_id", "page_offset")
-        shortcuts = enter(crossings.union(starts).distinct()).select(
-            "run_id", F.col("entry").alias("page_offset"), _follow(blocks)["cursor"].alias("next_offset")
-        )
-        entered = enter(_reached(materialize(shortcuts), furthest, block, span * block).select("run_id", "page_offset"))
-    return entered.select("run_id", F.inline(_follow(entered)["path"]))
+        starts = links.where(is_first).select("run_id", "page_offset", "total_count")
+        crossings = links.where(block_of("next_offset") != block_of("page_offset"))
+        doors = starts.union(crossings.select("run_id", "next_offset", F.lit(None))).distinct()
+        shortcuts = materialize(enter(doors).select(*doors.columns, _follow(blocks)["cursor"].alias("next_offset")))
+        entered = enter(_reached(shortcuts, furthest, block, span * block))
+    return entered.select("run_id", "advertised_total", F.inline(_follow(entered)["path"]))
 
 
 def walk_pages(answers: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -73,10 +76,9 @@ def walk_pages(answers: DataFrame, block: int = BLOCK) -> DataFrame:
         .withColumn("next_offset", F.when(size > 0, F.try_add(offset, size)))
     )
     furthest = max((page[0] for page in pages.select(offset).orderBy(offset.desc()).take(1)), default=0)
-    totals = pages.where(offset == 0).select("run_id", F.col("total_count").alias("advertised_total"))
-    needed = pages.join(totals, "run_id").where((offset == 0) | (offset < F.col("advertised_total")))
-    is_last = (size == 0) | (F.col("next_offset") >= F.col("advertised_total"))
-    return _reached(needed, furthest, block, block).withColumn("is_last", is_last)
+    total = F.col("advertised_total")
+    needed = _reached(pages, furthest, block, block).where((offset == 0) | (offset < total))
+    return needed.withColumn("is_last", (size == 0) | (F.col("next_offset") >= total))
 
 
 def unfinished_runs(runs: DataFrame, walked: DataFrame) -> DataFrame:

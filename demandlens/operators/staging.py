@@ -13,6 +13,7 @@ from demandlens.functions.dates import from_iso
 from demandlens.functions.documents import read_json
 from demandlens.functions.numbers import pay
 from demandlens.functions.text import clean_tags
+from demandlens.schemas import STAGED_FIELDS
 
 SIGHTING_KEY = ("feed", "source_job_id", "snapshot_date")
 
@@ -78,8 +79,11 @@ def sightings(history: DataFrame, *columns: str, keep: Sequence[str] = SIGHTING_
     """The given staged columns for every row of all feeds. Unlike in `stage`, unreadable values count as null.
 
     Besides the payload's fields there are `tags`, the cleaned categories, and `pay`, the middle of the salary range.
-    Asking only for what is needed keeps descriptions and other long text out of every later shuffle.
+    Asking only for what is needed keeps descriptions and other long text out of every later shuffle. A `history`
+    without payloads is taken to be staged already, like a warehouse's `staged_history`, and needs no parsing.
     """
+    if "payload" not in history.columns:
+        return history.select(*keep, *(_derived(name).alias(name) for name in columns))
     stored = list(dict.fromkeys(source for name in columns for source in _DERIVED_FROM.get(name, (name,))))
     unknown = [name for name in stored if not any(name in feed.payload_keys for feed in FEEDS)]
     if unknown:
@@ -91,3 +95,8 @@ def sightings(history: DataFrame, *columns: str, keep: Sequence[str] = SIGHTING_
         typed = pinned(F.struct(*(_typed(name).alias(name) for name in converted)))
         rows = rows.withColumn("typed", typed).drop(*converted).select("*", "typed.*")
     return rows.select(*keep, *(_derived(name).alias(name) for name in columns))
+
+
+def stage_history(history: DataFrame) -> DataFrame:
+    """The history of all feeds with the typed columns that the analyses use in place of its payloads."""
+    return sightings(history, *STAGED_FIELDS, keep=[*SIGHTING_KEY, "source", "loaded_at", "run_id"])

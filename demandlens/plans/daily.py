@@ -52,7 +52,6 @@ def daily_run(warehouse: Warehouse, landing: Landing, keywords: DataFrame, days:
     runs nor the other feed. After a stop, call it again: finished ingests are skipped, which keeps their counts in
     the run log, and the remaining stages are harmless to repeat.
     """
-    days = None if days is None else sorted(days)
     notes = {feed: warehouse.state("daily_run") / f"ingest_{feed.name}" for feed in FEEDS}
 
     def ingest_once(feed: Feed) -> None:

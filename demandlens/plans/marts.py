@@ -1,4 +1,6 @@
-"""Stored tables beyond the demand fact: the dimensions, the alert log and the daily sketches."""
+"""Stored tables beyond the demand fact: the staged history, the dimensions, the alert log and the sketches."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -7,8 +9,8 @@ from demandlens.analytics.companies import company_dimension
 from demandlens.analytics.lifecycle import posting_dimension
 from demandlens.analytics.sketches import daily_sketches
 from demandlens.operators.dictionary import Dictionary
-from demandlens.scratch import materialize
-from demandlens.sources.day_table import distinct_days
+from demandlens.operators.staging import stage_history
+from demandlens.sources.day_table import Days
 from demandlens.sources.warehouse import Warehouse
 
 
@@ -31,8 +33,28 @@ def record_alerts(
     return log.read()
 
 
-def store_sketches(warehouse: Warehouse, history: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Store the sketches of the days that `history` holds, keeping those of other days, and return them all."""
+def store_sketches(warehouse: Warehouse, history: DataFrame, dictionary: Dictionary, days: Days = None) -> DataFrame:
+    """Store the sketches of the given days of `history`, or of all of it, and return all stored sketches."""
     sketches = warehouse.demand_sketches()
-    sketches.rewrite(distinct_days(history), lambda _: daily_sketches(history, dictionary))
+    sketches.refresh(days, daily_sketches(_on_days(history, days), dictionary))
     return sketches.read()
+
+
+def update_marts(warehouse: Warehouse, dictionary: Dictionary, days: Days = None) -> None:
+    """Bring all marts up to date after the given days, or any, have changed.
+
+    Only those days' payloads are parsed. The dimensions span the whole history, but read it in its staged form.
+    """
+    staged, limits = warehouse.staged_history(), Thresholds()
+    days = sorted(days) if days is not None and staged.is_built() and warehouse.demand_sketches().is_built() else None
+    staged.refresh(days, stage_history(warehouse.history(days)))
+    history = staged.read()
+    compared = None if days is None else days + [day - timedelta(days=limits.days_apart) for day in days]
+    publish_postings(warehouse, history)
+    publish_companies(warehouse, history, dictionary)
+    record_alerts(warehouse, _on_days(history, compared), dictionary, limits)
+    store_sketches(warehouse, history, dictionary, days)
+
+
+def _on_days(history: DataFrame, days: Days) -> DataFrame:
+    return history if days is None else history.where(history["snapshot_date"].isin(list(days)))

@@ -1,6 +1,6 @@
 """Building the models from the history: dictionary, staging views, tag bridge, demand table and report."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,10 +48,9 @@ def rebuild_demand(warehouse: Warehouse, history: DataFrame, dictionary: Diction
     warehouse.demand().overwrite(daily_demand(history, dictionary))
 
 
-def refresh_demand(warehouse: Warehouse, dictionary: Dictionary, days: Iterable[date]) -> None:
+def refresh_demand(warehouse: Warehouse, dictionary: Dictionary, days: Collection[date]) -> None:
     """Recount only the given days. Days are independent, so the table then equals a full rebuild."""
-    days = list(days)
-    warehouse.demand().rewrite(days, lambda _: daily_demand(warehouse.history(days), dictionary))
+    warehouse.demand().refresh(days, daily_demand(warehouse.history(days), dictionary))
 
 
 def check_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataFrame:

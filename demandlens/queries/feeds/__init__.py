@@ -36,7 +36,9 @@ def scan_array_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_paginated_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every paged run that can be read to its end; the other runs are reported."""
     scan = scan_pages(RecordedPages(Dataset(spark, data_dir).responses(PAGED)))
-    report_problems(scan.unfinished, "Runs that could not be finished")
+    warehouse = new_warehouse(spark)
+    unfinished = warehouse.publish("unfinished_runs", scan.unfinished)
+    report_problems(unfinished, f"Runs that could not be finished, all listed in {warehouse.root.path}")
     return scan.records
 
 

@@ -5,6 +5,30 @@ SNAPSHOTS = (
 )
 EXPORTED_SNAPSHOTS = f"row_id bigint, {SNAPSHOTS}"
 
+STAGED_FIELDS = {
+    "title": "string",
+    "company_name": "string",
+    "apply_link": "string",
+    "description": "string",
+    "categories": "array<string>",
+    "seniority": "array<string>",
+    "employment_type": "string",
+    "location_restrictions": "array<string>",
+    "timezone_restrictions": "array<string>",
+    "min_salary": "double",
+    "max_salary": "double",
+    "currency": "string",
+    "salary_period": "string",
+    "pub_date": "timestamp",
+    "expiry_date": "timestamp",
+}
+STAGED_HISTORY = ", ".join(
+    [
+        "feed string, source_job_id string, snapshot_date date, source string, loaded_at timestamp, run_id string",
+        *(f"{name} {kind}" for name, kind in STAGED_FIELDS.items()),
+    ]
+)
+
 ARRAY_RESPONSES = (
     "response_id bigint, run_id string, snapshot_date date, fetched_at timestamp, "
     "attempt int, http_status int, body string"

@@ -1,7 +1,7 @@
 """Tables partitioned by day, of which single days can be read and replaced."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from demandlens.sources.files import Location
 
-Days = Iterable[date] | None
+Days = Collection[date] | None
 
 _SUMMARY_WRITERS = 64
 _BUILT = "_built"
@@ -97,6 +97,13 @@ class DayTable:
             self._pending.write_text(json.dumps({"stage": stage.name, "days": [str(day) for day in at_stake]}))
             self.recover()
 
+    def refresh(self, days: Days, rows: DataFrame) -> None:
+        """Make `rows` the content of the given days, or of the whole table if `days` is None."""
+        if days is None:
+            self.overwrite(rows)
+        else:
+            self.rewrite(days, lambda _: rows)
+
     def replace_rows(self, rows: DataFrame, keys: list[str], days: Iterable[date]) -> None:
         """Within `days`, put `rows` in the place of the stored rows that share their `keys`."""
         self.rewrite(days, lambda stored: stored.join(rows, keys, "left_anti").unionByName(rows))

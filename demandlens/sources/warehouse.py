@@ -36,9 +36,12 @@ class Warehouse:
 
     def history(self, days: Days = None) -> DataFrame:
         """The snapshots of all feeds, whole or for the given days."""
-        days = None if days is None else list(days)
         return stack_feeds(lambda feed: self.snapshots(feed).read(days))
 
+    def staged_history(self) -> DayTable:
+        """The history of all feeds in typed columns, from which an analysis reads only the few that it needs."""
+        return self.day_table("staged_history", schemas.STAGED_HISTORY)
+
     def run_log(self, feed: Feed) -> DayTable:
         """The outcome and row counts of each ingested run."""
         return self.day_table(f"{feed.name}_runs", schemas.RUN_LOG)

@@ -86,3 +86,9 @@ def test_csv_with_swapped_columns_is_refused(spark, tmp_path):
     path.write_text("keyword,technology,tech_group\nGolang,Go,language\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         read_keywords_csv(spark, path).collect()
+
+
+def test_one_technology_may_have_as_many_keywords_as_fit_inline(spark):
+    dictionary = dictionary_of(spark, [("Many", f"<{n}>", "group") for n in range(500)])
+    rows = sightings(history_of(spark, [sighting("paged", "1", 0, categories=["<499>"])]), "categories")
+    assert tuples(dictionary.mentions(rows.repartition(1), ["source_job_id"])) == [("1", "Many", "group")]

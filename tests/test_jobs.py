@@ -5,14 +5,17 @@ import json
 import pytest
 
 from demandlens import schemas
+from demandlens.analytics import breakdowns, curation, salaries
 from demandlens.analytics.alerts import Thresholds
 from demandlens.feeds import ARRAY, PAGED
 from demandlens.operators.demand import daily_demand
-from demandlens.operators.staging import stage
+from demandlens.operators.staging import stage, stage_history
 from demandlens.plans import daily, models
 from demandlens.plans.ingest import ingest
-from demandlens.plans.loading import import_history
-from demandlens.plans.marts import record_alerts
+from demandlens.plans.loading import apply_loads, import_history
+from demandlens.plans.marts import record_alerts, update_marts
+from demandlens.queries.inputs import history_and_dictionary
+from tests.support.comparison import assert_same_table
 from tests.support.rows import (
     KEYWORDS,
     answer,
@@ -140,3 +143,26 @@ def test_alerts_are_recorded_once_and_thresholds_are_parameters(spark, warehouse
     assert tuples(record_alerts(warehouse, history, dictionary)) == [(day(7), "SQL", "demand", 8, 6, "down")]
     keener = record_alerts(warehouse, history, dictionary, Thresholds(demand_percent=10))
     assert tuples(keener, "technology") == [("Java",), ("SQL",)]
+
+
+def test_marts_follow_a_new_day_without_restaging_the_others(spark, warehouse):
+    import_history(warehouse, history_of(spark, [sighting("paged", str(n), 0, categories=["Java"]) for n in range(5)]))
+    update_marts(warehouse, dictionary_of(spark), [day(3)])
+    first_day = f"{warehouse.staged_history().location.path}/snapshot_date={day(0)}"
+    before = data_files(first_day)
+
+    later = load("paged", "0", 7, instant(7), categories=["Java"], company_name="Acme")
+    update_marts(warehouse, dictionary_of(spark), apply_loads(warehouse, frame(spark, [later], schemas.LOADS)))
+    assert before and data_files(first_day) == before
+    assert tuples(warehouse.alerts().read()) == [(day(7), "Java", "demand", 5, 1, "down")]
+    assert tuples(warehouse.demand_sketches().read(), "snapshot_date") == [(day(0),), (day(7),)]
+    assert tuples(warehouse.published("companies", "company string, first_seen date")) == [("acme", day(0))]
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [breakdowns.unexpired_demand, breakdowns.demand_by_segment, salaries.salary_trend, curation.text_mentions],
+)
+def test_staged_history_gives_the_same_results_as_the_raw_one(spark, odd_dir, analysis):
+    history, dictionary = history_and_dictionary(spark, odd_dir)
+    assert_same_table(analysis(stage_history(history), dictionary).toArrow(), analysis(history, dictionary).toArrow())
