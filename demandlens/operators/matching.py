@@ -16,14 +16,13 @@ INLINE_ENTRIES = 500
 INLINE_ENTRY_BYTES = 1_000
 _GRAM = 4
 _WORD_BITS = 63
+_CHAIN = 24
 
 
 def _any_bits(terms: Sequence[str]) -> str:
-    """SQL for the bitwise OR of `terms`, nested evenly because a long chain would overflow the planner's stack."""
-    if len(terms) < 2:
-        return terms[0] if terms else "0L"
-    middle = len(terms) // 2
-    return f"({_any_bits(terms[:middle])} | {_any_bits(terms[middle:])})"
+    """SQL for the bitwise OR of `terms`, in bracketed groups because one long chain overflows the planner's stack."""
+    groups = (" | ".join(terms[start : start + _CHAIN]) for start in range(0, len(terms), _CHAIN))
+    return " | ".join(f"({group})" for group in groups) or "0L"
 
 
 def _bits_if_contained(needle: str, mask: int) -> str:

@@ -100,12 +100,15 @@ def accepted(normalized: DataFrame) -> DataFrame:
 
 
 def rejected(normalized: DataFrame, feed: Feed) -> DataFrame:
-    """The invalid records, each with its id, its faults and its JSON."""
-    return verdicts(normalized.where(~is_valid()), feed).drop("accepted")
+    """The invalid records, each once, with its id, its faults and its JSON."""
+    return verdicts(normalized.where(~is_valid()), feed).drop("accepted").distinct()
 
 
 def summarize_responses(normalized: DataFrame, feed: Feed) -> DataFrame:
-    """One row per answer, with its number of `invalid_records` and their combined `faults`."""
+    """One row per distinct answer, with its number of `invalid_records` and their combined `faults`."""
     offset = ["page_offset"] if feed.paginated else []
     answers = normalized.groupBy(*RESPONSE_KEY, "snapshot_date", *offset, "attempt", "total_count", "record_count")
-    return answers.agg(F.count_if(~is_valid()).alias("invalid_records"), F.bit_or("faults").alias("faults"))
+    invalid_positions = F.collect_set(F.when(~is_valid(), F.col("record_position")))
+    return answers.agg(
+        F.size(invalid_positions).cast("bigint").alias("invalid_records"), F.bit_or("faults").alias("faults")
+    )

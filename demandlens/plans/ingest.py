@@ -28,8 +28,11 @@ RUN_KEY = ["run_id", "snapshot_date"]
 
 
 def check_responses(responses: DataFrame, feed: Feed, limit: int | None = None) -> DataFrame:
-    """The normalized records of all answers, and a row for each answer without any. Only invalid ones keep JSON."""
-    opened = open_responses(distinct_responses(responses), feed, limit)
+    """The normalized records of all answers, and a row for each answer without any. Only invalid ones keep JSON.
+
+    An answer that landed twice gives its rows twice. Every later step counts copies once, so no body is shuffled.
+    """
+    opened = open_responses(responses, feed, limit)
     checked = records.normalize(explode_records(opened, keep_empty=True), feed)
     return checked.withColumn("record", F.when(~records.is_valid(), F.col("record")))
 
@@ -108,7 +111,7 @@ def ingest(warehouse: Warehouse, landing: Landing, feed: Feed, days: Days = None
 
 def split_records(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Without loading anything, store a feed's valid and invalid records as two tables, and return these."""
-    with working_table(check_responses(responses, feed)) as checked:
+    with working_table(check_responses(distinct_responses(responses), feed)) as checked:
         return (
             warehouse.publish(f"{feed.name}_valid_records", records.accepted(checked)),
             warehouse.publish(f"{feed.name}_invalid_records", records.rejected(checked, feed)),

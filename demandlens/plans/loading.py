@@ -25,9 +25,10 @@ def import_history(warehouse: Warehouse, history: DataFrame, feeds: Iterable[Fee
 
     def fill(feed: Feed) -> None:
         table = warehouse.snapshots(feed)
+        table.recover()
         if table.days() and not table.read().isEmpty():
             raise ValueError(f"The {feed.name} history is not empty")
-        table.append(of_feed(history, feed))
+        table.overwrite(of_feed(history, feed))
 
     side_by_side(warehouse.spark, *(partial(fill, feed) for feed in feeds))
 

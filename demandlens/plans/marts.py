@@ -10,7 +10,8 @@ from demandlens.analytics.lifecycle import posting_dimension
 from demandlens.analytics.sketches import daily_sketches
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.staging import stage_history
-from demandlens.sources.day_table import Days
+from demandlens.scratch import materialize
+from demandlens.sources.day_table import Days, distinct_days
 from demandlens.sources.warehouse import Warehouse
 
 
@@ -28,8 +29,8 @@ def record_alerts(
     warehouse: Warehouse, history: DataFrame, dictionary: Dictionary, limits: Thresholds = Thresholds()
 ) -> DataFrame:
     """Add the alerts that are not yet in the alert log, and return the log. Sending them is a notifier's job."""
-    log = warehouse.alerts()
-    log.append(threshold_alerts(history, dictionary, limits).join(log.read(), ALERT_KEY, "left_anti"))
+    log, alerts = warehouse.alerts(), materialize(threshold_alerts(history, dictionary, limits))
+    log.rewrite(distinct_days(alerts), lambda stored: stored.unionByName(alerts.join(stored, ALERT_KEY, "left_anti")))
     return log.read()
 
 

@@ -11,7 +11,7 @@ from demandlens.feeds import ARRAY, PAGED
 from demandlens.functions.documents import variant_text
 from demandlens.operators import records
 from demandlens.operators.pagination import gate_runs, walk_pages
-from demandlens.operators.responses import feed_records
+from demandlens.operators.responses import distinct_responses, feed_records
 from demandlens.plans.ingest import check_responses, split_records
 from demandlens.plans.notices import report_problems
 from demandlens.queries.inputs import new_warehouse
@@ -57,7 +57,8 @@ def normalize_array_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each paged run, whether it may load and, if not, why."""
     responses = Dataset(spark, data_dir).responses(PAGED)
-    walked = walk_pages(records.summarize_responses(check_responses(responses, PAGED), PAGED))
+    checked = check_responses(distinct_responses(responses), PAGED)
+    walked = walk_pages(records.summarize_responses(checked, PAGED))
     return gate_runs(responses, walked, PAGED).drop("missing_offset", "days")
 
 

@@ -5,10 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandlens import schemas
 from demandlens.feeds import FEEDS, Feed
 from demandlens.session import configure
+from demandlens.sources.files import Location
 
 
 def response_schema(feed: Feed) -> str:
@@ -16,6 +18,11 @@ def response_schema(feed: Feed) -> str:
     return schemas.PAGED_RESPONSES if feed.paginated else schemas.ARRAY_RESPONSES
 
 
+def stream_schema(schema: str) -> StructType:
+    """The schema with the day last, where Spark will put it if day folders appear after the stream has started."""
+    return StructType(sorted(StructType.fromDDL(schema), key=lambda field: field.name == "snapshot_date"))
+
+
 def stack_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     """The rows of every feed in one table, led by a `feed` column. A filter on it skips the other feeds' scans."""
     return reduce(DataFrame.unionByName, (rows_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS))
@@ -58,7 +65,10 @@ class Dataset:
         return self._read("feed_sources", schemas.REGISTRY)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        if self.streaming:
-            # A stream refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
-            return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{name}.parquet}}")
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        if not self.streaming:
+            return self.spark.read.schema(schema).parquet(path)
+        if Location(self.spark, path).is_file():
+            # A stream refuses the plain path of a single file, but takes a pattern that matches it.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(stream_schema(schema)).parquet(path)

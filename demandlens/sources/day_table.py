@@ -65,7 +65,7 @@ class DayTable:
         return self._read(self.location, days)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Meant for tables that can be rebuilt from others."""
+        """Replace the whole table. Meant for an empty one, or one that can be rebuilt from others."""
         writer = self._writer(self._clustered(rows)).option("partitionOverwriteMode", "static")
         writer.parquet(self.location.path, mode="overwrite")
         (self.location / _BUILT).write_text("")
@@ -75,7 +75,7 @@ class DayTable:
         return (self.location / _BUILT).exists()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
+        """Add rows without looking at the stored ones. A stop can leave copies, so readers must tolerate them."""
         self._writer(self._clustered(rows)).parquet(self.location.path, mode="append")
 
     def rewrite(self, days: Iterable[date], change: Callable[[DataFrame], DataFrame]) -> None:
@@ -87,7 +87,7 @@ class DayTable:
         days = set(days)
         if not days:
             return
-        rows = self._clustered(change(self.read(days)))
+        rows = self._clustered(change(self.read(days)), single_day=len(days) == 1)
         at_stake = sorted(days.intersection(self.days()))
         if not at_stake:
             self._overwrite_partitions(rows)
@@ -147,11 +147,12 @@ class DayTable:
         reader = self.spark.read.schema(self.schema).option("basePath", folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, single_day: bool = False) -> DataFrame:
+        """Keep tasks from writing a small file for every day. The usual load of a single day needs no such shuffle."""
         rows = rows.select(*self.schema.names)
         if self._small_days:
             return rows.repartition(min(self.spark.sparkContext.defaultParallelism, _SUMMARY_WRITERS), self.day_column)
-        return rebalance_by_day(rows, self.day_column)
+        return rows if single_day else rebalance_by_day(rows, self.day_column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(self.day_column)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlens.feeds import Feed
 from demandlens.functions.documents import ISO_JSON
 from demandlens.session import configure
-from demandlens.sources.dataset import response_schema
+from demandlens.sources.dataset import response_schema, stream_schema
 from demandlens.sources.day_table import Days, partition_days, rebalance_by_day
 from demandlens.sources.files import Location
 
@@ -46,7 +46,7 @@ class Landing:
         reader = self.spark.readStream.options(**_READ_OPTIONS)
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return reader.json(self._folder(feed).path, response_schema(feed))
+        return reader.json(self._folder(feed).path, stream_schema(response_schema(feed)))
 
     def _folder(self, feed: Feed) -> Location:
         folder = self.root / feed.name

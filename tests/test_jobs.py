@@ -64,7 +64,8 @@ def test_paged_ingest_loads_whole_runs_and_logs_the_others(spark, warehouse, lan
 
 def test_array_ingest_by_day_sets_rejects_aside_and_is_harmless_to_repeat(warehouse, landing):
     reject = array_record(12, tags=None)
-    land(landing, ARRAY, answer([{"notice": ""}, array_record("a"), reject]), answer([array_record("b")], "next", on=1))
+    landed_twice = answer([{"notice": ""}, array_record("a"), reject])
+    land(landing, ARRAY, landed_twice, landed_twice, answer([array_record("b")], "next", on=1))
     ingest(warehouse, landing, ARRAY, [day(0)])
     assert tuples(warehouse.history(), "source_job_id") == [("a",)]
     assert tuples(warehouse.run_log(ARRAY).read(), "records", "invalid_records", "inserted") == [(2, 1, 1)]

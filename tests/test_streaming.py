@@ -14,7 +14,7 @@ from demandlens.queries.plain_sql import plain_sql
 from demandlens.sources.dataset import Dataset
 from demandlens.streaming import demand, ingest, postings, runner, volume
 from tests.support.comparison import assert_matches_sql, sql_rows
-from tests.support.rows import TABLE_SCHEMAS, dicts, frame, history_of, land, page, paged_record, sighting, tuples
+from tests.support.rows import TABLE_SCHEMAS, day, dicts, frame, history_of, land, page, paged_record, sighting, tuples
 
 
 def deliveries(table):
@@ -114,3 +114,21 @@ def test_listing_spells(spark, warehouse, odd_dir, tmp_path, replayed):
         deliver(spark, tmp_path, "paged_snapshots", paged)
         table = postings.listing_spells_stream(warehouse, deliver(spark, tmp_path, "array_snapshots", array).history())
     assert_same_as_in_one_batch(table.read(), streams.stream_listing_spells, odd_dir)
+
+
+def test_listing_spells_follow_a_warehouse_history(spark, warehouse):
+    import_history(warehouse, history_of(spark, [sighting("paged", "a", on) for on in (0, 3, 7)]))
+    table = postings.listing_spells_stream(warehouse, Dataset(spark, warehouse.root.path, streaming=True).history())
+    assert tuples(table.read(), "spell_start", "spell_end") == [(day(0), day(3)), (day(7), day(7))]
+
+
+def test_stream_started_on_an_empty_landing_zone_reads_what_lands_later(spark, landing, tmp_path):
+    writer = landing.stream(PAGED).writeStream.format("memory").queryName("landed_later")
+    query = writer.option("checkpointLocation", str(tmp_path / "progress")).start()
+    try:
+        query.processAllAvailable()
+        land(landing, PAGED, page("run", 0, [], 0, on=2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(spark.table("landed_later"), "run_id", "snapshot_date") == [("run", day(2))]
