@@ -18,6 +18,7 @@ DAMPING = 0.85
 RELATIVE_ERROR = 8e-4
 _MAX_STEPS = 500
 _BYTES_PER_SCORE = 32
+_MEMBERSHIPS_PER_TASK = 2_000_000
 
 
 def _memberships(history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,16 +47,27 @@ def _neighbour_counts(memberships: DataFrame) -> DataFrame:
     return unions.groupBy("node").agg((F.sum(F.bit_count("bits")) - 1).alias("neighbours"))
 
 
-def _with_inflow(state: DataFrame, memberships: DataFrame, values: DataFrame) -> DataFrame:
-    """Add each node's `inflow`: its neighbours' `value`, each weighted by the postings that they share."""
+def _with_image(state: DataFrame, memberships: DataFrame, damping: float, fits_broadcast: bool) -> DataFrame:
+    """Add `image`, the left side of the PageRank equations applied to `residual`: itself less its damped inflow."""
+    values = state.select("node", (F.col("residual") / F.col("strength")).alias("value"))
+    members = memberships.join(F.broadcast(values) if fits_broadcast else values, "node")
     others = F.sum("value").over(Window.partitionBy("basket")) - F.col("value")
-    flows = memberships.join(values, "node").select("node", (others * F.col("postings")).alias("inflow"))
-    rows = state.unionByName(flows, allowMissingColumns=True)
+    inflows = members.select("node", (-damping * others * F.col("postings")).alias("image"))
+    # A node has one row of state among its inflows, so summing every column carries the state along without a join.
+    rows = state.withColumn("image", F.col("residual")).unionByName(inflows, allowMissingColumns=True)
     return rows.groupBy("node").agg(*(F.sum(name).alias(name) for name in rows.columns if name != "node"))
 
 
+def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
+    """Move the scores along the next search `direction`, whose image is `effect`."""
+    direction = F.col("residual") + momentum * F.col("direction")
+    effect = F.col("image") + momentum * F.col("effect")
+    moved = {"score": F.col("score") + step * direction, "residual": F.col("residual") - step * effect}
+    return state.withColumns({"direction": direction, "effect": effect, **moved})
+
+
 def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_error: float) -> DataFrame:
-    """Solve the PageRank equations by conjugate gradients, in the form of Chronopoulos and Gear.
+    """Solve the PageRank equations by conjugate gradients, in the form of Chronopoulos and Gear (1989).
 
     The network is undirected, so the system is symmetric and needs far fewer passes than power iteration. It stops on
     a bound for each score's relative error. Residuals within a share of the teleport term move no score by more than
@@ -63,21 +75,19 @@ def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_e
     """
     count = nodes.count()
     teleport = (1 - damping) / max(count, 1)
-    share = F.broadcast if count * _BYTES_PER_SCORE <= BROADCAST_BYTES else lambda values: values
+    fits_broadcast = count * _BYTES_PER_SCORE <= BROADCAST_BYTES
     residual, strength, zero = F.col("residual"), F.col("strength"), F.lit(0.0)
     state = nodes.select("node", "strength").withColumns(
         {"score": zero, "residual": F.lit(teleport), "direction": zero, "effect": zero}
     )
-    image = residual - damping * F.col("inflow")
     step = last_norm = None
     least_density = 0.0
     for _ in range(_MAX_STEPS):
-        values = share(state.select("node", (residual / strength).alias("value")))
-        state = materialize(_with_inflow(state.drop("inflow"), memberships, values))
+        state = materialize(_with_image(state, memberships, damping, fits_broadcast))
         allowance = teleport + (1 - damping) * max(least_density, 0.0) * strength
         norm, energy, error, least_density = state.agg(
             F.sum(residual * residual / strength),
-            F.sum(image * residual / strength),
+            F.sum(residual * F.col("image") / strength),
             2 * F.max(F.abs(residual) / allowance),
             F.min(F.col("score") / strength),
         ).first()
@@ -85,23 +95,16 @@ def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_e
             return state.select("node", "score")
         momentum = norm / last_norm if last_norm else 0.0
         step = norm / (energy - momentum * norm / step) if step else norm / energy
-        last_norm = norm
-        direction, effect = residual + momentum * F.col("direction"), image + momentum * F.col("effect")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "effect": effect,
-                "score": F.col("score") + step * direction,
-                "residual": residual - step * effect,
-            }
-        )
+        state, last_norm = _advance(state, momentum, step), norm
     raise ArithmeticError(f"PageRank did not converge in {_MAX_STEPS} steps")
 
 
 def tag_centrality(history: DataFrame, damping: float = DAMPING, relative_error: float = RELATIVE_ERROR) -> DataFrame:
     """Each lower-cased tag that shares a posting with another: its neighbours, their summed weight and its score."""
     nodes, memberships = _memberships(history)
-    with cached(memberships.repartition("basket").sortWithinPartitions("basket")) as by_basket:
+    # Cached partitions are not resized adaptively, so their number is chosen here.
+    tasks = max(history.sparkSession.sparkContext.defaultParallelism, memberships.count() // _MEMBERSHIPS_PER_TASK)
+    with cached(memberships.repartition(tasks, "basket").sortWithinPartitions("basket")) as by_basket:
         scores = _scores(nodes, by_basket, damping, relative_error)
     ranked = nodes.join(_neighbour_counts(memberships), "node").join(scores, "node")
     return ranked.select("tag", "neighbours", "strength", "score")

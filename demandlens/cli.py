@@ -120,8 +120,9 @@ def _marts(spark: SparkSession, args: Arguments) -> None:
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
-    """Show the report on the latest day."""
-    _deliver(models.latest_report(Warehouse(spark, args.warehouse)).combined(), args.output)
+    """Show the report on the latest day, or one of its sections."""
+    report = models.latest_report(Warehouse(spark, args.warehouse))
+    _deliver(report.sections()[args.section] if args.section else report.combined(), args.output)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -146,7 +147,8 @@ def _stream_feed(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_table(spark: SparkSession, args: Arguments) -> None:
     """Update a table from the files that a dataset has gained since the last call."""
-    warehouse, data, interval = Warehouse(spark, args.warehouse), Dataset(spark, args.data, True), args.interval
+    warehouse, data = Warehouse(spark, args.warehouse), Dataset(spark, args.data, streaming=True)
+    interval = args.interval
     if args.table == "tech_demand":
         demand_stream(warehouse, data.loads(), Dictionary(_keywords(warehouse)), interval)
     elif args.table == "new_postings":
@@ -180,6 +182,7 @@ _OPTIONS = {
     "--limit": {"type": int, "help": "trial load: records to take from each array"},
     "--keywords": {"help": "dictionary as a CSV file; by default the one last used"},
     "--output": {"help": "new folder for the whole result as Parquet; by default its first rows are shown"},
+    "--section": {"choices": ["kpi", "top", "group", "coverage"]},
     "--interval": {"help": "keep polling, for example '5 minutes'; by default stop once caught up"},
     "--batch-bytes": {"type": int, "help": "work a backlog off in batches of about this size"},
     "statement": {},
@@ -196,7 +199,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "delete-day": (_delete_day, ["--feed", "--day", "--warehouse"]),
     "build": (_build, ["--warehouse", "--keywords", "--output"]),
     "marts": (_marts, ["--warehouse", "--days"]),
-    "report": (_report, ["--warehouse", "--output"]),
+    "report": (_report, ["--warehouse", "--section", "--output"]),
     "sql": (_sql, ["statement", "--warehouse", "--output"]),
     "query": (_query, ["name", "--data", "--output"]),
     "stream-feed": (_stream_feed, ["--feed", "--landing", "--warehouse", "--interval", "--batch-bytes"]),

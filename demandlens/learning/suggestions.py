@@ -103,7 +103,8 @@ def _spellings(uses: DataFrame) -> DataFrame:
 
 
 def _commonest(column: str) -> Column:
-    return F.min_by(column, F.struct(-F.col("count"), column))
+    """The most used value, preferring any with capitals, since some boards lower-case all their tags."""
+    return F.min_by(column, F.struct(F.col(column) == F.lower(column), -F.col("count"), column))
 
 
 def suggest_keywords(

@@ -11,6 +11,7 @@ from demandlens.operators.demand import daily_demand
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.staging import sightings
 from demandlens.plans.loading import import_history
+from demandlens.plans.models import rebuild_demand
 from demandlens.schemas import SNAPSHOT_COLUMNS
 from demandlens.scratch import materialize, scratch_path
 from demandlens.session import side_by_side
@@ -42,6 +43,15 @@ def warehouse_copy(data: Dataset, feeds: Iterable[Feed] = FEEDS) -> Warehouse:
     return warehouse
 
 
+def counted_warehouse(data: Dataset, dictionary: Dictionary) -> Warehouse:
+    """A new warehouse that holds the dataset's history and the demand table counted from it."""
+    warehouse, history = new_warehouse(data.spark), data.history()
+    side_by_side(
+        data.spark, partial(import_history, warehouse, history), partial(rebuild_demand, warehouse, history, dictionary)
+    )
+    return warehouse
+
+
 def ready_to_ingest(data: Dataset, feeds: Iterable[Feed] = FEEDS) -> tuple[Warehouse, Landing]:
     """`warehouse_copy`, and a new landing zone that holds the dataset's responses of those feeds as files."""
     feeds = list(feeds)

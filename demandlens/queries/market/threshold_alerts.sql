@@ -1,8 +1,8 @@
-WITH daily AS (
-    SELECT snapshot_date, technology, count(DISTINCT source_job_id)::DOUBLE AS ids,
-           count(pay) FILTER (currency = 'USD' AND salary_period = 'annual') AS salaries,
-           median(pay) FILTER (currency = 'USD' AND salary_period = 'annual') AS salary
-    FROM sighted_technologies JOIN sightings USING (feed, source_job_id, snapshot_date) GROUP BY ALL
+WITH annual AS (SELECT * FROM sightings WHERE currency = 'USD' AND salary_period = 'annual'),
+daily AS (
+    SELECT snapshot_date, technology, len(list_distinct(list(source_job_id)))::DOUBLE AS ids, count(pay) AS salaries,
+           median(pay) AS salary
+    FROM sighted_technologies LEFT JOIN annual USING (feed, source_job_id, snapshot_date) GROUP BY ALL
 ),
 compared AS (
     SELECT o.snapshot_date, b.technology, unnest(['demand', 'salary']) AS metric,

@@ -13,10 +13,10 @@ from demandlens.plans.daily import daily_run
 from demandlens.plans.models import backfill, build_models, latest_report, rebuild_demand, view_models
 from demandlens.queries.inputs import (
     counted_demand,
+    counted_warehouse,
     history_and_dictionary,
     new_warehouse,
     ready_to_ingest,
-    warehouse_copy,
 )
 from demandlens.scratch import scratch_path
 from demandlens.sources.dataset import Dataset
@@ -100,6 +100,5 @@ def daily_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand counts of the days that the waiting loads touch, before and after applying them."""
     data = Dataset(spark, data_dir)
-    warehouse, dictionary = warehouse_copy(data), Dictionary(data.keywords())
-    rebuild_demand(warehouse, warehouse.history(), dictionary)
-    return backfill(warehouse, data.loads(), dictionary)
+    dictionary = Dictionary(data.keywords())
+    return backfill(counted_warehouse(data, dictionary), data.loads(), dictionary)

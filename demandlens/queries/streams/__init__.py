@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.feeds import ARRAY, PAGED, Feed
 from demandlens.operators.dictionary import Dictionary
-from demandlens.queries.inputs import new_warehouse, ready_to_ingest, titled_snapshots, warehouse_copy
+from demandlens.queries.inputs import counted_warehouse, new_warehouse, ready_to_ingest, titled_snapshots
 from demandlens.sources.dataset import Dataset
 from demandlens.streaming.demand import demand_stream
 from demandlens.streaming.ingest import ingest_stream
@@ -31,8 +31,9 @@ def incremental_array_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tech_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand table after streaming in the loads, which take back the counts of postings they replace."""
     data = Dataset(spark, data_dir)
-    warehouse = warehouse_copy(data)
-    demand_stream(warehouse, Dataset(spark, data_dir, streaming=True).loads(), Dictionary(data.keywords()))
+    dictionary = Dictionary(data.keywords())
+    warehouse = counted_warehouse(data, dictionary)
+    demand_stream(warehouse, Dataset(spark, data_dir, streaming=True).loads(), dictionary)
     return warehouse.demand().read()
 
 

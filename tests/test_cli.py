@@ -16,7 +16,7 @@ def test_from_landed_files_to_report_backup_and_deletion(spark, warehouse, landi
     root = warehouse.root.path
     land(landing, ARRAY, *(answer([array_record("a", tags=["kafka"])], f"run {on}", on) for on in range(3)))
     run("daily", "--landing", landing.root.path, "--warehouse", root, "--days", f"{day(0)}..{day(1)}")
-    run("report", "--warehouse", root)
+    run("report", "--warehouse", root, "--section", "top")
     assert "Kafka" in capsys.readouterr().out
 
     # A made-up key for the test.
