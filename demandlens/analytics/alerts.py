@@ -5,14 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.functions.text import clean_tags
+from demandlens.operators.demand import count_demand
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.ordering import exact_quantiles
 from demandlens.operators.postings import pay_in, per_technology
 from demandlens.operators.staging import sightings
+from demandlens.schemas import SNAPSHOT_KEY
 from demandlens.scratch import materialize
 
 ALERT_KEY = ["snapshot_date", "technology", "metric"]
 _DAY_KEY = ["snapshot_date", "technology"]
+_ANY_GROUP = "any"
 
 
 @dataclass(frozen=True)
@@ -49,22 +53,16 @@ def threshold_alerts(history: DataFrame, dictionary: Dictionary, limits: Thresho
 
     Both days must have been observed. Demand that vanishes counts as 0; a salary needs enough postings on both days.
     """
-    tagged = dictionary.with_technologies(sightings(history, "tags", "pay", "currency", "salary_period"))
-    rows = materialize(
-        tagged.select(
-            "snapshot_date",
-            "source_job_id",
-            "technologies",
-            pay_in(limits.currency, limits.salary_period).alias("pay"),
-            (F.size("tags") > 0).alias("is_tagged"),
-        )
-    )
-    observed = rows.where("is_tagged").select("snapshot_date").distinct()
-    mentions = per_technology(rows)
-
-    demand = materialize(
-        mentions.groupBy(*_DAY_KEY).agg(F.count_distinct("source_job_id").cast("double").alias("current_value"))
-    )
+    staged = sightings(history, "categories", "pay", "currency", "salary_period")
+    pay = pay_in(limits.currency, limits.salary_period).alias("pay")
+    rows = materialize(staged.select(*SNAPSHOT_KEY, "categories", pay))
+
+    # With all entries in one group, a technology that the dictionary has in two is counted once.
+    ungrouped = Dictionary(dictionary.entries.withColumn("tech_group", F.lit(_ANY_GROUP)), dictionary.inline_limit)
+    counts = materialize(count_demand(rows, ungrouped))
+    observed = counts.select("snapshot_date").distinct()
+    matched = counts.where(F.col("tech_group") == _ANY_GROUP)
+    demand = matched.select(*_DAY_KEY, F.col("job_count").cast("double").alias("current_value"))
     demand_pairs = (
         _as_previous(demand.where(F.col("current_value") >= limits.min_demand), limits.days_apart)
         .join(observed, "snapshot_date", "left_semi")
@@ -72,7 +70,8 @@ def threshold_alerts(history: DataFrame, dictionary: Dictionary, limits: Thresho
         .fillna(0, "current_value")
     )
 
-    medians = exact_quantiles(mentions, _DAY_KEY, "pay", {"current_value": 0.5})
+    paid = dictionary.with_technologies(rows.dropna(subset="pay").withColumn("tags", clean_tags("categories")))
+    medians = exact_quantiles(per_technology(paid), _DAY_KEY, "pay", {"current_value": 0.5})
     salary = materialize(medians.where(F.col("size") >= limits.min_salaries))
     salary_pairs = _as_previous(salary, limits.days_apart).join(salary, _DAY_KEY)
 

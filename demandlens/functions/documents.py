@@ -1,5 +1,7 @@
 """Reading and writing JSON documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,22 +12,27 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 ISO_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def read_json(text: Column, data_type: str) -> Column:
+def read_json(text: Column, data_type: str, convert: Callable[[Column], Column] | None = None) -> Column:
     """Read JSON text as `data_type`. A part of another shape is null; so is the whole if the text is no JSON.
 
     Spark's parsers stop after the first value and ignore what trails it, so the text is parsed inside an envelope
     whose last key is reached only if nothing does. The streaming parser, which skips unwanted keys, does nearly all
-    the work. It cannot tell a mistyped field from broken text, so the rows it stumbles on are parsed in full.
+    the work. It cannot tell a mistyped field from broken text, so the rows it stumbles on are parsed in full, to a
+    variant that is then cast to `data_type` or passed to `convert`.
     """
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    fields = f"document: {data_type}, whole: boolean"
-    quick = F.from_json(envelope, f"struct<{fields}, misfit: string>", _STRICT_JSON)
-    thorough = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{fields}>")
 
-    def document(parsed: Column) -> Column:
-        return F.when(parsed["whole"], parsed["document"])
+    def from_variant(parsed: Column) -> Column:
+        document = member(parsed, "document")
+        typed = let(document, convert) if convert else document.try_cast(data_type)
+        return F.when(member(parsed, "whole").isNotNull(), typed)
+
+    def from_struct(parsed: Column) -> Column:
+        in_full = let(F.try_parse_json(envelope), from_variant)
+        return F.when(parsed["misfit"].isNotNull(), in_full).when(parsed["whole"], parsed["document"])
 
-    return let(quick, lambda read: F.when(read["misfit"].isNull(), document(read)).otherwise(let(thorough, document)))
+    envelope_type = f"struct<document: {data_type}, whole: boolean, misfit: string>"
+    return let(F.from_json(envelope, envelope_type, _STRICT_JSON), from_struct)
 
 
 def write_json(*fields: str | Column) -> Column:

@@ -41,7 +41,8 @@ def plausible_labels(postings: DataFrame, pay: str) -> PayLabels:
     """The postings that a model of log pay can learn from."""
     label = F.col("label")
     labelled = postings.where(F.col(pay) < math.inf).withColumn("label", F.log(pay))
-    low, high = labelled.agg(F.percentile_approx(label, [0.25, 0.75])).first()[0] or (0.0, 0.0)
+    # Logarithms take few values at this precision, so their exact quartiles are cheap and do not depend on row order.
+    low, high = labelled.agg(F.percentile(F.floor(label * 100) / 100, [0.25, 0.75])).first()[0] or (0.0, 0.0)
     margin = FENCE * max(high - low, MIN_SPREAD)
     rows = labelled.where(label.between(low - margin, high + margin))
     size, floor, ceiling = rows.agg(F.count("*"), F.min(label), F.max(label)).first()

@@ -10,7 +10,7 @@ from demandlens.feeds import FEEDS, Feed
 from demandlens.functions import values
 from demandlens.functions.binding import pinned
 from demandlens.functions.dates import from_iso
-from demandlens.functions.documents import read_json
+from demandlens.functions.documents import member, read_json
 from demandlens.functions.numbers import pay
 from demandlens.functions.text import clean_tags
 from demandlens.schemas import STAGED_FIELDS
@@ -23,30 +23,27 @@ _INSTANTS = ("pub_date", "expiry_date")
 _DERIVED_FROM = {"tags": ("categories",), "pay": _SALARIES}
 
 
-def _stored_type(column: str) -> str:
-    if column in _LISTS:
-        return "array<string>"
-    return "variant" if column in _SALARIES else "string"
+def _unpack(rows: DataFrame, feed: Feed, columns: Sequence[str], keep: Sequence[str], salary_type: str) -> DataFrame:
+    """Parse each payload once, reading only the keys behind `columns`. A column that the feed lacks is null.
 
+    Salaries are read as 'double', or left as 'variant' for the caller to check; dates stay text.
+    """
+    types = {name: "array<string>" if name in _LISTS else "string" for name in columns}
+    types |= {name: salary_type for name in columns if name in _SALARIES}
+    keys = {name: feed.payload_keys[name] for name in columns if name in feed.payload_keys}
+    record_type = "struct<" + ", ".join({key: f"`{key}`: {types[name]}" for name, key in keys.items()}.values()) + ">"
 
-def _unpack(rows: DataFrame, feed: Feed, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Parse each payload once, reading only the keys behind `columns`. A column that the feed lacks is null."""
-    types = {feed.payload_keys[name]: _stored_type(name) for name in columns if name in feed.payload_keys}
-    if types:
-        record_type = "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in types.items()) + ">"
-        rows = rows.select(*keep, pinned(read_json(F.col("payload"), record_type)).alias("record"))
-
-    def stored(name: str) -> Column:
-        key = feed.payload_keys.get(name)
-        return F.col(f"record.{key}") if key else F.lit(None).cast(_stored_type(name))
-
-    return rows.select(*keep, *(stored(name).alias(name) for name in columns))
-
+    def convert(payload: Column) -> Column:
+        # A plain cast would also take booleans, and text such as '1e3', for numbers.
+        record = payload.try_cast(record_type)
+        for key in (key for name, key in keys.items() if types[name] == "double"):
+            record = record.withField(key, values.number(member(payload, key)))
+        return record
 
-def _typed(column: str, salary_type: str = "double") -> Column:
-    if column in _SALARIES:
-        return values.number(F.col(column), salary_type)
-    return from_iso(F.col(column)) if column in _INSTANTS else F.col(column)
+    if keys:
+        rows = rows.select(*keep, pinned(read_json(F.col("payload"), record_type, convert)).alias("record"))
+    stored = {name: F.col(f"record.{keys[name]}") if name in keys else F.lit(None).cast(types[name]) for name in types}
+    return rows.select(*keep, *(value.alias(name) for name, value in stored.items()))
 
 
 def _derived(column: str) -> Column:
@@ -56,10 +53,13 @@ def _derived(column: str) -> Column:
 
 
 def _typed_or_fail(column: str) -> Column:
-    stored, typed = F.col(column), _typed(column, "decimal(38,9)")
-    if column not in _SALARIES + _INSTANTS:
-        return typed
-    given = values.is_given(stored) if column in _SALARIES else stored.isNotNull()
+    stored = F.col(column)
+    if column in _SALARIES:
+        given, typed = values.is_given(stored), values.number(stored, "decimal(38,9)")
+    elif column in _INSTANTS:
+        given, typed = stored.isNotNull(), from_iso(stored)
+    else:
+        return stored
     where = F.concat_ws(" on ", "source_job_id", "snapshot_date")
     problem = F.format_string(f"Unreadable {column} '%s' in posting %s", stored.cast("string"), where)
     return F.when(given, F.coalesce(typed, F.raise_error(problem)))
@@ -71,7 +71,7 @@ def stage(snapshots: DataFrame, feed: Feed) -> DataFrame:
     Absent and null fields read as null. A salary or date that is there but unreadable fails the job, naming it.
     """
     keep = ("source_job_id", "snapshot_date", "loaded_at")
-    unpacked = _unpack(snapshots, feed, feed.staging_columns, keep)
+    unpacked = _unpack(snapshots, feed, feed.staging_columns, keep, "variant")
     return unpacked.select(*keep, *(_typed_or_fail(name).alias(name) for name in feed.staging_columns))
 
 
@@ -88,12 +88,9 @@ def sightings(history: DataFrame, *columns: str, keep: Sequence[str] = SIGHTING_
     unknown = [name for name in stored if not any(name in feed.payload_keys for feed in FEEDS)]
     if unknown:
         raise ValueError(f"No feed has the columns {unknown}")
-    feeds = (_unpack(history.where(F.col("feed") == feed.name), feed, stored, keep) for feed in FEEDS)
+    feeds = (_unpack(history.where(F.col("feed") == feed.name), feed, stored, keep, "double") for feed in FEEDS)
     rows = reduce(DataFrame.unionByName, feeds)
-    converted = [name for name in stored if name in _SALARIES + _INSTANTS]
-    if converted:
-        typed = pinned(F.struct(*(_typed(name).alias(name) for name in converted)))
-        rows = rows.withColumn("typed", typed).drop(*converted).select("*", "typed.*")
+    rows = rows.withColumns({name: from_iso(F.col(name)) for name in stored if name in _INSTANTS})
     return rows.select(*keep, *(_derived(name).alias(name) for name in columns))
 
 

@@ -26,6 +26,13 @@ def test_unreadable_value_fails_staging_and_is_null_in_analyses(spark, fields):
     assert tuples(sightings(history, "pay", "pub_date", keep=[])) == [(None, None)]
 
 
+def test_only_numbers_and_decimal_text_are_salaries(spark):
+    salaries = [1e22, 7, "+7.50", "1e3", " 12", "NaN", "Infinity", "", True, [1], {"a": 1}]
+    rows = [sighting("array", f"{n:02}", 0, salary_max=salary, position="Kept") for n, salary in enumerate(salaries)]
+    staged = tuples(sightings(history_of(spark, rows), "max_salary", "title", keep=["source_job_id"]))
+    assert [row[1:] for row in staged] == [(salary, "Kept") for salary in [1e22, 7, 7.5, *[None] * 8]]
+
+
 def test_pay_is_the_mean_of_the_positive_bounds(spark):
     bounds = [(10, 20), (None, 20), ("30", 0), (-1, 0)]
     rows = [sighting("paged", str(n), 0, min_salary=low, max_salary=high) for n, (low, high) in enumerate(bounds)]
