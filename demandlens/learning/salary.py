@@ -56,6 +56,7 @@ def job_terms() -> Column:
         marked("seniority", F.col("seniority")),
         marked("employment", F.array("employment_type")),
         marked("location", F.col("location_restrictions")),
+        marked("first location", F.slice("location_restrictions", 1, 1)),
     )
     return F.array_distinct(terms)
 
