@@ -2,14 +2,30 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 1024
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the size of a value in memory: a word, and the contents of those of variable length."""
+    if isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        contents = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        contents = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _bytes(item, kind.elementType))
+    elif isinstance(kind, MapType | VariantType):
+        contents = F.octet_length(F.to_json(value))
+    else:
+        contents = F.lit(0)
+    return F.coalesce(contents, F.lit(0)).cast("long") + 8
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Measure `table` and mark it for broadcast if it is within `limit` bytes; beyond that it is shuffled."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0
     return F.broadcast(table) if size <= limit else table
 
 

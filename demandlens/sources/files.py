@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_WRITE_BYTES = 4 * 1024 * 1024
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop file systems."""
@@ -23,6 +25,11 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -50,9 +57,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Set the content of a small control file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            for start in range(0, len(content), _WRITE_BYTES):
+                stream.write(content[start : start + _WRITE_BYTES])
         finally:
             stream.close()
 
