@@ -106,4 +106,5 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_s
             measures = Measures(batch["text"].cast(pa.string()).fill_null(""))
             yield batch.filter(_first_rejection(measures, cascade) == len(cascade))
 
-    return docs.mapInArrow(kept, docs.schema)
+    numbered = docs.toDF(*(name if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)))
+    return numbered.mapInArrow(kept, numbered.schema).toDF(*docs.columns)
