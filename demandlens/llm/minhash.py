@@ -32,7 +32,7 @@ class MinHash:
 
     Texts are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of at least `percent`.
     There are as many bands as it takes for a pair at that limit to share none with no more than `miss_probability`.
-    A candidate is pruned once the posterior probability that it reaches the limit is below the same value.
+    A candidate is pruned once the posterior probability that it reaches the limit is below one batch's share of that.
     """
 
     percent: int = 80
@@ -76,10 +76,11 @@ class MinHash:
         mass above the limit equals the probability of at most m successes in n + 1 trials at the limit.
         """
         success, failure = math.log(self.percent / 100), math.log1p(-self.percent / 100)
+        risk = self.miss_probability * self.batch_hashes / self.hashes
 
         def needed(trials: int) -> int:
             terms = (math.log(math.comb(trials, m)) + m * success + (trials - m) * failure for m in range(trials))
-            return sum(mass < self.miss_probability for mass in accumulate(map(math.exp, terms)))
+            return sum(mass < risk for mass in accumulate(map(math.exp, terms)))
 
         return [min(needed(n + 1), n) for n in range(self.batch_hashes, self.hashes + 1, self.batch_hashes)]
 
