@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.arrays import cut, text_batches
 from demandlens.llm.minhash import MinHash, shingle_sets
-from demandlens.llm.tables import Store, join_skewed, workspace
+from demandlens.llm.tables import Store, join_skewed, with_first_of_group, workspace
 from demandlens.llm.text import doc_id, unwrapped, variant, whole_text, wrapped
 from demandlens.llm.tiles import BOTH, LEFT, RIGHT, links_in_tiles
 from demandlens.operators.components import connected_components
@@ -61,13 +61,6 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return ranked.where(F.col("rank") == 1).drop("rank")
 
 
-def _with_first_of_group(rows: DataFrame, key: str, store: Store, **totals: Column) -> DataFrame:
-    """The rows that share their `key` with others, with the group's `first` doc_id, `size` and further totals."""
-    named = {"first": F.min("doc_id"), "size": F.count("*"), **totals}
-    groups = rows.groupBy(key).agg(*(value.alias(name) for name, value in named.items()))
-    return join_skewed(rows, store(groups.where(F.col("size") > 1)), [key], "size")
-
-
 def _blocks(load: Column) -> Column:
     return F.ceil(load / BLOCK_SHINGLES)
 
@@ -129,7 +122,7 @@ def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash, store: Store
     """Pairs of doc_ids that connect all linked documents among `sketches`, whose sets all differ."""
     load = F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load")
     banded = sketches.select("doc_id", load, F.explode("buckets").alias("bucket"))
-    members = store(_with_first_of_group(banded, "bucket", store, bucket_load=F.sum("load")))
+    members = store(with_first_of_group(banded, "bucket", store, bucket_load=F.sum("load")))
     signed = store(sketches.join(members.select("doc_id").distinct(), "doc_id"))
     candidates = store(texts.join(broadcast_if_small(signed), ["doc_id", "variant"]).transform(_one_row_per_id))
 
@@ -155,7 +148,7 @@ def _classify(docs: DataFrame, minhash: MinHash) -> DataFrame:
     with workspace(docs.sparkSession) as store:
         sketches = store(_sketches(texts.where(F.col("doc_id").isNotNull()), minhash))
         filled = sketches.where(F.col("n_shingles") > 0)
-        equal_sets = _with_first_of_group(filled.select("doc_id", "digest"), "digest", store)
+        equal_sets = with_first_of_group(filled.select("doc_id", "digest"), "digest", store)
         copies = store(equal_sets.where(F.col("doc_id") != F.col("first")).select("doc_id", "first"))
         links = _links(texts, filled.join(broadcast_if_small(copies), "doc_id", "left_anti"), minhash, store)
         documents = sketches.select("doc_id", "variant", "repeated", "n_shingles")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.scratch import materialize, scratch_path, working_tables
@@ -54,3 +54,10 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: list[str], weight: str)
         return rows.join(F.broadcast(table), keys)
     heavy = F.broadcast(materialize(table.orderBy(F.desc(weight), *keys).limit(HEAVY_KEYS)))
     return rows.join(heavy, keys).unionByName(rows.join(heavy, keys, "left_anti").join(table, keys))
+
+
+def with_first_of_group(rows: DataFrame, key: str, store: Store, **totals: Column) -> DataFrame:
+    """The rows that share their `key` with others, with the group's `first` doc_id, `size` and further totals."""
+    named = {"first": F.min("doc_id"), "size": F.count("*"), **totals}
+    groups = rows.groupBy(key).agg(*(value.alias(name) for name, value in named.items()))
+    return join_skewed(rows, store(groups.where(F.col("size") > 1)), [key], "size")
