@@ -23,10 +23,15 @@ def _bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(contents, F.lit(0)).cast("long") + 8
 
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure `table` and mark it for broadcast if it is within `limit` bytes; beyond that it is shuffled."""
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Measure whether `table` is within `limit` bytes, by default `BROADCAST_BYTES`."""
     size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    return size <= (BROADCAST_BYTES if limit is None else limit)
+
+
+def broadcast_if_small(table: DataFrame, limit: int | None = None) -> DataFrame:
+    """Mark `table` for broadcast if it fits; beyond that it is shuffled."""
+    return F.broadcast(table) if fits_broadcast(table, limit) else table
 
 
 def salt(*columns: Column | str) -> Column:
@@ -34,6 +39,25 @@ def salt(*columns: Column | str) -> Column:
     return F.pmod(F.hash(*columns), F.lit(SALTS))
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the rows of a frequent key over many tasks.
+
+    `spread_by` names columns that vary among them. A row of `table` is copied once for each salt that its key uses.
+    """
+    salted = rows.withColumn("salt", salt(*spread_by))
+    copies = table.join(salted.select(*keys, "salt").distinct(), keys)
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner") -> DataFrame:
+    """Join by broadcast if `table` fits, and by `salted_join` otherwise. Either way no key can overload a task."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 def with_group_values(rows: DataFrame, keys: list[str], spread_by: list[str], **aggregates: Column) -> DataFrame:
     """Add to every row aggregates over its group, as a window would, without gathering any group in one task.
 

@@ -36,6 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a new Parquet table and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that computes rows once into a Parquet table. The tables last for the block.
@@ -43,13 +49,7 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     Unlike with a checkpoint, later steps read only the columns they need and plan with the true size, not an estimate.
     """
     with Location(spark, shared_folder(spark)).temporary_folder("work") as folder:
-
-        def store(rows: DataFrame) -> DataFrame:
-            path = f"{folder.path}/{uuid4().hex}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        yield store
+        yield lambda rows: written_table(rows, f"{folder.path}/{uuid4().hex}")
 
 
 @contextmanager

@@ -7,14 +7,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results depend on this one: of a key repeated in a JSON object, the last counts.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Results depend on these: of a key repeated in a JSON object the last counts, and a mistyped field spoils no other.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.json.enablePartialResults": "true"}
+
+CONCURRENT_JOBS = 12
 
 # These suit the jobs, and are applied only where a session has not chosen a value of its own.
 TUNED_DEFAULTS = {
-    # Payloads compress about fifteenfold and are costly to parse, so even a small piece deserves its own task.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, which matching against a long dictionary could generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -26,6 +25,9 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Payloads compress about fifteenfold and are costly to parse, so even a small piece deserves its own task.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Keeps the streams' per-posting state on the executors' disks instead of their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,10 +54,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Run independent jobs concurrently and return their results in order.
+    """Run independent jobs, up to `CONCURRENT_JOBS` at a time, and return their results in order.
 
     A job that fails does not stop the others: its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -25,11 +25,15 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(with_terms(statement), data_dir).to_pylist()]
 
 
+def _exact_values_first(row: tuple) -> tuple[str, list[float]]:
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr(exact), [value for value in row if isinstance(value, float)]
+
+
 def _ordered_rows(table: pa.Table) -> list[tuple]:
     """The rows in a canonical order, with instants as microseconds so that zone names do not matter."""
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    rows = zip(*(column.to_pylist() for column in columns))
-    return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=_exact_values_first)
 
 
 def _same(left: object, right: object) -> bool:
