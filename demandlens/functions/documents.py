@@ -1,37 +1,60 @@
 """Reading and writing JSON documents."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from demandlens.functions.binding import let
 
+_MARKER = f"end_{uuid4().hex}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 ISO_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def read_json(text: Column, data_type: str, convert: Callable[[Column], Column] | None = None) -> Column:
-    """Read JSON text as `data_type`. A part of another shape is null; so is the whole if the text is no JSON.
+    """Read JSON text as a struct or an array. A part of another shape is null; so is the whole if it is no JSON.
 
-    Spark's parsers stop after the first value and ignore what trails it, so the text is parsed inside an envelope
-    whose last key is reached only if nothing does. The streaming parser, which skips unwanted keys, does nearly all
-    the work. It cannot tell a mistyped field from broken text, so the rows it stumbles on are parsed in full, to a
-    variant that is then cast to `data_type` or passed to `convert`.
-    """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
+    Spark's parsers stop after the first value and ignore what trails it. So the text is parsed as the start of an
+    array, and is whole only if the second element of that array is a marker that no input can know.
 
-    def from_variant(parsed: Column) -> Column:
-        document = member(parsed, "document")
-        typed = let(document, convert) if convert else document.try_cast(data_type)
-        return F.when(member(parsed, "whole").isNotNull(), typed)
+    The streaming parser, which skips unwanted keys, does nearly all the work. It cannot tell a mistyped field from
+    broken text, so the rows it stumbles on are also parsed to a variant, which is cast to `data_type` or passed to
+    `convert`. For fields that are read as text the variant only decides whether they fit. Their text is always the
+    streaming parser's, since a variant would spell numbers and order keys differently.
+    """
+    shape = DataType.fromDDL(data_type)
+    if isinstance(shape, StructType):
+        texts = [field.name for field in shape if field.dataType in (StringType(), ArrayType(StringType()))]
+        marker, element = f'{{"{_MARKER}":"{_MARKER}"}}', StructType([*shape, StructField(_MARKER, StringType())])
+    else:
+        texts, marker, element = [], f'["{_MARKER}"]', shape
+    envelope = F.concat(F.lit('{"parts":['), text, F.lit(f",{marker}]}}"))
+
+    def from_variant(parsed: Column, streamed: Column) -> Column:
+        def with_streamed_texts(typed: Column) -> Column:
+            result = typed
+            for name in texts:
+                result = result.withField(f"`{name}`", F.when(typed[name].isNotNull(), streamed[name]))
+            return result
+
+        document = member(parsed, "parts[0]")
+        typed = let(document, convert) if convert else document.try_cast(shape)
+        return F.when(F.to_json(member(parsed, "parts[1]")) == marker, let(typed, with_streamed_texts))
 
     def from_struct(parsed: Column) -> Column:
-        in_full = let(F.try_parse_json(envelope), from_variant)
-        return F.when(parsed["misfit"].isNotNull(), in_full).when(parsed["whole"], parsed["document"])
-
-    envelope_type = f"struct<document: {data_type}, whole: boolean, misfit: string>"
+        document, closing = F.get(parsed["parts"], 0), F.get(parsed["parts"], 1)
+        if isinstance(shape, StructType):
+            document, mark = document.dropFields(_MARKER), closing[_MARKER]
+        else:
+            mark = F.get(closing, 0).try_cast("string")
+        in_full = let(F.try_parse_json(envelope), lambda whole: from_variant(whole, document))
+        return F.when(parsed["misfit"].isNotNull(), in_full).when(mark == _MARKER, document)
+
+    envelope_type = StructType([StructField("parts", ArrayType(element)), StructField("misfit", StringType())])
     return let(F.from_json(envelope, envelope_type, _STRICT_JSON), from_struct)
 
 

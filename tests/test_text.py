@@ -33,6 +33,9 @@ def test_json_is_read_exactly_when_python_reads_it(spark):
     whole = '{"tags": ["a", "b\\n"], "skip": {"title": [1.5, "x\\u00e9", null]}, "title": "T", "n": -10}'
     texts = [damaged(random, whole, '{}[]",:\\ \n\t0-.e/\'') for _ in range(3_000)]
     texts += [whole[:end] for end in range(len(whole))]
+    texts += [
+        whole + "".join(random.choices([*",]}[{ 1", '"x":', '"parts":', "{}"], k=size % 7)) for size in range(3_000)
+    ]
     record = read_json(F.col("text"), "struct<title: string, tags: array<string>>")
     rows = frame(spark, [(text,) for text in texts], "text string")
     for text, title, tag_count in tuples(rows.select("text", record["title"], F.array_size(record["tags"]))):
