@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.feeds import PAGED
@@ -12,8 +12,9 @@ from demandlens.functions import values
 from demandlens.functions.binding import let
 from demandlens.functions.documents import read_json
 from demandlens.functions.text import blank_to_null
-from demandlens.learning.features import fit_vocabulary, is_held_out, text_terms
+from demandlens.learning.features import is_held_out, term_features, text_terms
 from demandlens.operators.dictionary import Dictionary
+from demandlens.operators.joins import look_up, with_group_values
 from demandlens.operators.postings import current_postings, latest_values
 from demandlens.operators.staging import SIGHTING_KEY, sightings
 from demandlens.schemas import POSTING_KEY
@@ -21,8 +22,8 @@ from demandlens.scratch import cached, materialize
 from demandlens.session import side_by_side
 
 PENALTY = 0.5
-# A model has one set of weights per class, so this bounds its size.
-MAX_CLASSES = 64
+# The likelihood-ratio test's limit for one chance in a thousand.
+MIN_G_STATISTIC = 10.83
 
 
 def _logistic_regression(training_size: int, **columns: str) -> LogisticRegression:
@@ -36,10 +37,7 @@ def infer_groups(history: DataFrame, dictionary: Dictionary) -> DataFrame:
     One model per group learns from the tagged postings that are not held out. `label` is what the tags say, and null
     for a posting without tags.
     """
-    names = dictionary.entries.select("tech_group").distinct().take(MAX_CLASSES + 1)
-    if len(names) > MAX_CLASSES:
-        raise ValueError(f"The dictionary has more than {MAX_CLASSES} groups")
-    groups = sorted(row.tech_group for row in names)
+    groups = sorted(row.tech_group for row in dictionary.entries.select("tech_group").distinct().collect())
     postings = materialize(
         dictionary.with_groups(current_postings(history, "tags", "title", "description")).select(
             *POSTING_KEY,
@@ -53,9 +51,9 @@ def infer_groups(history: DataFrame, dictionary: Dictionary) -> DataFrame:
     # A group that all or none of the training postings have gets its smoothed share instead of a model.
     probabilities = [F.lit((count + 1) / (size + 2)) for count in positives]
     learnable = [index for index, count in enumerate(positives) if 0 < count < size]
-    vocabulary = fit_vocabulary(training)
+    hashing = term_features(training)
 
-    with cached(vocabulary.transform(training).select("groups", "features")) as examples:
+    with cached(hashing.transform(training).select("groups", "features")) as examples:
 
         def fit(index: int) -> LogisticRegressionModel:
             learner = _logistic_regression(size, probabilityCol=f"odds_{index}", predictionCol="", rawPredictionCol="")
@@ -63,7 +61,7 @@ def infer_groups(history: DataFrame, dictionary: Dictionary) -> DataFrame:
 
         models = side_by_side(history.sparkSession, *(partial(fit, index) for index in learnable))
 
-    scored = vocabulary.transform(postings)
+    scored = hashing.transform(postings)
     for index, model in zip(learnable, models):
         scored = model.transform(scored)
         probabilities[index] = vector_to_array(F.col(model.getProbabilityCol()))[1]
@@ -86,22 +84,49 @@ def _labelled_by_seniority(history: DataFrame) -> DataFrame:
     return latest_values(rows, POSTING_KEY, ["title", "description", "label"])
 
 
+def _term_evidence(training: DataFrame, size: int) -> DataFrame:
+    """(term, label, present, absent) for each term that is significantly more common under a label than overall.
+
+    `present` and `absent` are the log-likelihood ratios that a text's having or lacking the term lends the label.
+    """
+    counts = training.select("label", F.explode("terms").alias("term")).groupBy("term", "label").count()
+    counts = with_group_values(materialize(counts), ["term"], ["label"], with_term=F.sum("count"))
+    labels = training.groupBy("label").agg(F.count("*").alias("with_label"))
+    overall = F.col("with_term") / size
+    within = (F.col("count") + overall) / (F.col("with_label") + 1)
+    present, absent = F.log(within / overall), F.log(F.try_divide(1 - within, 1 - overall))
+    g_statistic = 2 * F.col("with_label") * (within * present + (1 - within) * absent)
+    telling = look_up(counts, labels, ["label"], ["term"]).where((within > overall) & (g_statistic > MIN_G_STATISTIC))
+    return telling.select("term", "label", present.alias("present"), absent.alias("absent"))
+
+
 def infer_seniority(history: DataFrame) -> DataFrame:
-    """Each posting's stated seniority as `label`, if it has one, and the seniority `predicted` from its text."""
+    """Each posting's stated seniority as `label`, if it has one, and the seniority `predicted` from its text.
+
+    The model is naive Bayes over the telling terms. Its weights are a table, so it takes any number of labels.
+    """
     postings = materialize(
         _labelled_by_seniority(history).select(
             *POSTING_KEY, is_held_out(history).alias("held_out"), "label", text_terms().alias("terms")
         )
     )
-    result = [*POSTING_KEY, "held_out", "label"]
     training = postings.where(~F.col("held_out") & F.col("label").isNotNull())
-    counts = training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES)
-    levels = F.lit([row["label"] for row in counts]).cast("array<string>")
-    if len(counts) < 2:
-        return postings.select(*result, F.get(levels, 0).alias("predicted"))
-
-    vocabulary = fit_vocabulary(training)
-    examples = vocabulary.transform(training).withColumn("level", F.array_position(levels, F.col("label")) - 1)
-    learner = _logistic_regression(sum(row["count"] for row in counts), labelCol="level")
-    predicted = learner.fit(examples.where(F.col("level") >= 0)).transform(vocabulary.transform(postings))
-    return predicted.select(*result, F.get(levels, F.col("prediction").cast("int")).alias("predicted"))
+    evidence = materialize(_term_evidence(training, training.count()))
+
+    # A label's bias is its score for a text with none of its terms, and every term can only raise that.
+    priors = training.groupBy("label").agg(F.log(F.count("*")).alias("bias"))
+    parts = priors.union(evidence.select("label", "absent"))
+    biases = materialize(parts.groupBy("label").agg(F.sum("bias").alias("bias")))
+    votes = look_up(evidence, biases, ["label"], ["term"]).select(
+        "term", "label", "bias", (F.col("present") - F.col("absent")).alias("gain")
+    )
+    terms = postings.select(*POSTING_KEY, F.explode("terms").alias("term"))
+    gains = look_up(terms, votes, ["term"], POSTING_KEY)
+    scores = gains.groupBy(*POSTING_KEY, "label", "bias").agg(F.sum("gain").alias("gain"))
+
+    def best(score: Column) -> Column:
+        return F.min(F.struct(F.round(-score, 9).alias("loss"), "label"))
+
+    voted = scores.groupBy(*POSTING_KEY).agg(best(F.col("bias") + F.col("gain")).alias("voted"))
+    predicted = F.least("voted", biases.agg(best(F.col("bias"))).scalar())["label"].alias("predicted")
+    return postings.join(voted, POSTING_KEY, "left").select(*POSTING_KEY, "held_out", "label", predicted)

@@ -1,6 +1,6 @@
 """What the supervised models share: the held-out split and the word features."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +8,9 @@ from demandlens.functions.text import strip_markup, words
 
 HELD_OUT_DAYS = 14
 
-# A model has one weight per term of its vocabulary, so this bounds its size.
-VOCABULARY_SIZE = 2**16
-MIN_TERM_POSTINGS = 3
+FEATURES_PER_TERM = 4
+# A model has one weight per feature, so this bounds its size.
+MIN_FEATURES, MAX_FEATURES = 2**12, 2**20
 
 
 def is_held_out(history: DataFrame, days: int = HELD_OUT_DAYS) -> Column:
@@ -30,12 +30,11 @@ def text_terms() -> Column:
     return F.array_distinct(F.concat(title, marked("title", title), words(strip_markup(F.col("description")))))
 
 
-def fit_vocabulary(
-    training: DataFrame, size: int = VOCABULARY_SIZE, min_postings: int = MIN_TERM_POSTINGS
-) -> CountVectorizerModel:
-    """A model that turns `terms` into 0/1 `features`, over the `size` terms that most training postings have."""
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = counts.where(F.col("count") >= min_postings).orderBy(F.desc("count"), "term").limit(size)
-    # MLlib needs at least one feature, and no posting has the empty term.
-    vocabulary = [row.term for row in common.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
+def term_features(training: DataFrame) -> HashingTF:
+    """A transformer from `terms` to 0/1 `features`. Terms are hashed, so none is dropped and none is collected.
+
+    The number of features follows the number of distinct training terms. Beyond `MAX_FEATURES`, more terms share one.
+    """
+    terms = training.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    features = min(max(1 << (FEATURES_PER_TERM * terms).bit_length(), MIN_FEATURES), MAX_FEATURES)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)

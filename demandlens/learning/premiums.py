@@ -1,43 +1,70 @@
 """What a technology adds to pay, all else being equal."""
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.learning.features import fit_vocabulary
-from demandlens.learning.salary import JOB_COLUMNS, job_terms, plausible_labels
+from demandlens.learning.salary import FENCE, JOB_COLUMNS, PayLabels, job_terms, plausible_labels
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.postings import classified_postings, pay_in, per_technology
 from demandlens.scratch import materialize
 
-# The normal equations take memory and time that grow with the square of the number of terms.
-MAX_TERMS = 1_024
 MIN_POSTINGS = 5
+# The normal equations grow with the square of the number of columns, so a large dictionary takes several fits.
+TECHNOLOGIES_PER_FIT = 512
+OWN_CONTROLS, SHARED_CONTROLS = 512, 256
 # A slight ridge penalty splits the premium evenly between technologies that only ever occur together.
 RIDGE = 1e-4
 _Z_95 = 1.959964
 
 
+def _effects(labels: PayLabels, technologies: list[str]) -> list[tuple[str, float, float]]:
+    """(technology, effect on log pay, standard error) from one regression, or none if it has too few postings.
+
+    Each of `technologies` has a column. All other terms are controls: the most useful have a column of their own too,
+    and the rest share a few by hash. Locations come last, since a posting can list them by the hundred.
+    """
+    term, wanted = F.col("term"), [f"technology:{name}" for name in technologies]
+    counts = labels.rows.select(F.explode("terms").alias("term")).where(~term.isin(wanted)).groupBy(term).count()
+    ranked = counts.where(F.col("count") >= MIN_POSTINGS).orderBy(term.startswith("location:"), F.desc("count"), term)
+    own = wanted + [row.term for row in ranked.take(min(OWN_CONTROLS, labels.size // 4))]
+    shared = [f"shared:{slot}" for slot in range(min(SHARED_CONTROLS, labels.size // 20 + 1))]
+    if labels.size <= len(own) + len(shared) + 1:
+        return []
+
+    def column(name: Column) -> Column:
+        return F.when(name.isin(own), name).otherwise(F.format_string("shared:%d", F.pmod(F.hash(name), len(shared))))
+
+    encoder = CountVectorizerModel.from_vocabulary(own + shared, inputCol="terms", outputCol="features", binary=True)
+    examples = encoder.transform(labels.rows.withColumn("terms", F.transform("terms", column)))
+    model = LinearRegression(regParam=RIDGE, solver="normal").fit(examples)
+    return list(zip(technologies, model.coefficients.toArray().tolist(), model.summary.coefficientStandardErrors))
+
+
 def salary_premiums(
-    history: DataFrame, dictionary: Dictionary, currency: str = "USD", salary_period: str = "annual"
+    history: DataFrame,
+    dictionary: Dictionary,
+    currency: str = "USD",
+    salary_period: str = "annual",
+    fence: float = FENCE,
 ) -> DataFrame:
     """Each technology's pay premium in percent, with a 95 percent interval, or null where too few postings tell.
 
     A plain comparison credits a technology with the pay of the senior or well-placed jobs that happen to ask for it.
-    This regresses log pay on technologies, seniority, employment type and locations together, in one pass.
+    This regresses log pay on technologies, seniority, employment type and locations together. Postings whose pay
+    lies beyond `fence` are taken for slips, and count neither in the regression nor in `postings`.
     """
     postings = classified_postings(history, dictionary, *JOB_COLUMNS)
     labelled = postings.select("technologies", job_terms().alias("terms"), pay_in(currency, salary_period).alias("pay"))
-    labels = plausible_labels(materialize(labelled.dropna(subset="pay")), "pay")
-    vocabulary = fit_vocabulary(labels.rows, MAX_TERMS, MIN_POSTINGS)
-
-    effect = error = F.lit(None).cast("double")
-    if labels.vary and any(vocabulary.vocabulary) and labels.rows.count() > len(vocabulary.vocabulary) + 1:
-        model = LinearRegression(regParam=RIDGE, solver="normal").fit(vocabulary.transform(labels.rows))
-        index = F.array_position(F.lit(vocabulary.vocabulary), F.concat(F.lit("technology:"), "technology")) - 1
-        effect = F.get(F.lit(model.coefficients.toArray()), index.cast("int"))
-        error = F.get(F.lit(model.summary.coefficientStandardErrors), index.cast("int"))
-
+    labels = plausible_labels(materialize(labelled.dropna(subset="pay")), "pay", fence)
     counts = per_technology(labels.rows).groupBy("technology").agg(F.count("*").alias("postings"))
-    bounds = {"premium_percent": effect, "low_percent": effect - _Z_95 * error, "high_percent": effect + _Z_95 * error}
-    return counts.withColumns({name: 100 * F.expm1(value) for name, value in bounds.items()})
+    known = sorted(row.technology for row in counts.where((F.col("postings") >= MIN_POSTINGS) & labels.vary).collect())
+    fits = (known[first : first + TECHNOLOGIES_PER_FIT] for first in range(0, len(known), TECHNOLOGIES_PER_FIT))
+    effects = [effect for technologies in fits for effect in _effects(labels, technologies)]
+
+    estimates = history.sparkSession.createDataFrame(effects, "technology string, effect double, error double")
+    effect, margin = F.col("effect"), _Z_95 * F.col("error")
+    bounds = {"premium_percent": effect, "low_percent": effect - margin, "high_percent": effect + margin}
+    percents = ((100 * F.expm1(value)).alias(name) for name, value in bounds.items())
+    return counts.join(estimates, "technology", "left").select(*counts.columns, *percents)

@@ -33,7 +33,8 @@ def role_clusters(
         return postings.withColumn("cluster", F.lit(0)).select(*result)
 
     baskets = materialize(technology_baskets(postings))
-    vectorizer = CountVectorizer(inputCol="technologies", outputCol="features", binary=True).fit(baskets)
+    one_hot = CountVectorizer(inputCol="technologies", outputCol="features", binary=True)
+    vectorizer = one_hot.setVocabSize(dictionary.entries.count()).fit(baskets)
     points = vectorizer.transform(baskets)
     starts = (
         KMeans(k=profiles, seed=seed, weightCol="postings", predictionCol="cluster", maxIter=100, tol=1e-3)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions.text import fold, words
-from demandlens.learning.features import fit_vocabulary, is_held_out, marked
+from demandlens.learning.features import is_held_out, marked, term_features
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.postings import classified_postings, pay_in
 from demandlens.schemas import POSTING_KEY
@@ -37,13 +37,13 @@ class PayLabels:
         return self.floor < self.ceiling
 
 
-def plausible_labels(postings: DataFrame, pay: str) -> PayLabels:
-    """The postings that a model of log pay can learn from."""
+def plausible_labels(postings: DataFrame, pay: str, fence: float = FENCE) -> PayLabels:
+    """The postings that a model of log pay can learn from. With an infinite `fence`, none is taken for a slip."""
     label = F.col("label")
     labelled = postings.where(F.col(pay) < math.inf).withColumn("label", F.log(pay))
     # Logarithms take few values at this precision, so their exact quartiles are cheap and do not depend on row order.
     low, high = labelled.agg(F.percentile(F.floor(label * 100) / 100, [0.25, 0.75])).first()[0] or (0.0, 0.0)
-    margin = FENCE * max(high - low, MIN_SPREAD)
+    margin = fence * max(high - low, MIN_SPREAD)
     rows = labelled.where(label.between(low - margin, high + margin))
     size, floor, ceiling = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
     return PayLabels(rows, size, floor or 0.0, ceiling or 0.0)
@@ -62,12 +62,17 @@ def job_terms() -> Column:
 
 
 def estimate_salaries(
-    history: DataFrame, dictionary: Dictionary, currency: str = "USD", salary_period: str = "annual"
+    history: DataFrame,
+    dictionary: Dictionary,
+    currency: str = "USD",
+    salary_period: str = "annual",
+    fence: float = FENCE,
 ) -> DataFrame:
     """Each posting's disclosed `actual_pay` in the given unit, if any, and its `predicted_pay`.
 
     An elastic net on log pay learns from the title, technologies, seniority, employment type, locations and company
-    of the postings that are not held out. With nothing to learn from, every prediction is the placeholder 1.
+    of the postings that are not held out, leaving out pay beyond `fence`. With nothing to learn from, every
+    prediction is the placeholder 1.
     """
     more_terms = F.concat(
         marked("title", words(F.col("title"))),
@@ -85,12 +90,12 @@ def estimate_salaries(
         )
     )
     result = [*POSTING_KEY, "held_out", "actual_pay"]
-    labels = plausible_labels(postings.where(~F.col("held_out")), "actual_pay")
+    labels = plausible_labels(postings.where(~F.col("held_out")), "actual_pay", fence)
     if not labels.vary:
         return postings.select(*result, F.lit(math.exp(labels.floor)).alias("predicted_pay"))
 
-    vocabulary = fit_vocabulary(labels.rows)
+    hashing = term_features(labels.rows)
     learner = LinearRegression(regParam=PENALTY / labels.size**0.5, elasticNetParam=0.5, solver="l-bfgs", maxIter=30)
-    predicted = learner.fit(vocabulary.transform(labels.rows)).transform(vocabulary.transform(postings))
+    predicted = learner.fit(hashing.transform(labels.rows)).transform(hashing.transform(postings))
     within_range = F.least(F.greatest("prediction", F.lit(labels.floor)), F.lit(labels.ceiling))
     return predicted.select(*result, F.exp(within_range).alias("predicted_pay"))

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from demandlens.analytics.curation import near_misses
 from demandlens.functions.text import phrase, words
 from demandlens.operators.dictionary import Dictionary
+from demandlens.operators.joins import look_up
 from demandlens.operators.postings import current_postings
 from demandlens.schemas import POSTING_KEY
 from demandlens.scratch import materialize
 
 MIN_POSTINGS = 5
 MIN_SCORE = 0.7
-# A frame word must have been seen beside this many different keywords; the most widely used ones are kept.
+# A frame word must have been seen beside this many different keywords.
 MIN_FRAME_KEYWORDS = 3
-FRAME_WORDS = 1_000
 # Shorter keywords would match inside too many ordinary words.
 MIN_KEYWORD_LENGTH = 3
 
@@ -54,11 +54,12 @@ def _tag_uses(history: DataFrame, dictionary: Dictionary) -> DataFrame:
         .groupBy("word")
         .agg(F.count_distinct(F.lower("keyword")).alias("keywords"))
         .where(F.col("keywords") >= MIN_FRAME_KEYWORDS)
-        .orderBy(F.desc("keywords"), "word")
-        .take(FRAME_WORDS)
     )
-    core = F.filter(tag_words, lambda word: ~word.isin([row.word for row in frame_words]))
-    return uses.withColumns(
+    spelt = uses.select("tag").distinct().select("tag", F.explode(words(F.col("tag"))).alias("word"))
+    framed = look_up(spelt, materialize(frame_words), ["word"], ["tag"], "left_semi")
+    frames = materialize(framed.groupBy("tag").agg(F.collect_set("word").alias("frame")))
+    core = F.filter(tag_words, lambda word: ~F.array_contains(F.coalesce("frame", F.array()), word))
+    return look_up(uses, frames, ["tag"], POSTING_KEY, "left").withColumns(
         {
             "name": F.array_join(core, ""),
             "in_title": _has_phrase(words(F.col("title")), core),
@@ -108,13 +109,17 @@ def _commonest(column: str) -> Column:
 
 
 def suggest_keywords(
-    history: DataFrame, dictionary: Dictionary, min_postings: int = MIN_POSTINGS, min_score: float = MIN_SCORE
+    history: DataFrame,
+    dictionary: Dictionary,
+    min_postings: int = MIN_POSTINGS,
+    min_score: float = MIN_SCORE,
+    min_length: int = MIN_KEYWORD_LENGTH,
 ) -> DataFrame:
     """Rows that can be appended to the dictionary, one for each spelling of each proposed name.
 
     `kind` is 'new' for a technology that the dictionary lacks and 'spelling' for another way of writing one that it
     has, which needs no minimum score. `postings` and `score` describe the name, and `keyword_uses` is how often this
-    very spelling occurs.
+    very spelling occurs. Spellings of fewer than `min_length` characters are not proposed.
     """
     uses = materialize(_tag_uses(history, dictionary))
     spellings = materialize(_spellings(uses))
@@ -144,7 +149,7 @@ def suggest_keywords(
     typos = near_misses(spellings.join(proposals, "name", "left_anti"), new_names).where(F.col("reason") == "typo")
     keywords = spellings.select("name", "tag", "count").union(typos.select("technology", "tag", "count"))
     return (
-        proposals.join(keywords.where(F.length("tag") >= MIN_KEYWORD_LENGTH), "name")
+        proposals.join(keywords.where(F.length("tag") >= min_length), "name")
         .withColumns({"keyword": F.col("tag"), "keyword_uses": F.col("count")})
         .select("technology", "keyword", "tech_group", "kind", "postings", "score", "keyword_uses")
     )

@@ -154,3 +154,58 @@ def test_suggestions_find_a_planted_technology_and_its_spellings(spark):
         ("Vector-Forge", "vector-forge", "ml", "new"),
         ("Vector-Forge", "vectr-forge", "ml", "new"),
     ]
+
+
+def test_every_one_of_many_groups_gets_a_model(spark):
+    keywords = [(f"T{n}", f"k{n:02}", f"group {n:02}") for n in range(65)]
+    rows = [
+        sighting("paged", f"{n} {copy}", 0, title=f"word{n}", categories=[f"k{n:02}"])
+        for n in (0, 63, 64)
+        for copy in range(9)
+    ]
+    inferred = infer_groups(
+        history_of(spark, [*rows, sighting("array", "new", 14, position="word64")]), dictionary_of(spark, keywords)
+    )
+    ranked = tuples(inferred.where("held_out"), "probability", "tech_group")
+    assert len(ranked) == 65 and ranked[-1][1] == "group 64" and ranked[-1][0] > 0.5
+
+
+def test_every_one_of_many_seniority_labels_can_be_predicted(spark):
+    rows = [
+        sighting("paged", f"{n} {on}", on, title=f"Engineer grade{n}", seniority=[f"Level {n}"])
+        for n in range(70)
+        for on in (0, 1, 2, 20)
+    ]
+    held_out = tuples(infer_seniority(history_of(spark, rows)).where("held_out"), "label", "predicted")
+    assert len(held_out) == 70 and all(label == predicted for label, predicted in held_out)
+
+
+def test_premiums_survive_many_common_locations_and_several_fits(spark, monkeypatch):
+    monkeypatch.setattr("demandlens.learning.premiums.TECHNOLOGIES_PER_FIT", 1)
+    random, places, rows = Random(12), [f"Place {n}" for n in range(1_100)], []
+    for n in range(200):
+        python, java = n < 50, n % 3 == 0
+        pay = 50_000 * 1.2**python * 1.1**java * random.lognormvariate(0, 0.01)
+        fields = {
+            "categories": ["Python"] * python + ["Java"] * java, "location_restrictions": random.sample(places, 800)
+        }
+        rows.append(sighting("paged", str(n), 0, currency="USD", salary_period="annual", max_salary=pay, **fields))
+    premiums = dict(
+        tuples(salary_premiums(history_of(spark, rows), dictionary_of(spark)), "technology", "premium_percent")
+    )
+    assert premiums == pytest.approx({"Java": 10, "Python": 20}, abs=1)
+
+
+def test_every_one_of_many_frame_words_is_used(spark):
+    rows = [
+        sighting(
+            "paged",
+            str(n),
+            0,
+            title="Forge",
+            categories=[f"{name}-frame{n}" for name in ("Python", "Java", "SQL", "Forge")],
+        )
+        for n in range(1_200)
+    ]
+    history = history_of(spark, [*rows, sighting("paged", "plain", 0, title="Forge", categories=["Forge", "SQL"])])
+    assert tuples(suggest_keywords(history, dictionary_of(spark)), "technology", "postings") == [("Forge", 1_201)]
