@@ -11,6 +11,8 @@ from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.joins import with_group_values
 from demandlens.operators.postings import classified_postings, per_technology
 from demandlens.operators.staging import sightings
+from demandlens.operators.upsert import known_feeds
+from demandlens.scratch import materialize
 
 ALL = "all"
 UNSPECIFIED = "unspecified"
@@ -38,9 +40,9 @@ def weekly_rollup(history: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 
 def demand_by_feed(history: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Demand with the ids that each feed contributes, and the `shared_ids` that count through both."""
+    """Demand over the two boards, with the ids that each contributes and the `shared_ids` that count through both."""
     through = {f"{feed.name}_count": F.col("feed") == feed.name for feed in (PAGED, ARRAY)}
-    demand = count_demand(sightings(history, "categories"), dictionary, **through)
+    demand = count_demand(sightings(known_feeds(history), "categories"), dictionary, **through)
     return demand.withColumn("shared_ids", F.col("paged_count") + F.col("array_count") - F.col("job_count"))
 
 
@@ -84,19 +86,24 @@ def demand_by_segment(history: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 
 def timezone_coverage(history: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Per technology and whole UTC offset, the paged postings open to someone who lives there, and their share.
+    """Per technology and UTC offset, the paged postings open to someone who lives there, and their share.
 
-    An offset such as 5.5 counts under the hour it starts in, and a posting that names none is open to all.
+    The offsets are the whole hours, and those quarter hours between them that any posting names, such as 5.5. A
+    posting is open at exactly the offsets it names, or at all if it names none.
     """
     postings = classified_postings(history.where(F.col("feed") == PAGED.name), dictionary, "timezone_restrictions")
-    hours = F.transform("timezone_restrictions", lambda offset: F.floor(offset.try_cast("double")))
-    allowed = F.col("allowed")
-    rules = postings.withColumn("allowed", F.coalesce(F.array_compact(hours), F.array()))
-    counted = per_technology(rules).groupBy("technology", allowed).count()
-    is_open = (F.size(allowed) == 0) | F.array_contains(allowed, F.col("utc_offset"))
+    named = F.transform("timezone_restrictions", lambda offset: offset.try_cast("double"))
+    allowed, offset = F.col("allowed"), F.col("utc_offset")
+    rules = postings.withColumn("allowed", F.coalesce(F.array_compact(named), F.array()))
+    counted = materialize(per_technology(rules).groupBy("technology", allowed).count())
+    between_hours = offset.between(UTC_OFFSETS[0], UTC_OFFSETS[-1]) & (offset % 0.25 == 0) & (offset % 1 != 0)
+    fractional = counted.select(F.explode(allowed).alias("utc_offset")).where(between_hours).agg(F.collect_set(offset))
+    offsets = F.concat(F.lit([float(hour) for hour in UTC_OFFSETS]), fractional.scalar())
+    is_open = (F.size(allowed) == 0) | F.array_contains(allowed, offset)
     open_postings = F.sum(F.when(is_open, F.col("count")).otherwise(0))
     return (
-        counted.withColumn("utc_offset", F.explode(F.lit(list(UTC_OFFSETS))))
-        .groupBy("technology", "utc_offset")
+        counted.withColumn("offsets", offsets)
+        .withColumn("utc_offset", F.explode("offsets"))
+        .groupBy("technology", offset)
         .agg(open_postings.alias("postings"), (open_postings / F.sum("count")).alias("share"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.text import contains_word, lower_tags, phrase, squeeze, strip_markup, words
+from demandlens.functions.text import cased_words, contains_word, lower_tags, phrase, squeeze, strip_markup, words
 from demandlens.operators.dictionary import ENTRY_COLUMNS, Dictionary
 from demandlens.operators.matching import SubstringIndex
 from demandlens.operators.ordering import with_position
@@ -101,16 +101,23 @@ def near_misses(tags: DataFrame, dictionary: Dictionary) -> DataFrame:
     return candidates.groupBy(*tags.columns, "technology").agg(first_reason.alias("reason"))
 
 
+def _cased_phrase(text: Column) -> Column:
+    """The words as written, framed by tabs so that they never match a lower-cased phrase."""
+    return phrase(cased_words(text), "\t")
+
+
 def text_mentions(history: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per technology, the postings tagged with it and those whose title or description names it.
 
-    A text names a technology if it has the words of its name or of a keyword in a row, whatever separates them.
-    `tag_recall` is the share of the naming postings that are also tagged; the rest is demand that tags miss.
+    A text names a technology if it has, in a row and whatever separates them, the words of a keyword in any case or
+    those of its display name in exactly that case. So the verb "go" does not name Go. `tag_recall` is the share of
+    the naming postings that are also tagged; the rest is demand that tags miss.
     """
-    spellings = dictionary.entries.select("technology", F.explode(F.array("technology", "keyword")).alias("spelling"))
-    probes = spellings.select("technology", phrase(words(F.col("spelling"))).alias("needle"))
-    index = SubstringIndex(probes.where(F.trim("needle") != "").distinct(), dictionary.inline_limit)
-    texts = F.array(phrase(words(F.col("title"))), phrase(words(strip_markup(F.col("description")))))
+    spellings = F.array(_cased_phrase(F.col("technology")), phrase(words(F.col("keyword"))))
+    probes = dictionary.entries.select("technology", F.explode(spellings).alias("needle"))
+    index = SubstringIndex(probes.where(F.col("needle").rlike(r"\S")).distinct(), dictionary.inline_limit)
+    written = F.array("title", strip_markup(F.col("description")))
+    texts = F.flatten(F.transform(written, lambda text: F.array(_cased_phrase(text), phrase(words(text)))))
     postings = index.with_matches(classified_postings(history, dictionary, "title", "description"), texts)
     technology, in_text = F.col("technology"), F.col("matches.technology")
     tagged, named = F.array_contains("technologies", technology), F.array_contains(in_text, technology)

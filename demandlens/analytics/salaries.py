@@ -1,13 +1,13 @@
 """Advertised pay. Currencies and pay periods are kept apart and never converted."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.dates import week_start
 from demandlens.functions.distributions import student_t_p_value
 from demandlens.functions.numbers import change_percent
 from demandlens.operators.dictionary import Dictionary
-from demandlens.operators.joins import broadcast_if_small
+from demandlens.operators.joins import broadcast_if_small, look_up, with_group_values
 from demandlens.operators.ordering import exact_quantiles, with_running_minimum, with_running_total
 from demandlens.operators.postings import classified_postings, current_postings, latest_values, per_technology
 from demandlens.operators.staging import sightings
@@ -75,45 +75,34 @@ def salary_issues(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> Dat
     )
 
 
-def _sides(paid: DataFrame) -> DataFrame:
+def _sides(paid: DataFrame, min_sample: int) -> DataFrame:
     """Per technology and unit: size, mean and variance of pay among the postings with it and those without.
 
-    The side without is the unit's total less the side with (Chan's formula for pooled variance, solved for one part),
-    so no posting is repeated for the technologies it lacks.
+    Both sides need `min_sample` postings, and pay must vary on one. Postings are counted per level of pay, and the
+    side without is the difference of two such counts. So no posting is repeated for the technologies it lacks, and no
+    precision is lost however far the two sides lie apart.
     """
-    size, mean, squares = F.count("*"), F.avg("pay"), F.var_pop("pay") * F.count("*")
-    totals = paid.groupBy(*PAY_UNIT).agg(size.alias("n"), mean.alias("mean"), squares.alias("squares"))
-    pay_counts = paid.groupBy(*PAY_UNIT, "pay").agg(F.struct("pay", size.alias("n")).alias("level"))
-    extremes = pay_counts.groupBy(*PAY_UNIT).agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
-    with_technology = per_technology(paid).groupBy(*PAY_SERIES)
-    sides = with_technology.agg(
-        size.alias("n_with"),
-        mean.alias("mean_with"),
-        squares.alias("squares_with"),
-        F.when(F.min("pay") == F.max("pay"), F.min("pay")).alias("only_pay"),
-    )
-
-    n, n_with, n_without = F.col("n"), F.col("n_with"), F.col("n") - F.col("n_with")
-    gap = F.try_divide((F.col("mean_with") - F.col("mean")) * n, n_without)
-    squares_without = F.greatest(F.col("squares") - F.col("squares_with") - gap**2 * n_with * n_without / n, F.lit(0.0))
-
-    def only_the_rest_is_at(own_end: str, other_end: str) -> Column:
-        return F.col("only_pay").eqNullSafe(F.col(f"{own_end}.pay")) & (F.col(f"{other_end}.n") >= n_without)
-
-    # Subtraction leaves floating-point dust, so that neither side varies is told from counts instead.
-    constant = only_the_rest_is_at("lowest", "highest") | only_the_rest_is_at("highest", "lowest")
+    own = materialize(per_technology(paid).groupBy(*PAY_SERIES, "pay").agg(F.count("*").alias("with")))
+    tested = own.groupBy(*PAY_SERIES).agg(F.sum("with").alias("size")).where(F.col("size") >= min_sample)
+    levels = look_up(paid.groupBy(*PAY_UNIT, "pay").count(), tested.drop("size"), PAY_UNIT, ["pay"])
+    levels = levels.join(own, [*PAY_SERIES, "pay"], "left").fillna(0, "with")
+    levels = levels.withColumn("without", F.col("count") - F.col("with"))
+
+    pay, sides = F.col("pay"), ("with", "without")
+    present = {side: F.when(F.col(side) > 0, pay) for side in sides}
+    means = {f"mean_{side}": F.try_divide(F.sum(present[side] * F.col(side)), F.sum(side)) for side in sides}
+    squares = {side: F.sum((present[side] - F.col(f"mean_{side}")) ** 2 * F.col(side)) for side in sides}
     return (
-        sides.join(totals.join(extremes, PAY_UNIT), PAY_UNIT)
-        .where(~constant)
-        .select(
-            *PAY_SERIES,
-            "n_with",
-            n_without.alias("n_without"),
-            "mean_with",
-            (F.col("mean_with") - gap).alias("mean_without"),
-            F.try_divide("squares_with", n_with - 1).alias("variance_with"),
-            F.try_divide(squares_without, n_without - 1).alias("variance_without"),
+        with_group_values(levels, PAY_SERIES, ["pay"], **means)
+        .groupBy(*PAY_SERIES)
+        .agg(
+            *(F.sum(side).alias(f"n_{side}") for side in sides),
+            *(F.max(name).alias(name) for name in means),
+            *(F.try_divide(squares[side], F.sum(side) - 1).alias(f"variance_{side}") for side in sides),
+            F.greatest(*(F.min(present[side]) < F.max(present[side]) for side in sides)).alias("varies"),
         )
+        .where(F.col("varies") & (F.col("n_without") >= min_sample))
+        .drop("varies")
     )
 
 
@@ -140,8 +129,7 @@ def salary_significance(
     )
     p_value = student_t_p_value(F.col("t_statistic"), F.col("degrees_of_freedom"))
     tests = (
-        _sides(paid)
-        .where(F.least(n_with, n_without) >= max(min_sample, 2))
+        _sides(paid, max(min_sample, 2))
         .withColumns({"t_statistic": t, "degrees_of_freedom": freedom})
         .withColumn("p_value", F.greatest(p_value, F.lit(SMALLEST_P)))
         .drop("variance_with", "variance_without")

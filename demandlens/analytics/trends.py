@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demandlens.functions.numbers import change_percent, or_zero
 from demandlens.operators.dictionary import Dictionary, is_classified
 from demandlens.operators.staging import sightings
-from demandlens.schemas import DEMAND_KEY, SERIES_KEY, SNAPSHOT_KEY
+from demandlens.schemas import DEMAND_KEY, POSTING_KEY, SERIES_KEY, SNAPSHOT_KEY
 
 TREND_CORRELATION = 0.5
 
@@ -74,26 +74,46 @@ def _events(kind: str, day: str, labels: Column) -> Column:
     return F.coalesce(F.transform(labels, event), F.array())
 
 
+def _calendar(history: DataFrame) -> DataFrame:
+    """Each feed's load days, with the neighbouring load days of that feed and of any feed.
+
+    It has one row per feed and date, so the calendar bounds both its windows and its broadcast.
+    """
+    day = F.col("snapshot_date")
+    of_feed, of_any = Window.partitionBy("feed").orderBy(day), Window.orderBy(F.unix_date(day))
+    neighbours = {
+        "day_before": F.max(day).over(of_any.rangeBetween(Window.unboundedPreceding, -1)),
+        "day_after": F.min(day).over(of_any.rangeBetween(1, Window.unboundedFollowing)),
+        "feed_day_before": F.lag(day).over(of_feed),
+        "feed_day_after": F.lead(day).over(of_feed),
+    }
+    return F.broadcast(history.select("feed", day).distinct().withColumns(neighbours))
+
+
 def change_breakdown(history: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Why each demand count differs from that of the day loaded before it.
 
-    An id is `kept` if it counts on both days. It is `listed` or `delisted` if it is on a board on only one of them,
-    and `tagged` or `untagged` if it is on a board on both but its tags changed.
+    An id is `kept` if it counts on both days, and `tagged` or `untagged` if it is on a board on both but its tags
+    changed. An id that is gone is `feed_missing` if a feed that listed it was not loaded at all, and else `delisted`.
+    One that appears is `feed_resumed` if its feed is back and had listed it when last loaded, and else `listed`.
     """
-    in_order = Window.orderBy("snapshot_date")
-    # One row per date, so the calendar bounds both this window and the broadcast.
-    calendar = history.select("snapshot_date").distinct()
-    calendar = calendar.withColumns(
-        {"day_before": F.lag("snapshot_date").over(in_order), "day_after": F.lead("snapshot_date").over(in_order)}
+    last_seen = F.lag("snapshot_date").over(Window.partitionBy(*POSTING_KEY).orderBy("snapshot_date"))
+    dated = history.select("feed", *SNAPSHOT_KEY).join(_calendar(history), ["feed", "snapshot_date"])
+    ids = (
+        dated.withColumn("resumes", last_seen == F.col("feed_day_before"))
+        .groupBy(*SNAPSHOT_KEY, "day_before", "day_after")
+        .agg(
+            (F.count_if("resumes") > 0).alias("resumes"),
+            F.max(~F.col("feed_day_after").eqNullSafe(F.col("day_after"))).alias("pauses"),
+        )
     )
     mentions = dictionary.mentions(sightings(history, "categories"), SNAPSHOT_KEY)
     labelled = mentions.groupBy(*SNAPSHOT_KEY).agg(F.collect_list(F.struct(*SERIES_KEY)).alias("labels"))
-    ids = history.select(*SNAPSHOT_KEY).distinct().join(labelled, SNAPSHOT_KEY, "left")
 
     by_day = Window.partitionBy("source_job_id").orderBy("snapshot_date")
     now, before = F.coalesce("labels", F.array()), F.col("labels_before")
     was_listed = F.lag("snapshot_date").over(by_day) == F.col("day_before")
-    compared = ids.join(F.broadcast(calendar), "snapshot_date").withColumns(
+    compared = ids.join(labelled, SNAPSHOT_KEY, "left").withColumns(
         {
             "labels_before": F.when(was_listed, F.lag(now).over(by_day)),
             "leaves": ~F.lead("snapshot_date").over(by_day).eqNullSafe(F.col("day_after")),
@@ -101,15 +121,17 @@ def change_breakdown(history: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
     changes = {
         "kept": ("snapshot_date", F.array_intersect(now, before)),
-        "listed": ("snapshot_date", F.when(before.isNull(), now)),
+        "listed": ("snapshot_date", F.when(before.isNull() & ~F.col("resumes"), now)),
         "tagged": ("snapshot_date", F.array_except(now, before)),
-        "delisted": ("day_after", F.when(F.col("leaves"), now)),
+        "delisted": ("day_after", F.when(F.col("leaves") & ~F.col("pauses"), now)),
         "untagged": ("snapshot_date", F.array_except(before, now)),
+        "feed_missing": ("day_after", F.when(F.col("leaves") & F.col("pauses"), now)),
+        "feed_resumed": ("snapshot_date", F.when(before.isNull() & F.col("resumes"), now)),
     }
     events = compared.select(F.inline(F.concat(*(_events(kind, *change) for kind, change in changes.items()))))
     kind = F.col("kind")
     return events.groupBy("snapshot_date", *(F.col(f"label.{name}").alias(name) for name in SERIES_KEY)).agg(
-        F.count_if(kind.isin("kept", "delisted", "untagged")).alias("previous_count"),
-        F.count_if(kind.isin("kept", "listed", "tagged")).alias("job_count"),
+        F.count_if(kind.isin("kept", "delisted", "untagged", "feed_missing")).alias("previous_count"),
+        F.count_if(kind.isin("kept", "listed", "tagged", "feed_resumed")).alias("job_count"),
         *(F.count_if(kind == name).alias(name) for name in changes),
     )

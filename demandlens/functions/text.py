@@ -36,14 +36,19 @@ def squeeze(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(text), NOT_ALPHANUMERIC, "")
 
 
+def cased_words(text: Column) -> Column:
+    """The words of a text as written, in order. `+` and `#` belong to words, as in the names of languages."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}][\p{L}\p{Nd}+#]*"), 0)
+
+
 def words(text: Column) -> Column:
-    """The lower-cased words of a text, in order. `+` and `#` belong to words, as in the names of languages."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{Nd}][\p{L}\p{Nd}+#]*"), 0)
+    """The lower-cased words of a text, in order."""
+    return cased_words(F.lower(text))
 
 
-def phrase(parts: Column) -> Column:
-    """Words joined and framed by spaces, so that one phrase contains another only if it has its words in a row."""
-    return F.concat(F.lit(" "), F.array_join(parts, " "), F.lit(" "))
+def phrase(parts: Column, gap: str = " ") -> Column:
+    """Words joined and framed by `gap`, so that one phrase contains another only if it has its words in a row."""
+    return F.concat(F.lit(gap), F.array_join(parts, gap), F.lit(gap))
 
 
 def strip_markup(html: Column) -> Column:

@@ -4,15 +4,15 @@ WITH texts AS (
         '<[^<>]*>|&#?\w+;', ' ', 'g')]) AS text
     FROM postings
 ),
-spellings AS (SELECT technology, unnest([technology, keyword]) AS text FROM entries),
+spellings AS (SELECT technology, unnest([technology, keyword]) AS text, unnest([true, false]) AS cased FROM entries),
 phrases AS (
-    SELECT *, ' ' || array_to_string(regexp_extract_all(lower(text), '[\p{L}\p{Nd}][\p{L}\p{Nd}+#]*'), ' ') || ' '
-        AS phrase
-    FROM (FROM texts UNION ALL BY NAME FROM spellings)
+    SELECT *, regexp_extract_all(if(cased, text, lower(text)), '[\p{L}\p{Nd}][\p{L}\p{Nd}+#]*') AS words,
+           ' ' || array_to_string(words, ' ') || ' ' AS phrase
+    FROM (SELECT *, unnest([true, false]) AS cased FROM texts UNION ALL BY NAME FROM spellings)
 ),
 naming AS (
     SELECT DISTINCT t.feed, t.source_job_id, s.technology, true AS is_named
-    FROM phrases t JOIN phrases s ON contains(t.phrase, s.phrase)
+    FROM phrases t JOIN phrases s ON t.cased = s.cased AND contains(t.phrase, s.phrase)
     WHERE t.feed IS NOT NULL AND s.technology IS NOT NULL AND trim(s.phrase) <> ''
 )
 SELECT technology, count(last_seen) AS tagged, count(is_named) AS named,
