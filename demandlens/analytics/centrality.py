@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.text import lower_tags
-from demandlens.operators.joins import BROADCAST_BYTES, broadcast_if_small
+from demandlens.operators.joins import fits_broadcast, look_up, salted_join
 from demandlens.operators.ordering import with_position
 from demandlens.operators.postings import current_postings
 from demandlens.scratch import cached, materialize
@@ -17,14 +17,14 @@ from demandlens.scratch import cached, materialize
 DAMPING = 0.85
 RELATIVE_ERROR = 8e-4
 _MAX_STEPS = 500
-_BYTES_PER_SCORE = 32
 _MEMBERSHIPS_PER_TASK = 2_000_000
 
 
 def _memberships(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The tags (node, tag, strength) and their memberships (basket, postings, node).
+    """The tags (node, tag, strength) and their memberships (basket, postings, size, node, alone).
 
-    Tags are numbered in the order of their largest basket, so that a very long list gets consecutive numbers.
+    Frequent tags are numbered first and the others in the order of their largest basket, so that the tags of any
+    basket, even a very long one, fall into few words of a bitmap.
     """
     lists = current_postings(history, "tags").select(F.sort_array(lower_tags("tags")).alias("tags"))
     baskets = lists.where(F.size("tags") > 1).groupBy("tags").agg(F.count("*").alias("postings"))
@@ -33,24 +33,38 @@ def _memberships(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     tags = members.groupBy("tag").agg(
         F.sum(F.col("postings") * (F.col("size") - 1)).alias("strength"),
         F.max(F.struct("size", "basket")).alias("home"),
+        F.count("*").alias("baskets"),
     )
-    nodes = materialize(with_position(tags, [F.desc("home"), "tag"], "node").drop("home"))
-    memberships = members.join(broadcast_if_small(nodes.select("tag", "node")), "tag")
-    return nodes, materialize(memberships.select("basket", "postings", "node"))
+    order = [F.floor(F.log10("baskets")).desc(), F.desc("home"), "tag"]
+    nodes = materialize(with_position(tags, order, "node").drop("home"))
+    numbers = nodes.select("tag", "node", (F.col("baskets") == 1).alias("alone"))
+    return nodes, materialize(look_up(members, numbers, ["tag"], ["basket"]).drop("tag"))
 
 
 def _neighbour_counts(memberships: DataFrame) -> DataFrame:
-    """The exact number of `neighbours` of each node, as the size of the union of its baskets' bitmaps."""
-    bit = F.expr("shiftleft(1L, int(node % 64))")
-    words = memberships.groupBy("basket", F.shiftright("node", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    unions = memberships.join(words, "basket").groupBy("node", "word").agg(F.bit_or("bits").alias("bits"))
-    return unions.groupBy("node").agg((F.sum(F.bit_count("bits")) - 1).alias("neighbours"))
+    """The exact number of `neighbours` of each node, as the size of the union of its baskets' bitmaps.
+
+    A node that is `alone` in having just one basket, like most of the long tail, needs only that basket's size.
+    """
+    word, bit = F.shiftright("node", 6).alias("word"), F.expr("shiftleft(1L, int(node % 64))")
+    shared_nodes = F.collect_list(F.when(~F.col("alone"), F.col("node"))).alias("nodes")
+    words = memberships.groupBy("basket", word).agg(F.bit_or(bit).alias("bits"), shared_nodes)
+    baskets = words.groupBy("basket").agg(
+        F.collect_list(F.struct("word", "bits")).alias("words"), F.flatten(F.collect_list("nodes")).alias("nodes")
+    )
+    spread = baskets.select(F.explode("nodes").alias("node"), "words").select("node", F.inline("words"))
+    unions = spread.groupBy("node", "word").agg(F.bit_or("bits").alias("bits"))
+    counts = unions.groupBy("node").agg((F.sum(F.bit_count("bits")) - 1).alias("neighbours"))
+    return counts.union(memberships.where("alone").select("node", F.col("size") - 1))
 
 
-def _with_image(state: DataFrame, memberships: DataFrame, damping: float, fits_broadcast: bool) -> DataFrame:
+def _with_image(state: DataFrame, memberships: DataFrame, damping: float, few_nodes: bool) -> DataFrame:
     """Add `image`, the left side of the PageRank equations applied to `residual`: itself less its damped inflow."""
     values = state.select("node", (F.col("residual") / F.col("strength")).alias("value"))
-    members = memberships.join(F.broadcast(values) if fits_broadcast else values, "node")
+    if few_nodes:
+        members = memberships.join(F.broadcast(values), "node")
+    else:
+        members = salted_join(memberships, values, ["node"], ["basket"])
     others = F.sum("value").over(Window.partitionBy("basket")) - F.col("value")
     inflows = members.select("node", (-damping * others * F.col("postings")).alias("image"))
     # A node has one row of state among its inflows, so summing every column carries the state along without a join.
@@ -75,7 +89,7 @@ def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_e
     """
     count = nodes.count()
     teleport = (1 - damping) / max(count, 1)
-    fits_broadcast = count * _BYTES_PER_SCORE <= BROADCAST_BYTES
+    few_nodes = fits_broadcast(nodes.select("node", "strength"))
     residual, strength, zero = F.col("residual"), F.col("strength"), F.lit(0.0)
     state = nodes.select("node", "strength").withColumns(
         {"score": zero, "residual": F.lit(teleport), "direction": zero, "effect": zero}
@@ -83,7 +97,7 @@ def _scores(nodes: DataFrame, memberships: DataFrame, damping: float, relative_e
     step = last_norm = None
     least_density = 0.0
     for _ in range(_MAX_STEPS):
-        state = materialize(_with_image(state, memberships, damping, fits_broadcast))
+        state = materialize(_with_image(state, memberships, damping, few_nodes))
         allowance = teleport + (1 - damping) * max(least_density, 0.0) * strength
         norm, energy, error, least_density = state.agg(
             F.sum(residual * residual / strength),
@@ -104,7 +118,8 @@ def tag_centrality(history: DataFrame, damping: float = DAMPING, relative_error:
     nodes, memberships = _memberships(history)
     # Cached partitions are not resized adaptively, so their number is chosen here.
     tasks = max(history.sparkSession.sparkContext.defaultParallelism, memberships.count() // _MEMBERSHIPS_PER_TASK)
-    with cached(memberships.repartition(tasks, "basket").sortWithinPartitions("basket")) as by_basket:
+    narrow = memberships.select("basket", "postings", "node")
+    with cached(narrow.repartition(tasks, "basket").sortWithinPartitions("basket")) as by_basket:
         scores = _scores(nodes, by_basket, damping, relative_error)
     ranked = nodes.join(_neighbour_counts(memberships), "node").join(scores, "node")
     return ranked.select("tag", "neighbours", "strength", "score")

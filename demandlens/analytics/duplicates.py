@@ -8,7 +8,7 @@ from demandlens.functions.text import blank_to_null, fold
 from demandlens.operators.components import connected_components
 from demandlens.operators.demand import count_demand
 from demandlens.operators.dictionary import Dictionary
-from demandlens.operators.joins import broadcast_if_small, with_group_values
+from demandlens.operators.joins import look_up, with_group_values
 from demandlens.operators.postings import latest_values, per_technology
 from demandlens.operators.staging import sightings
 from demandlens.schemas import DEMAND_KEY, POSTING_KEY
@@ -32,8 +32,8 @@ def _with_job(rows: DataFrame, *columns: str) -> DataFrame:
     kept = [*POSTING_KEY, "first_seen", "last_seen", *columns]
     postings = materialize(current.select(*kept, node.alias("node"), link.alias("link")))
     ties = with_group_values(postings.select("link", "node").dropna(), ["link"], ["node"], least=F.min("node"))
-    components = broadcast_if_small(connected_components(ties.select("node", "least")))
-    return postings.join(components, "node", "left").select(*kept, F.coalesce("component", "node").alias("job"))
+    jobs = look_up(postings, connected_components(ties.select("node", "least")), ["node"], POSTING_KEY, "left")
+    return jobs.select(*kept, F.coalesce("component", "node").alias("job"))
 
 
 def duplicate_clusters(history: DataFrame) -> DataFrame:
