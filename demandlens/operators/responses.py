@@ -1,11 +1,14 @@
 """From the feeds' raw answers to their records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.feeds import Feed
 from demandlens.functions.binding import let, pinned
 from demandlens.functions.documents import member, read_json
+from demandlens.operators.joins import broadcast_if_small
 from demandlens.schemas import RESPONSE_KEY
 
 MAX_ATTEMPTS = 3
@@ -24,11 +27,14 @@ def _page_content(body: Column) -> Column:
     return let(read_json(body, "struct<jobs: array<variant>, totalCount: variant>"), content)
 
 
+def _taken(count: Column, limit: Column) -> Column:
+    """How many of `count` records a limit takes at most: so many if positive, else all but so many."""
+    return F.when(limit > 0, limit).otherwise(F.greatest(count + limit, F.lit(0)))
+
+
 def _array_content(body: Column, limit: int | None) -> Column:
     def content(records: Column) -> Column:
-        kept = records
-        if limit:
-            kept = F.slice(records, 1, F.lit(limit) if limit > 0 else F.greatest(F.size(records) + limit, F.lit(0)))
+        kept = F.slice(records, 1, _taken(F.size(records), F.lit(limit))) if limit else records
         no_total = F.lit(None).cast("bigint")
         return F.when(records.isNotNull(), F.struct(no_total.alias("total_count"), kept.alias("records")))
 
@@ -37,8 +43,11 @@ def _array_content(body: Column, limit: int | None) -> Column:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each answer once, however often it landed."""
-    return responses.dropDuplicates(RESPONSE_KEY)
+    """Each answer once, however often it landed. Copies are found from the keys, and only their bodies are shuffled."""
+    landings = responses.groupBy(*RESPONSE_KEY).count()
+    repeated = broadcast_if_small(landings.where(F.col("count") > 1).select(*RESPONSE_KEY))
+    copies = responses.join(repeated, RESPONSE_KEY, "left_semi").dropDuplicates(RESPONSE_KEY)
+    return responses.join(repeated, RESPONSE_KEY, "left_anti").unionByName(copies)
 
 
 def open_responses(responses: DataFrame, feed: Feed, limit: int | None = None) -> DataFrame:
@@ -70,3 +79,12 @@ def explode_records(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
 def feed_records(responses: DataFrame, feed: Feed, limit: int | None = None) -> DataFrame:
     """Every record, valid or not, of every distinct good answer."""
     return explode_records(open_responses(distinct_responses(responses), feed, limit))
+
+
+def records_within_limits(responses: DataFrame, feed: Feed, limits: Sequence[int]) -> DataFrame:
+    """`feed_records` with `limits`: those of the given ones under which the record would be taken."""
+    opened = open_responses(distinct_responses(responses), feed)
+    answer = opened.drop("records").columns
+    taking = F.filter(F.lit(list(limits)), lambda limit: F.col("ordinal") < _taken(F.col("record_count"), limit))
+    numbered = opened.select(*answer, F.posexplode("records").alias("ordinal", "element"))
+    return numbered.select(*answer, "element.*", taking.alias("limits"))

@@ -1,7 +1,6 @@
 """Reading, checking and watching what the feeds send."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from demandlens.feeds import ARRAY, PAGED
 from demandlens.functions.documents import variant_text
 from demandlens.operators import records
 from demandlens.operators.pagination import gate_runs, walk_pages
-from demandlens.operators.responses import distinct_responses, feed_records
+from demandlens.operators.responses import feed_records, records_within_limits
 from demandlens.plans.ingest import check_responses, split_records
 from demandlens.plans.notices import report_problems
 from demandlens.queries.inputs import new_warehouse
@@ -57,8 +56,7 @@ def normalize_array_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each paged run, whether it may load and, if not, why."""
     responses = Dataset(spark, data_dir).responses(PAGED)
-    checked = check_responses(distinct_responses(responses), PAGED)
-    walked = walk_pages(records.summarize_responses(checked, PAGED))
+    walked = walk_pages(records.summarize_responses(check_responses(responses, PAGED), PAGED))
     return gate_runs(responses, walked, PAGED).drop("missing_offset", "days")
 
 
@@ -71,10 +69,9 @@ def validate_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_feed_prefix(spark: SparkSession, data_dir: str, limits: Sequence[int] = (5, 0, -2)) -> DataFrame:
     """The array-feed records that a trial load would take under each limit. Limits apply before validation."""
-    responses = Dataset(spark, data_dir).responses(ARRAY)
-    taken = (feed_records(responses, ARRAY, limit).withColumn("feed_limit", F.lit(limit)) for limit in limits)
-    normalized = records.normalize(reduce(DataFrame.unionByName, taken), ARRAY)
-    return records.accepted(normalized).select("feed_limit", *_RECORD_KEY, "guid")
+    sent = records_within_limits(Dataset(spark, data_dir).responses(ARRAY), ARRAY, limits)
+    valid = records.accepted(records.normalize(sent, ARRAY))
+    return valid.select(F.explode("limits").alias("feed_limit"), *_RECORD_KEY, "guid")
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

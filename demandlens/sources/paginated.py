@@ -3,16 +3,17 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.feeds import PAGED
 from demandlens.functions import values
 from demandlens.functions.documents import member, variant_text
+from demandlens.operators.joins import with_group_values
 from demandlens.operators.pagination import unfinished_runs, walk_pages
-from demandlens.operators.responses import distinct_responses, explode_records, open_responses
+from demandlens.operators.responses import distinct_responses, open_responses
 from demandlens.schemas import RESPONSE_KEY
-from demandlens.scratch import materialize
+from demandlens.scratch import materialize, scratch_path, written_table
 from demandlens.sources.live import LiveBoard
 
 
@@ -52,18 +53,27 @@ class PageScan:
     unfinished: DataFrame
 
 
+def _as_text(element: Column) -> Column:
+    record = element["record"]
+    return F.struct(values.text(member(record, "guid")).alias("guid"), variant_text(record).alias("record"))
+
+
 def scan_pages(fetcher: PageFetcher) -> PageScan:
-    """Read every page of each run. Records come as JSON, valid or not, with their `record_offset` in the listing."""
-    responses = fetcher.fetch()
-    walked = materialize(walk_pages(open_responses(responses, PAGED).drop("records")))
-    finished = walked.join(walked.where("is_last").select("run_id"), "run_id", "left_semi")
-    pages = distinct_responses(responses).join(finished.select(*RESPONSE_KEY, "advertised_total"), RESPONSE_KEY)
-    records = explode_records(open_responses(pages, PAGED)).select(
+    """Read every page of each run. Records come as JSON, valid or not, with their `record_offset` in the listing.
+
+    The bodies are parsed once, into a table in the shared folder that the result reads.
+    """
+    opened = open_responses(distinct_responses(fetcher.fetch()), PAGED)
+    path = scratch_path(opened.sparkSession, "pages")
+    answers = written_table(opened.withColumn("records", F.transform("records", _as_text)), path)
+    walked = materialize(walk_pages(answers.drop("records")))
+    finished = with_group_values(walked, ["run_id"], ["response_id"], finished=F.max("is_last")).where("finished")
+    pages = answers.join(finished.select(*RESPONSE_KEY, "advertised_total"), RESPONSE_KEY)
+    records = pages.select("*", F.posexplode("records").alias("position", "element")).select(
         "run_id",
-        (F.col("page_offset") + F.col("record_position")).alias("record_offset"),
+        (F.col("page_offset") + F.col("position")).alias("record_offset"),
         "response_id",
         "advertised_total",
-        values.text(member(F.col("record"), "guid")).alias("guid"),
-        variant_text("record").alias("record"),
+        "element.*",
     )
-    return PageScan(records, unfinished_runs(responses, walked))
+    return PageScan(records, unfinished_runs(answers, walked))
