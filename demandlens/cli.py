@@ -8,19 +8,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.feeds import FEED_NAMES, FEEDS, Feed
+from demandlens.feeds import FEED_NAMES, Feed, built_in
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.upsert import RunStamp
 from demandlens.plans import backups, marts, models
 from demandlens.plans.daily import daily_run
 from demandlens.plans.ingest import ingest
 from demandlens.plans.loading import apply_loads, import_history
+from demandlens.plans.onboarding import register_sources
+from demandlens.plans.reconciliation import reconcile
 from demandlens.queries.catalog import all_queries
 from demandlens.session import build_session
 from demandlens.sources.dataset import Dataset
 from demandlens.sources.keywords import read_keywords_csv, starter_keywords
 from demandlens.sources.landing import Landing
 from demandlens.sources.live import HttpEndpoint, LiveBoard
+from demandlens.sources.registry import read_registry_csv
 from demandlens.sources.warehouse import Warehouse
 from demandlens.streaming.demand import demand_stream
 from demandlens.streaming.ingest import ingest_stream
@@ -35,7 +38,11 @@ SHOWN_ROWS = 50
 def _feed(name: str) -> Feed:
     if name not in FEED_NAMES:
         raise argparse.ArgumentTypeError(f"choose one of {', '.join(FEED_NAMES)}")
-    return FEEDS[FEED_NAMES.index(name)]
+    return built_in(name)
+
+
+def _chosen_feed(args: Arguments) -> Feed:
+    return args.feed.named(args.source) if args.source else args.feed
 
 
 def _days(text: str) -> list[date]:
@@ -71,16 +78,16 @@ def _fetch(spark: SparkSession, args: Arguments) -> None:
     run = spark.createDataFrame([(stamp.run_id, stamp.received_at.date())], "run_id string, snapshot_date date")
     board = LiveBoard(HttpEndpoint(args.url))
     responses = board.fetch_pages(run) if args.feed.paginated else board.fetch_arrays(run)
-    Landing(spark, args.landing).land(args.feed, responses)
+    Landing(spark, args.landing).land(_chosen_feed(args), responses)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load one feed's landed answers into its history."""
-    ingest(Warehouse(spark, args.warehouse), Landing(spark, args.landing), args.feed, args.days, args.limit)
+    ingest(Warehouse(spark, args.warehouse), Landing(spark, args.landing), _chosen_feed(args), args.days, args.limit)
 
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
-    """Ingest both feeds, update and check the models, and write the report."""
+    """Ingest all feeds, update and check the models, and write the report."""
     warehouse = Warehouse(spark, args.warehouse)
     daily_run(warehouse, Landing(spark, args.landing), _keywords(warehouse, args.keywords), args.days)
 
@@ -99,12 +106,23 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         apply_loads(warehouse, loads)
 
 
+def _register(spark: SparkSession, args: Arguments) -> None:
+    """Store the source registry, and give each new source a history of its own."""
+    register_sources(Warehouse(spark, args.warehouse), read_registry_csv(spark, args.registry))
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """List the postings in which a feed's history departs from its landed answers."""
+    feed = _chosen_feed(args)
+    landed = Landing(spark, args.landing).read(feed, args.days)
+    stored = Warehouse(spark, args.warehouse).snapshots(feed).read(args.days)
+    _deliver(reconcile(landed, stored, feed).where("status != 'same'"), args.output)
+
+
 def _delete_day(spark: SparkSession, args: Arguments) -> None:
-    """Remove one day from a feed's history, and from the demand table if there is one."""
+    """Remove one day from a feed's history and from every table built from it."""
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.snapshots(args.feed).clear_day(args.day)
-    if warehouse.demand().is_built():
-        models.refresh_demand(warehouse, Dictionary(_keywords(warehouse)), [args.day])
+    marts.delete_day(warehouse, _chosen_feed(args), args.day, Dictionary(_keywords(warehouse)))
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
@@ -119,6 +137,12 @@ def _marts(spark: SparkSession, args: Arguments) -> None:
     marts.update_marts(warehouse, Dictionary(_keywords(warehouse)), args.days)
 
 
+def _star(spark: SparkSession, args: Arguments) -> None:
+    """Build the star schema, or take added, reloaded or deleted days into it."""
+    warehouse = Warehouse(spark, args.warehouse)
+    marts.update_star(warehouse, warehouse.history(), Dictionary(_keywords(warehouse)), args.days)
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Show the report on the latest day, or one of its sections."""
     report = models.latest_report(Warehouse(spark, args.warehouse))
@@ -126,11 +150,11 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run SQL over history, keywords, paged_staging, array_staging, job_categories and tech_demand."""
+    """Run SQL over history, keywords, job_categories, tech_demand and each <feed>_staging."""
     warehouse = Warehouse(spark, args.warehouse)
     history = warehouse.history()
     tables = {"history": history, "keywords": _keywords(warehouse), "tech_demand": warehouse.demand().read()}
-    models.register_models({**tables, **models.view_models(history)})
+    models.register_models({**tables, **models.view_models(history, warehouse.feeds())})
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -141,8 +165,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_feed(spark: SparkSession, args: Arguments) -> None:
     """Ingest the answers of one feed that have landed since the last call."""
-    responses = Landing(spark, args.landing).stream(args.feed, args.batch_bytes)
-    ingest_stream(Warehouse(spark, args.warehouse), args.feed, responses, args.interval)
+    responses = Landing(spark, args.landing).stream(_chosen_feed(args), args.batch_bytes)
+    ingest_stream(Warehouse(spark, args.warehouse), _chosen_feed(args), responses, args.interval)
 
 
 def _stream_table(spark: SparkSession, args: Arguments) -> None:
@@ -176,6 +200,8 @@ _OPTIONS = {
     "--backup": {"required": True, "help": "folder of the backup"},
     "--key-file": {"required": True, "type": Path, "help": "local file with the AES key in hexadecimal"},
     "--feed": {"required": True, "type": _feed, "metavar": "|".join(FEED_NAMES)},
+    "--source": {"help": "a further source in the format of --feed, with a history of its own"},
+    "--registry": {"required": True, "help": "the sources and their attribution terms as a CSV file"},
     "--url": {"required": True, "help": "address of the board's API"},
     "--day": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--days": {"type": _days, "metavar": "FIRST[..LAST]", "help": "only these days; all by default"},
@@ -191,18 +217,21 @@ _OPTIONS = {
 }
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]] = {
-    "fetch": (_fetch, ["--feed", "--url", "--landing"]),
-    "ingest": (_ingest, ["--feed", "--landing", "--warehouse", "--days", "--limit"]),
+    "fetch": (_fetch, ["--feed", "--source", "--url", "--landing"]),
+    "ingest": (_ingest, ["--feed", "--source", "--landing", "--warehouse", "--days", "--limit"]),
     "daily": (_daily, ["--landing", "--warehouse", "--days", "--keywords"]),
     "import-history": (_import_history, ["--data", "--warehouse"]),
     "load": (_load, ["--data", "--warehouse", "--output"]),
-    "delete-day": (_delete_day, ["--feed", "--day", "--warehouse"]),
+    "register": (_register, ["--registry", "--warehouse"]),
+    "reconcile": (_reconcile, ["--feed", "--source", "--landing", "--warehouse", "--days", "--output"]),
+    "delete-day": (_delete_day, ["--feed", "--source", "--day", "--warehouse"]),
     "build": (_build, ["--warehouse", "--keywords", "--output"]),
     "marts": (_marts, ["--warehouse", "--days"]),
+    "star": (_star, ["--warehouse", "--days"]),
     "report": (_report, ["--warehouse", "--section", "--output"]),
     "sql": (_sql, ["statement", "--warehouse", "--output"]),
     "query": (_query, ["name", "--data", "--output"]),
-    "stream-feed": (_stream_feed, ["--feed", "--landing", "--warehouse", "--interval", "--batch-bytes"]),
+    "stream-feed": (_stream_feed, ["--feed", "--source", "--landing", "--warehouse", "--interval", "--batch-bytes"]),
     "stream-table": (_stream_table, ["table", "--data", "--warehouse", "--interval"]),
     "backup": (_backup, ["--warehouse", "--backup", "--key-file"]),
     "restore": (_restore, ["--warehouse", "--backup", "--key-file"]),

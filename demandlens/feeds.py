@@ -1,8 +1,10 @@
 """The feed formats, described as data: what a board sends, and what its stored fields are called in the models."""
 
+import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
+from hashlib import sha256
 
 from pyspark.sql import Column
 
@@ -40,7 +42,7 @@ class Field:
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """A feed format.
+    """A feed and its format.
 
     A `paginated` feed answers with pages `{"jobs": [...], "totalCount": n}`, any other with one array that mixes
     records and metadata. `payload_keys` maps each column name that the models share to the key of the stored
@@ -57,6 +59,24 @@ class Feed:
     def field_names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def format(self) -> "Feed":
+        """The built-in feed whose stored payloads have the same keys."""
+        for feed in FEEDS:
+            if feed.payload_keys == self.payload_keys:
+                return feed
+        raise ValueError(f"The models cannot read the payloads of feed {self.name!r}: use the keys of a built-in feed")
+
+    @property
+    def identifier(self) -> str:
+        """What the feed's tables and folders are called: its name, unless that would not be safe in a path."""
+        is_safe = re.fullmatch("[a-z][a-z0-9_]{0,63}", self.name)
+        return self.name if is_safe else f"feed_{sha256(self.name.encode()).hexdigest()}"
+
+    def named(self, name: str) -> "Feed":
+        """A further feed in the same format."""
+        return replace(self, name=name)
+
 
 _PAGED_FIELDS = (
     Field("guid", values.text),
@@ -163,3 +183,7 @@ ARRAY = Feed(
 
 FEEDS = (PAGED, ARRAY)
 FEED_NAMES = [feed.name for feed in FEEDS]
+
+
+def built_in(name: str) -> Feed:
+    return FEEDS[FEED_NAMES.index(name)]

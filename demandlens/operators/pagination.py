@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from demandlens.feeds import Feed
 from demandlens.functions.numbers import or_zero
+from demandlens.operators.joins import with_group_values
 from demandlens.operators.records import bad_fields
+from demandlens.schemas import RESPONSE_KEY
 from demandlens.scratch import materialize
 
 PASSED, INVALID, INCOMPLETE = "passed", "invalid", "incomplete"
@@ -93,6 +95,12 @@ def unfinished_runs(runs: DataFrame, walked: DataFrame) -> DataFrame:
     )
 
 
+def passed_pages(walked: DataFrame) -> DataFrame:
+    """The keys of the pages whose run was walked to its end without an invalid record."""
+    passed = F.max("is_last") & (F.sum("invalid_records") == 0)
+    return with_group_values(walked, ["run_id"], ["response_id"], passed=passed).where("passed").select(*RESPONSE_KEY)
+
+
 def gate_runs(runs: DataFrame, walked: DataFrame, feed: Feed) -> DataFrame:
     """One row per run, with the `status` that decides whether it loads, the counts that explain it and its `days`.
 

@@ -88,7 +88,8 @@ def sightings(history: DataFrame, *columns: str, keep: Sequence[str] = SIGHTING_
     unknown = [name for name in stored if not any(name in feed.payload_keys for feed in FEEDS)]
     if unknown:
         raise ValueError(f"No feed has the columns {unknown}")
-    feeds = (_unpack(history.where(F.col("feed") == feed.name), feed, stored, keep, "double") for feed in FEEDS)
+    payload_format = F.col("format" if "format" in history.columns else "feed")
+    feeds = (_unpack(history.where(payload_format == feed.name), feed, stored, keep, "double") for feed in FEEDS)
     rows = reduce(DataFrame.unionByName, feeds)
     rows = rows.withColumns({name: from_iso(F.col(name)) for name in stored if name in _INSTANTS})
     return rows.select(*keep, *(_derived(name).alias(name) for name in columns))

@@ -3,6 +3,7 @@
 Incoming rows have the snapshot columns and an `arrival`, by which several rows of one key are ordered.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from uuid import uuid4
@@ -10,9 +11,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.feeds import FEED_NAMES, Feed
+from demandlens.feeds import FEED_NAMES, FEEDS, Feed
 from demandlens.functions.dates import utc_date
 from demandlens.functions.documents import write_json
+from demandlens.operators.joins import fits_broadcast
 from demandlens.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY
 
 
@@ -24,24 +26,25 @@ class RunStamp:
     received_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     snapshot_date: date | None = None
 
+    @property
+    def day(self) -> date:
+        return self.snapshot_date or self.received_at.astimezone(UTC).date()
 
-def wrap_records(
-    records: DataFrame, feed: Feed, stamp: RunStamp, source: str | None = None, order_column: str | None = None
-) -> DataFrame:
-    """Turn any table with a text or integer `guid` into load rows whose payload holds all its columns.
+
+def wrap_records(records: DataFrame, source: str, stamp: RunStamp, order_column: str | None = None) -> DataFrame:
+    """Turn any table with a text or integer `guid` into incoming rows whose payload holds all its columns.
 
     Of several rows with one guid, the highest `order_column` wins; without one, the choice is arbitrary but stable.
     """
     payload = write_json(*(name for name in records.columns if name != order_column))
     return records.select(
-        (F.col(order_column) if order_column else F.xxhash64(payload)).cast("bigint").alias("record_id"),
-        F.lit(stamp.run_id).alias("run_id"),
-        F.lit(feed.name).alias("feed"),
-        F.lit(source or feed.name).alias("source"),
+        F.lit(source).alias("source"),
         F.col("guid").cast("string").alias("source_job_id"),
-        F.lit(stamp.snapshot_date).cast("date").alias("snapshot_date"),
-        F.lit(stamp.received_at).alias("received_at"),
+        F.lit(stamp.day).alias("snapshot_date"),
+        F.lit(stamp.received_at).alias("loaded_at"),
+        F.lit(stamp.run_id).alias("run_id"),
         payload.alias("payload"),
+        F.struct(order_column or F.xxhash64(payload)).alias("arrival"),
     )
 
 
@@ -55,11 +58,18 @@ def load_day() -> Column:
     return F.coalesce("snapshot_date", utc_date(F.col("received_at")))
 
 
-def incoming_from_loads(loads: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Load rows as incoming rows, with their `feed`. Those without a run id all get `run_id`, by default a new one."""
+def incoming_from_loads(loads: DataFrame, feeds: Sequence[Feed] = FEEDS, run_id: str | None = None) -> DataFrame:
+    """Load rows as incoming rows, with their `feed`. Those without a run id all get `run_id`, by default a new one.
+
+    A row goes to the feed it names, unless one of `feeds` has that format and the name of the row's source.
+    """
+    has_own_feed = F.lit(False)
+    for base in FEEDS:
+        further = [feed.name for feed in feeds if feed.format is base and feed.name != base.name]
+        has_own_feed |= (F.col("feed") == base.name) & F.col("source").isin(further)
     given_run = F.col("run_id") if "run_id" in loads.columns else F.lit(None)
     return known_feeds(loads).select(
-        "feed",
+        F.when(has_own_feed, F.col("source")).otherwise(F.col("feed")).alias("feed"),
         "source",
         F.col("source_job_id").cast("string"),
         load_day().alias("snapshot_date"),
@@ -102,16 +112,18 @@ def _reduce_keys(rows: DataFrame, key: list[str], order: Column) -> DataFrame:
     return reduced.select(*key, "source", "last.*")
 
 
-def merge_snapshots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per (source_job_id, snapshot_date): the last to arrive, or else the stored one.
+def merge_snapshots(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that stay as they are, and for each incoming (source_job_id, snapshot_date) its last row.
 
-    `source` is never updated, so it comes from the stored row or else from the first to arrive. This is a single
-    aggregation, which reduces the copies of a much repeated key before they are shuffled.
+    `source` is never updated, so it comes from the stored row or else from the first to arrive. The copies of a much
+    repeated key are reduced before they are shuffled. While the incoming keys fit a broadcast, no stored payload is.
     """
-    rows = stored.withColumn("is_new", F.lit(False)).unionByName(
-        incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
-    return _reduce_keys(rows, SNAPSHOT_KEY, F.struct("is_new", "arrival")).select(*SNAPSHOT_COLUMNS)
+    keys = incoming.select(*SNAPSHOT_KEY)
+    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    sources = stored.join(keys, SNAPSHOT_KEY, "left_semi").select(*SNAPSHOT_KEY, F.col("source").alias("first_source"))
+    latest = _reduce_keys(incoming, SNAPSHOT_KEY, F.col("arrival")).join(sources, SNAPSHOT_KEY, "left")
+    merged = latest.withColumn("source", F.coalesce("first_source", "source")).select(*SNAPSHOT_COLUMNS)
+    return stored.join(keys, SNAPSHOT_KEY, "left_anti"), merged
 
 
 def count_changes(stored: DataFrame, incoming: DataFrame, *scope: str) -> DataFrame:

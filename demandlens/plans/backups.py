@@ -17,9 +17,9 @@ def back_up_history(history: DataFrame, path: str, key: bytes) -> None:
 
 def restore_history(warehouse: Warehouse, path: str, key: bytes) -> None:
     """Fill a new warehouse from a backup alone, and prove that it then holds exactly the backed-up snapshots."""
-    saved = read_backup(warehouse.spark, path, key).select("feed", *SNAPSHOT_COLUMNS)
+    saved, columns = read_backup(warehouse.spark, path, key), ["feed", *SNAPSHOT_COLUMNS]
     import_history(warehouse, saved)
-    verify_restore(saved, warehouse.history())
+    verify_restore(saved.select(*columns), warehouse.history().select(*columns))
 
 
 def restore_drill(history: DataFrame, path: str, key: bytes, target: Warehouse) -> DataFrame:

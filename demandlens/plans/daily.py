@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from demandlens.feeds import FEEDS, Feed
+from demandlens.feeds import Feed
+from demandlens.operators.demand import daily_demand
 from demandlens.operators.dictionary import Dictionary
 from demandlens.plans import models
 from demandlens.plans.ingest import ingest
@@ -34,36 +35,38 @@ def _same_rows(left: DataFrame, right: DataFrame) -> bool:
     return left.subtract(right).union(right.subtract(left)).isEmpty()
 
 
-def _update_demand(warehouse: Warehouse, keywords: DataFrame, days: Days) -> None:
-    """Recount `days` if the other days were counted with this dictionary, and everything otherwise."""
-    keywords = materialize(keywords)
+def _update_models(warehouse: Warehouse, keywords: DataFrame, days: Days) -> None:
+    """Recount and check `days` if the other days were counted with this dictionary, and everything otherwise."""
+    keywords, demand = materialize(keywords), warehouse.demand()
     in_force = models.published_keywords(warehouse)
-    if days is not None and warehouse.demand().is_built() and in_force is not None and _same_rows(in_force, keywords):
-        models.refresh_demand(warehouse, Dictionary(keywords), days)
-    else:
-        models.rebuild_demand(warehouse, warehouse.history(), Dictionary(keywords))
-        warehouse.publish(models.KEYWORDS_TABLE, keywords)
+    if days is not None and not (demand.is_built() and in_force is not None and _same_rows(in_force, keywords)):
+        days = None
+    with models.parsed_for_models(warehouse.history(days)) as parsed:
+        if days is None:
+            models.rebuild_demand(warehouse, parsed, Dictionary(keywords))
+            warehouse.publish(models.KEYWORDS_TABLE, keywords)
+        else:
+            demand.refresh(days, daily_demand(parsed, Dictionary(keywords)))
+        side_by_side(
+            warehouse.spark,
+            lambda: models.check_models(warehouse, models.checked_models(parsed, demand.read(days))),
+            lambda: models.publish_report(warehouse),
+        )
 
 
 def daily_run(warehouse: Warehouse, landing: Landing, keywords: DataFrame, days: Days = None) -> None:
-    """Ingest both feeds, update and check the models, and write the report on the latest day.
+    """Ingest all feeds, update and check the models, and write the report on the latest day.
 
     With `days`, only those are ingested, recounted and checked. A run that fails validation holds back neither other
-    runs nor the other feed. After a stop, call it again: finished ingests are skipped, which keeps their counts in
+    runs nor other feeds. After a stop, call it again: finished ingests are skipped, which keeps their counts in
     the run log, and the remaining stages are harmless to repeat.
     """
-    notes = {feed: warehouse.state("daily_run") / f"ingest_{feed.name}" for feed in FEEDS}
+    notes = {feed: warehouse.state("daily_run") / f"ingest_{feed.identifier}" for feed in warehouse.feeds()}
 
     def ingest_once(feed: Feed) -> None:
         _once(notes[feed], landing.read(feed, days).inputFiles(), partial(ingest, warehouse, landing, feed, days))
 
-    side_by_side(warehouse.spark, *(partial(ingest_once, feed) for feed in FEEDS))
-    _update_demand(warehouse, keywords, days)
-    touched = {**models.view_models(warehouse.history(days)), "tech_demand": warehouse.demand().read(days)}
-    side_by_side(
-        warehouse.spark,
-        lambda: models.check_models(warehouse, touched),
-        lambda: warehouse.publish(models.REPORT_TABLE, models.latest_report(warehouse).combined()),
-    )
+    side_by_side(warehouse.spark, *(partial(ingest_once, feed) for feed in notes))
+    _update_models(warehouse, keywords, days)
     for note in notes.values():
         note.write_text("")

@@ -4,21 +4,26 @@ The paged feed is strict: a run loads whole or not at all. The array feed is len
 the others are set aside. For both, the rejected records and a log of the runs are kept beside the history.
 """
 
-from collections.abc import Iterable
+import json
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlens import schemas
 from demandlens.feeds import Feed
 from demandlens.functions.numbers import or_zero
 from demandlens.operators import records
-from demandlens.operators.pagination import INCOMPLETE, PASSED, gate_runs, walk_pages
+from demandlens.operators.joins import look_up
+from demandlens.operators.pagination import INCOMPLETE, PASSED, gate_runs, passed_pages, walk_pages
 from demandlens.operators.responses import distinct_responses, explode_records, open_responses
-from demandlens.operators.upsert import count_changes, incoming_from_records, merge_snapshots
+from demandlens.operators.upsert import count_changes, incoming_from_records
+from demandlens.plans.loading import upsert
 from demandlens.plans.notices import report_problems
-from demandlens.schemas import RESPONSE_KEY
-from demandlens.scratch import materialize, working_table
+from demandlens.schemas import RESPONSE_KEY, SNAPSHOT_KEY
+from demandlens.scratch import materialize, working_table, working_tables, written_table
 from demandlens.session import side_by_side
 from demandlens.sources.day_table import Days, distinct_days
 from demandlens.sources.landing import Landing
@@ -40,10 +45,8 @@ def check_responses(responses: DataFrame, feed: Feed, limit: int | None = None)
 def admit_runs(answers: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Gate the runs of a paginated feed: the verdict on each run and day, and the pages of the runs that passed."""
     walked = materialize(walk_pages(answers))
-    verdicts = materialize(gate_runs(answers, walked, feed))
-    admitted = walked.join(verdicts.where(F.col("status") == PASSED), "run_id", "left_semi")
-    daily_verdicts = verdicts.withColumn("snapshot_date", F.explode("days")).drop("days")
-    return daily_verdicts, materialize(admitted.select(*RESPONSE_KEY))
+    verdicts = gate_runs(answers, walked, feed).withColumn("snapshot_date", F.explode("days")).drop("days")
+    return verdicts, materialize(passed_pages(walked))
 
 
 def _lenient_verdicts(answers: DataFrame, feed: Feed) -> DataFrame:
@@ -66,47 +69,119 @@ def set_rejects_aside(warehouse: Warehouse, feed: Feed, checked: DataFrame) -> N
     warehouse.rejected(feed).replace_rows(rejects, [*RESPONSE_KEY, "record_position"], distinct_days(rejects))
 
 
+def admit_records(checked: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """The verdict on each run and day, and the records that may load, with their typed fields."""
+    answers, valid = records.summarize_responses(checked, feed), records.accepted(checked)
+    if not feed.paginated:
+        return _lenient_verdicts(answers, feed), valid
+    verdicts, pages = admit_runs(answers, feed)
+    return verdicts, valid.join(pages, RESPONSE_KEY, "left_semi")
+
+
 def describe_runs(verdicts: DataFrame, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Run log rows: the verdicts, with what each run inserts and updates. To be called before the history changes."""
+    """Run log rows: the verdicts, with what each run inserts and updates. To be stored before the history changes."""
     counted = verdicts.join(count_changes(stored, incoming), RUN_KEY, "left").drop("total")
-    return materialize(counted.fillna(0, ["inserted", "updated"]))
+    return counted.fillna(0, ["inserted", "updated"])
+
+
+def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Those answers, or records of answers, that belong to one of the distinct `runs`, however long it is."""
+    return look_up(rows, runs, ["run_id"], ["response_id"], "left_semi")
+
+
+def logged_days(warehouse: Warehouse, feed: Feed, runs: DataFrame) -> set[date]:
+    """The days on which any of `runs` has been seen. The run log has one row per run and day, and serves as index."""
+    log = warehouse.run_log(feed)
+    log.recover()
+    return set(distinct_days(log.read().join(runs, "run_id", "left_semi"))) if log.days() else set()
 
 
-def record_runs(warehouse: Warehouse, feed: Feed, runs: DataFrame, days: Iterable[date]) -> None:
+def record_runs(warehouse: Warehouse, feed: Feed, runs: DataFrame, days: Collection[date]) -> None:
     """Put runs into the run log, in place of earlier entries for them, and report those that did not load."""
     warehouse.run_log(feed).replace_rows(runs, RUN_KEY, days)
     failed = runs.where(F.col("status") != PASSED).select(*RUN_KEY, "status", "missing_offset", "bad_fields")
     report_problems(failed, f"Runs of the {feed.name} feed that were not loaded")
 
 
+class _Ingest:
+    """One feed's batch loads.
+
+    A load stores its run log entries and leaves a note of them before it changes the history. If it is stopped, the
+    next call repeats it first, and credits it with the inserts that by then look like updates.
+    """
+
+    def __init__(self, warehouse: Warehouse, landing: Landing, feed: Feed) -> None:
+        self.warehouse, self.landing, self.feed = warehouse, landing, feed
+        self.history = warehouse.snapshots(feed)
+        self.state = warehouse.state(f"load_{feed.identifier}")
+        self.note = self.state / "unfinished"
+
+    def run(self, days: set[date], limit: int | None) -> None:
+        self.history.recover()
+        if text := self.note.read_text():
+            stopped = json.loads(text)
+            stopped_days = set(map(date.fromisoformat, stopped["days"]))
+            entries = self.warehouse.spark.read.schema(schemas.RUN_LOG).parquet((self.state / stopped["entries"]).path)
+            self._load(stopped_days, stopped["limit"], entries)
+            if limit == stopped["limit"]:
+                days = days - stopped_days
+        if days:
+            self._load(days, limit)
+
+    def _load(self, days: set[date], limit: int | None, earlier_entries: DataFrame | None = None) -> None:
+        with working_tables(self.warehouse.spark) as store:
+            checked = store(check_responses(self.landing.read(self.feed, days), self.feed, limit))
+            runs = checked.select("run_id").distinct()
+            other_days = logged_days(self.warehouse, self.feed, runs) - days if self.feed.paginated else set()
+            if other_days:
+                other_pages = of_runs(self.landing.read(self.feed, other_days), runs)
+                checked = checked.unionByName(store(check_responses(other_pages, self.feed)))
+            side_by_side(
+                self.warehouse.spark,
+                partial(self._store_records, checked, days, other_days, limit, earlier_entries),
+                partial(set_rejects_aside, self.warehouse, self.feed, checked),
+            )
+
+    def _store_records(
+        self, checked: DataFrame, days: set[date], other_days: set[date], limit: int | None, earlier: DataFrame | None
+    ) -> None:
+        verdicts, admitted = admit_records(checked, self.feed)
+        incoming = incoming_from_records(admitted, self.feed)
+        entries = describe_runs(verdicts, self.history.read(days | other_days), incoming)
+        if other_days:
+            incoming = _unless_outdated(incoming, self.history.read(other_days))
+        with self.state.temporary_folder("entries", keep_on_error=True) as folder:
+            entries = written_table(entries if earlier is None else _with_inserts_of(entries, earlier), folder.path)
+            self.note.write_text(json.dumps({"days": sorted(map(str, days)), "limit": limit, "entries": folder.name}))
+            upsert(self.history, incoming, distinct_days(entries.where(F.col("inserted") + F.col("updated") > 0)))
+            record_runs(self.warehouse, self.feed, entries, days | other_days)
+            self.note.write_text("")
+
+
+def _unless_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows for whose key `stored` has no row that was fetched later."""
+    times = stored.select(*SNAPSHOT_KEY, F.col("loaded_at").alias("stored_at"))
+    is_current = F.col("stored_at").isNull() | (F.col("stored_at") <= F.col("loaded_at"))
+    return incoming.join(times, SNAPSHOT_KEY, "left").where(is_current).drop("stored_at")
+
+
+def _with_inserts_of(entries: DataFrame, earlier: DataFrame) -> DataFrame:
+    total = F.col("inserted") + F.col("updated")
+    inserted = F.least(F.greatest("inserted", "inserted_before"), total)
+    both = entries.join(earlier.select(*RUN_KEY, F.col("inserted").alias("inserted_before")), RUN_KEY, "left")
+    return both.withColumns({"inserted": inserted, "updated": total - inserted}).drop("inserted_before")
+
+
 def ingest(warehouse: Warehouse, landing: Landing, feed: Feed, days: Days = None, limit: int | None = None) -> None:
     """Load a feed's landed answers: those of the given days, or all of them as a backfill.
 
-    Each answer is parsed once, and only the days that receive records are rewritten. `limit` makes a trial load of
-    the first records of each array.
+    Each answer is parsed once, and only the days that receive records are rewritten. A paged run is judged together
+    with its pages on days ingested before. `limit` makes a trial load of the first records of each array. A further
+    feed, such as `ARRAY.named("forum")`, loads into a history of its own, with its name as the source.
     """
     landed = set(landing.days(feed))
-    days = landed if days is None else landed.intersection(days)
-    history = warehouse.snapshots(feed)
-    history.recover()
-    if not days:
-        return
-    with working_table(check_responses(landing.read(feed, days), feed, limit)) as checked:
-
-        def load() -> None:
-            answers = records.summarize_responses(checked, feed)
-            incoming = incoming_from_records(records.accepted(checked), feed)
-            if feed.paginated:
-                verdicts, pages = admit_runs(answers, feed)
-                incoming = incoming.join(pages, RESPONSE_KEY, "left_semi")
-            else:
-                verdicts = _lenient_verdicts(answers, feed)
-            runs = describe_runs(verdicts, history.read(days), incoming)
-            loaded_days = distinct_days(runs.where(F.col("inserted") + F.col("updated") > 0))
-            history.rewrite(loaded_days, lambda stored: merge_snapshots(stored, incoming))
-            record_runs(warehouse, feed, runs, days)
-
-        side_by_side(warehouse.spark, load, lambda: set_rejects_aside(warehouse, feed, checked))
+    warehouse.add_feeds(feed)
+    _Ingest(warehouse, landing, feed).run(landed if days is None else landed.intersection(days), limit)
 
 
 def split_records(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,17 +1,18 @@
 """The shared loader: putting normalized records into the stored history."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.feeds import FEEDS, Feed
+from demandlens.feeds import FEEDS, Feed, built_in
+from demandlens.functions.numbers import or_zero
 from demandlens.operators.upsert import RunStamp, count_changes, incoming_from_loads, merge_snapshots, wrap_records
 from demandlens.scratch import materialize
 from demandlens.session import side_by_side
-from demandlens.sources.day_table import DayTable, distinct_days
+from demandlens.sources.day_table import Days, DayTable, distinct_days
 from demandlens.sources.warehouse import Warehouse
 
 
@@ -21,7 +22,10 @@ def of_feed(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def import_history(warehouse: Warehouse, history: DataFrame, feeds: Iterable[Feed] = FEEDS) -> None:
-    """Fill the snapshot tables of a new warehouse from an export. Tables that already have rows are refused."""
+    """Fill the snapshot tables of a new warehouse from an export. Tables that already have rows are refused.
+
+    Besides `feeds`, all further feeds that have rows in the export are imported.
+    """
 
     def fill(feed: Feed) -> None:
         table = warehouse.snapshots(feed)
@@ -30,25 +34,42 @@ def import_history(warehouse: Warehouse, history: DataFrame, feeds: Iterable[Fee
             raise ValueError(f"The {feed.name} history is not empty")
         table.overwrite(of_feed(history, feed))
 
-    side_by_side(warehouse.spark, *(partial(fill, feed) for feed in feeds))
+    further = []
+    if "format" in history.columns:
+        names = history.where(F.col("feed") != F.col("format")).select("feed", "format").distinct().collect()
+        further = [built_in(format_name).named(name) for name, format_name in names]
+        warehouse.add_feeds(*further)
+    side_by_side(warehouse.spark, *(partial(fill, feed) for feed in [*feeds, *further]))
+
+
+def upsert(
+    table: DayTable, incoming: DataFrame, days: Days = None, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> list[date]:
+    """Merge incoming rows into a snapshot table and return the days that were touched. No rows, no write.
+
+    A caller that knows the `days` saves a pass over the rows. `prepare` changes their stored rows before the merge.
+    """
+    days = distinct_days(incoming) if days is None else sorted(days)
 
+    def merged(stored: DataFrame) -> DataFrame:
+        unchanged, changed = merge_snapshots(prepare(stored) if prepare else stored, incoming)
+        return unchanged.unionByName(table.by_day(changed, days))
 
-def upsert(table: DayTable, incoming: DataFrame) -> list[date]:
-    """Merge incoming rows into a snapshot table and return the days that were touched. No rows, no write."""
-    days = distinct_days(incoming)
-    table.rewrite(days, lambda stored: merge_snapshots(stored, incoming))
+    table.rewrite(days, merged)
     return days
 
 
 def upsert_feeds(warehouse: Warehouse, incoming: DataFrame) -> list[date]:
     """Merge incoming rows into the histories of the feeds they name, and return the days that were touched."""
-    jobs = (partial(upsert, warehouse.snapshots(feed), of_feed(incoming, feed)) for feed in FEEDS)
+    days = dict(incoming.groupBy("feed").agg(F.collect_set("snapshot_date")).collect())
+    loaded = (feed for feed in warehouse.feeds() if feed.name in days)
+    jobs = (partial(upsert, warehouse.snapshots(feed), of_feed(incoming, feed), days[feed.name]) for feed in loaded)
     return sorted(set().union(*side_by_side(warehouse.spark, *jobs)))
 
 
 def apply_loads(warehouse: Warehouse, loads: DataFrame) -> list[date]:
     """Store batches of load rows and return the days that were touched. Applying them again changes nothing."""
-    return upsert_feeds(warehouse, incoming_from_loads(loads))
+    return upsert_feeds(warehouse, incoming_from_loads(loads, warehouse.feeds()))
 
 
 def load_records(
@@ -61,11 +82,16 @@ def load_records(
 ) -> DataFrame:
     """Store any table with a `guid` as one load, by default under today's UTC date and a new run id.
 
-    Returns the load's run_id, snapshot_date and inserted, updated and total counts; no row for an empty load.
+    A further feed, such as `PAGED.named("forum")`, gets a history of its own. Returns one row with the load's run_id,
+    snapshot_date and inserted, updated and total counts, which are 0 for an empty load.
     """
-    incoming = incoming_from_loads(wrap_records(records, feed, stamp or RunStamp(), source, order_column))
+    stamp = stamp or RunStamp()
+    warehouse.add_feeds(feed)
+    incoming = wrap_records(records, source or feed.name, stamp, order_column)
     table = warehouse.snapshots(feed)
     table.recover()
-    changes = materialize(count_changes(table.read(distinct_days(incoming)), incoming))
+    counts = (or_zero(F.sum(name)).alias(name) for name in ("inserted", "updated", "total"))
+    identity = F.lit(stamp.run_id).alias("run_id"), F.lit(stamp.day).alias("snapshot_date")
+    changes = materialize(count_changes(table.read([stamp.day]), incoming).agg(*identity, *counts))
     upsert(table, incoming)
     return changes

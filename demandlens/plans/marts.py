@@ -1,15 +1,20 @@
 """Stored tables beyond the demand fact: the staged history, the dimensions, the alert log and the sketches."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from demandlens import schemas
 from demandlens.analytics.alerts import ALERT_KEY, Thresholds, threshold_alerts
 from demandlens.analytics.companies import company_dimension
 from demandlens.analytics.lifecycle import posting_dimension
 from demandlens.analytics.sketches import daily_sketches
+from demandlens.feeds import Feed
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.staging import stage_history
+from demandlens.plans import models
+from demandlens.plans.onboarding import REGISTRY_TABLE
+from demandlens.plans.star import StarSchema
 from demandlens.scratch import materialize
 from demandlens.sources.day_table import Days, distinct_days
 from demandlens.sources.warehouse import Warehouse
@@ -45,6 +50,7 @@ def update_marts(warehouse: Warehouse, dictionary: Dictionary, days: Days = None
     """Bring all marts up to date after the given days, or any, have changed.
 
     Only those days' payloads are parsed. The dimensions span the whole history, but read it in its staged form.
+    The star schema is kept up too, once it has been built.
     """
     staged, limits = warehouse.staged_history(), Thresholds()
     days = sorted(days) if days is not None and staged.is_built() and warehouse.demand_sketches().is_built() else None
@@ -55,6 +61,28 @@ def update_marts(warehouse: Warehouse, dictionary: Dictionary, days: Days = None
     publish_companies(warehouse, history, dictionary)
     record_alerts(warehouse, _on_days(history, compared), dictionary, limits)
     store_sketches(warehouse, history, dictionary, days)
+    if StarSchema(warehouse).is_built():
+        update_star(warehouse, history, dictionary, days)
+
+
+def update_star(warehouse: Warehouse, history: DataFrame, dictionary: Dictionary, days: Days = None) -> None:
+    """Build the star schema or take the given days in, naming sources as the stored registry does."""
+    StarSchema(warehouse).update(history, dictionary, warehouse.table(REGISTRY_TABLE, schemas.REGISTRY), days)
+
+
+def delete_day(warehouse: Warehouse, feed: Feed, day: date, dictionary: Dictionary) -> None:
+    """Remove a day from a feed's history and from every table built from it. Alerts that rested on it are withdrawn."""
+    warehouse.snapshots(feed).clear_day(day)
+    if warehouse.demand().is_built():
+        models.refresh_demand(warehouse, dictionary, [day])
+        models.publish_report(warehouse)
+    if warehouse.staged_history().is_built():
+        alerted = [day, day + timedelta(days=Thresholds().days_apart)]
+        for alert_day in alerted:
+            warehouse.alerts().clear_day(alert_day)
+        update_marts(warehouse, dictionary, alerted)
+    elif StarSchema(warehouse).is_built():
+        update_star(warehouse, warehouse.history(), dictionary, [day])
 
 
 def _on_days(history: DataFrame, days: Days) -> DataFrame:

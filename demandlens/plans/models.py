@@ -1,22 +1,24 @@
 """Building the models from the history: dictionary, staging views, tag bridge, demand table and report."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens import schemas
-from demandlens.feeds import FEEDS
+from demandlens.feeds import FEEDS, Feed
 from demandlens.operators.audits import audit_models
 from demandlens.operators.demand import compare_demand, daily_demand
 from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.report import DemandReport
-from demandlens.operators.staging import stage
+from demandlens.operators.staging import sightings, stage
 from demandlens.operators.tags import job_categories
 from demandlens.plans.loading import apply_loads, of_feed
 from demandlens.plans.notices import logger, report_problems
-from demandlens.scratch import materialize
+from demandlens.scratch import materialize, working_table
+from demandlens.sources.day_table import distinct_days
 from demandlens.sources.warehouse import Warehouse
 
 KEYWORDS_TABLE = "tech_keywords"
@@ -26,12 +28,23 @@ REPORT_TABLE = "latest_report"
 STORED_MODELS = ("keywords", "tech_demand")
 
 
-def view_models(history: DataFrame) -> dict[str, DataFrame]:
+def view_models(history: DataFrame, feeds: Iterable[Feed] = FEEDS) -> dict[str, DataFrame]:
     """The models that are views of the history: a staging view per feed, and the tag bridge."""
-    staging = {f"{feed.name}_staging": stage(of_feed(history, feed), feed) for feed in FEEDS}
+    staging = {f"{feed.identifier}_staging": stage(of_feed(history, feed), feed) for feed in feeds}
     return {**staging, "job_categories": job_categories(history)}
 
 
+def parsed_for_models(history: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A working table with the only fields that the demand table and the checks need, so payloads are parsed once."""
+    return working_table(sightings(history, "title", "categories"))
+
+
+def checked_models(parsed: DataFrame, demand: DataFrame) -> dict[str, DataFrame]:
+    """The rows of all models that have checks, with at least their checked columns."""
+    staging = {f"{feed.name}_staging": of_feed(parsed, feed) for feed in FEEDS}
+    return {**staging, "job_categories": job_categories(parsed), "tech_demand": demand}
+
+
 def published_keywords(warehouse: Warehouse) -> DataFrame | None:
     """The dictionary that the stored demand table was built with, or None before the first full build."""
     return warehouse.published(KEYWORDS_TABLE, schemas.KEYWORDS)
@@ -63,14 +76,15 @@ def check_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataF
 def build_models(warehouse: Warehouse, history: DataFrame, keywords: DataFrame) -> DataFrame:
     """Publish and check all five models. Returns a row for each: kind, row_count, checks and failed_checks."""
     keywords = materialize(keywords)
-    rebuild_demand(warehouse, history, Dictionary(keywords))
-    models = {
-        "keywords": warehouse.publish(KEYWORDS_TABLE, keywords),
-        **view_models(history),
-        "tech_demand": warehouse.demand().read(),
-    }
-    register_models(models)
-    checks = check_models(warehouse, {name: warehouse.spark.table(name) for name in models})
+    with parsed_for_models(history) as parsed:
+        rebuild_demand(warehouse, parsed, Dictionary(keywords))
+        models = {
+            "keywords": warehouse.publish(KEYWORDS_TABLE, keywords),
+            **view_models(history, warehouse.feeds()),
+            "tech_demand": warehouse.demand().read(),
+        }
+        register_models(models)
+        checks = check_models(warehouse, checked_models(parsed, models["tech_demand"]))
     unchecked = models["keywords"].agg(F.lit("keywords").alias("model"), F.count("*").alias("rows_checked"))
     return (
         checks.unionByName(unchecked, allowMissingColumns=True)
@@ -94,6 +108,15 @@ def backfill(warehouse: Warehouse, loads: DataFrame, dictionary: Dictionary) ->
     return compare_demand(before, demand.read(days))
 
 
+def latest_demand(history: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """The demand of the newest day that has any, counted from that day's payloads alone."""
+    for day in reversed(distinct_days(history)):
+        demand = materialize(daily_demand(history.where(F.col("snapshot_date") == day), dictionary))
+        if not demand.isEmpty():
+            return demand
+    return daily_demand(history.limit(0), dictionary)
+
+
 def latest_report(warehouse: Warehouse) -> DemandReport:
     """The report on the newest day of the stored demand table. No older day is read."""
     demand = warehouse.demand()
@@ -103,3 +126,7 @@ def latest_report(warehouse: Warehouse) -> DemandReport:
             return DemandReport.of(rows)
     logger.warning("There is no demand yet: ingest postings and build the models first")
     return DemandReport.of(demand.read([]))
+
+
+def publish_report(warehouse: Warehouse) -> None:
+    warehouse.publish(REPORT_TABLE, latest_report(warehouse).combined())

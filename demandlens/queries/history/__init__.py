@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlens.analytics import feed_health
 from demandlens.feeds import ARRAY, PAGED, Feed
 from demandlens.operators.audits import audit_raw_tables
+from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.registry import attach_registry, unregistered_sources
 from demandlens.operators.upsert import count_changes, incoming_from_loads
 from demandlens.plans.backups import describe_history, restore_drill
 from demandlens.plans.ingest import ingest
 from demandlens.plans.loading import apply_loads
 from demandlens.plans.notices import report_problems
+from demandlens.plans.onboarding import load_and_credit, register_sources
+from demandlens.plans.reconciliation import reconcile
 from demandlens.queries.inputs import new_warehouse, ready_to_ingest, titled_snapshots, warehouse_copy
 from demandlens.scratch import scratch_path
-from demandlens.sources.dataset import Dataset
+from demandlens.sources.dataset import Dataset, stack_feeds
 from demandlens.sources.day_table import distinct_days
+from demandlens.sources.registry import read_registry_csv, write_registry_csv
 
 
 def _ingested(data: Dataset, feed: Feed) -> DataFrame:
@@ -97,3 +101,18 @@ def backup_and_restore_history(spark: SparkSession, data_dir: str, key: bytes |
     """A restore drill: back the history up, by default under a throwaway key, and describe what comes back."""
     history, path = Dataset(spark, data_dir).history(), scratch_path(spark, "backup")
     return describe_history(restore_drill(history, path, key or secrets.token_bytes(32), new_warehouse(spark)))
+
+
+def onboard_registered_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every registered source its own history and apply the waiting loads: counts and credits per feed and day."""
+    data, file = Dataset(spark, data_dir), scratch_path(spark, "registry")
+    write_registry_csv(data.registry(), file)
+    warehouse = warehouse_copy(data)
+    register_sources(warehouse, read_registry_csv(spark, file))
+    return load_and_credit(warehouse, data.loads(), Dictionary(data.keywords()))
+
+
+def reconcile_landed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that landed but were never stored, were stored differently, or are stored without having landed."""
+    data = Dataset(spark, data_dir)
+    return stack_feeds(lambda feed: reconcile(data.responses(feed), data.snapshots(feed), feed))

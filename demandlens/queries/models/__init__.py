@@ -7,18 +7,21 @@ from demandlens.operators import tags
 from demandlens.operators.audits import audit_models
 from demandlens.operators.demand import daily_demand, in_reading_order
 from demandlens.operators.dictionary import Dictionary
-from demandlens.operators.report import headline_figures, latest_day, rank_demand
+from demandlens.operators.report import headline_figures, rank_demand
 from demandlens.operators.staging import stage
 from demandlens.plans.daily import daily_run
-from demandlens.plans.models import backfill, build_models, latest_report, rebuild_demand, view_models
-from demandlens.queries.inputs import (
-    counted_demand,
-    counted_warehouse,
-    history_and_dictionary,
-    new_warehouse,
-    ready_to_ingest,
+from demandlens.plans.models import (
+    backfill,
+    build_models,
+    checked_models,
+    latest_demand,
+    latest_report,
+    parsed_for_models,
+    rebuild_demand,
 )
-from demandlens.scratch import scratch_path
+from demandlens.plans.star import StarSchema
+from demandlens.queries.inputs import counted_warehouse, history_and_dictionary, new_warehouse, ready_to_ingest
+from demandlens.scratch import materialize, scratch_path
 from demandlens.sources.dataset import Dataset
 from demandlens.sources.keywords import read_keywords_csv, write_keywords_csv
 from demandlens.sources.warehouse import Warehouse
@@ -63,7 +66,7 @@ def latest_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_latest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's whole ranking, 'other' included, where the report shows only the top technologies."""
-    return rank_demand(latest_day(counted_demand(spark, data_dir))).orderBy("position")
+    return rank_demand(latest_demand(*history_and_dictionary(spark, data_dir))).orderBy("position")
 
 
 def sort_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +82,8 @@ def dictionary_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 not-null checks on the staging, bridge and demand models."""
     history, dictionary = history_and_dictionary(spark, data_dir)
-    return audit_models({**view_models(history), "tech_demand": daily_demand(history, dictionary)})
+    with parsed_for_models(history) as parsed:
+        return materialize(audit_models(checked_models(parsed, daily_demand(parsed, dictionary))))
 
 
 def build_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +106,10 @@ def backfill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     dictionary = Dictionary(data.keywords())
     return backfill(counted_warehouse(data, dictionary), data.loads(), dictionary)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and check the fact of sightings with its dimensions, and return it joined back to them."""
+    star = StarSchema(new_warehouse(spark))
+    star.update(*history_and_dictionary(spark, data_dir), Dataset(spark, data_dir).registry())
+    return star.joined()

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from importlib.resources import files
 
-# The columns that a query's SQL leaves out: JSON text of free formatting, and values of the t distribution.
+# The columns that a query's SQL leaves out: freely formatted JSON, assigned keys, and values of the t distribution.
 BEYOND_SQL = {
     "scan_paged_feed": ["record"],
     "scan_array_feed": ["record"],
@@ -12,6 +12,7 @@ BEYOND_SQL = {
     "ingest_array_feed": ["payload"],
     "incremental_paged_ingest": ["payload"],
     "incremental_array_ingest": ["payload"],
+    "build_star_schema": ["posting_key", "company_key"],
     "salary_significance": ["p_value", "adjusted_p", "significant"],
 }
 

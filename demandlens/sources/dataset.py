@@ -1,6 +1,7 @@
 """A folder of input tables, each a Parquet file or folder called `<name>.parquet`."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandlens import schemas
-from demandlens.feeds import FEEDS, Feed
+from demandlens.feeds import FEEDS, Feed, built_in
 from demandlens.session import configure
 from demandlens.sources.files import Location
 
+FURTHER_FEEDS = "_feeds"
+
 
 def response_schema(feed: Feed) -> str:
     """The schema of a feed's recorded answers."""
@@ -23,9 +26,24 @@ def stream_schema(schema: str) -> StructType:
     return StructType(sorted(StructType.fromDDL(schema), key=lambda field: field.name == "snapshot_date"))
 
 
-def stack_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
-    """The rows of every feed in one table, led by a `feed` column. A filter on it skips the other feeds' scans."""
-    return reduce(DataFrame.unionByName, (rows_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS))
+def feeds_in(folder: Location) -> list[Feed]:
+    """The built-in feeds, and the further ones that a warehouse in this folder has been given."""
+    notes = (note.read_text() for note in (folder / FURTHER_FEEDS).children())
+    further = sorted(json.loads(note) for note in notes if note)
+    return [*FEEDS, *(built_in(format_name).named(name) for name, format_name in further)]
+
+
+def stack_feeds(rows_of: Callable[[Feed], DataFrame], feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The rows of every feed in one table, led by a `feed` column. A filter on it skips the other feeds' scans.
+
+    With further feeds among them, a `format` column names the built-in feed whose payloads each row's are like.
+    """
+
+    def labelled(feed: Feed) -> DataFrame:
+        rows = rows_of(feed).select(F.lit(feed.name).alias("feed"), "*")
+        return rows.withColumn("format", F.lit(feed.format.name)) if len(feeds) > len(FEEDS) else rows
+
+    return reduce(DataFrame.unionByName, map(labelled, feeds))
 
 
 class Dataset:
@@ -38,15 +56,15 @@ class Dataset:
 
     def snapshots(self, feed: Feed) -> DataFrame:
         """A feed's history: one row per posting and day."""
-        return self._read(f"{feed.name}_snapshots", schemas.EXPORTED_SNAPSHOTS)
+        return self._read(f"{feed.identifier}_snapshots", schemas.EXPORTED_SNAPSHOTS)
 
     def history(self) -> DataFrame:
         """The snapshots of all feeds."""
-        return stack_feeds(self.snapshots)
+        return stack_feeds(self.snapshots, feeds_in(Location(self.spark, self.folder)))
 
     def responses(self, feed: Feed) -> DataFrame:
         """Every answer that a feed gave, failed attempts included."""
-        return self._read(f"{feed.name}_responses", response_schema(feed))
+        return self._read(f"{feed.identifier}_responses", response_schema(feed))
 
     def loads(self) -> DataFrame:
         """Normalized records that wait to be stored."""

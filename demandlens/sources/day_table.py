@@ -3,17 +3,20 @@
 import json
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandlens.session import side_by_side
 from demandlens.sources.files import Location
 
 Days = Collection[date] | None
 
 _SUMMARY_WRITERS = 64
 _BUILT = "_built"
+_EMPTIED = "_emptied"
 
 
 def distinct_days(rows: DataFrame, day_column: str = "snapshot_date") -> list[date]:
@@ -41,7 +44,7 @@ class DayTable:
     """A Parquet table with a declared schema and one partition per day. It takes one writer at a time.
 
     Spark replaces a partition by dropping it and moving the new files in, so a stop between the two would lose the
-    day. Stored days are therefore replaced from a complete staged copy, which `recover` can publish again.
+    day. Stored days are therefore replaced from a complete staged copy, whose publishing `recover` can finish.
     """
 
     def __init__(
@@ -66,7 +69,7 @@ class DayTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Meant for an empty one, or one that can be rebuilt from others."""
-        writer = self._writer(self._clustered(rows)).option("partitionOverwriteMode", "static")
+        writer = self._writer(self.by_day(rows)).option("partitionOverwriteMode", "static")
         writer.parquet(self.location.path, mode="overwrite")
         (self.location / _BUILT).write_text("")
 
@@ -76,24 +79,25 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones. A stop can leave copies, so readers must tolerate them."""
-        self._writer(self._clustered(rows)).parquet(self.location.path, mode="append")
+        self._writer(self.by_day(rows)).parquet(self.location.path, mode="append")
 
     def rewrite(self, days: Iterable[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `days` by `change(those rows)`, which must lie on the same days.
 
-        Other days are neither read nor written.
+        Other days are neither read nor written. Stored rows come day by day and are not shuffled; `change` should pass
+        the rows that it adds through `by_day`.
         """
         self.recover()
         days = set(days)
         if not days:
             return
-        rows = self._clustered(change(self.read(days)), single_day=len(days) == 1)
+        writer = self._writer(change(self.read(days)))
         at_stake = sorted(days.intersection(self.days()))
         if not at_stake:
-            self._overwrite_partitions(rows)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.path, mode="overwrite")
             return
         with self._stages.temporary_folder("days", keep_on_error=True) as stage:
-            self._writer(rows).parquet(stage.path)
+            writer.parquet(stage.path)
             self._pending.write_text(json.dumps({"stage": stage.name, "days": [str(day) for day in at_stake]}))
             self.recover()
 
@@ -102,11 +106,11 @@ class DayTable:
         if days is None:
             self.overwrite(rows)
         else:
-            self.rewrite(days, lambda _: rows)
+            self.rewrite(days, lambda _: self.by_day(rows, days))
 
-    def replace_rows(self, rows: DataFrame, keys: list[str], days: Iterable[date]) -> None:
+    def replace_rows(self, rows: DataFrame, keys: list[str], days: Collection[date]) -> None:
         """Within `days`, put `rows` in the place of the stored rows that share their `keys`."""
-        self.rewrite(days, lambda stored: stored.join(rows, keys, "left_anti").unionByName(rows))
+        self.rewrite(days, lambda stored: stored.join(rows, keys, "left_anti").unionByName(self.by_day(rows, days)))
 
     def clear_day(self, day: date) -> None:
         """Overwrite the partition of a day with no rows. A day that is not stored is left alone."""
@@ -116,17 +120,16 @@ class DayTable:
 
     def recover(self) -> None:
         """Publish the staged days of a rewrite that has not finished, if there is one."""
-        note = self._pending.read_text()
-        if not note:
-            return
-        pending = json.loads(note)
-        stage = self._stages / pending["stage"]
-        if not stage.exists():
-            raise FileNotFoundError(f"The staged days of an unfinished write are gone: {stage.path}")
-        self._overwrite_partitions(self._read(stage))
-        for day in set(map(date.fromisoformat, pending["days"])).difference(self._days_in(stage)):
-            self._empty_partition(day)
-        self._pending.write_text("")
+        if note := self._pending.read_text():
+            self._overwrite_partitions(json.loads(note))
+            self._pending.write_text("")
+
+    def by_day(self, rows: DataFrame, days: Days = None) -> DataFrame:
+        """Arrange new rows so that tasks do not write a small file for every day. A single day needs no shuffle."""
+        rows = rows.select(*self.schema.names)
+        if self._small_days:
+            return rows.repartition(min(self.spark.sparkContext.defaultParallelism, _SUMMARY_WRITERS), self.day_column)
+        return rows if days is not None and len(days) == 1 else rebalance_by_day(rows, self.day_column)
 
     def _days_in(self, folder: Location) -> list[date]:
         return partition_days(folder, self.day_column)
@@ -134,6 +137,7 @@ class DayTable:
     def _partition(self, folder: Location, day: date) -> str:
         return f"{folder.path}/{self.day_column}={day.isoformat()}"
 
+    @cached_property
     def _no_rows(self) -> DataFrame:
         return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
 
@@ -143,22 +147,27 @@ class DayTable:
         else:
             paths = [self._partition(folder, day) for day in sorted(set(days).intersection(self._days_in(folder)))]
         if not paths:
-            return self._no_rows()
+            return self._no_rows.select("*")
         reader = self.spark.read.schema(self.schema).option("basePath", folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def _clustered(self, rows: DataFrame, single_day: bool = False) -> DataFrame:
-        """Keep tasks from writing a small file for every day. The usual load of a single day needs no such shuffle."""
-        rows = rows.select(*self.schema.names)
-        if self._small_days:
-            return rows.repartition(min(self.spark.sparkContext.defaultParallelism, _SUMMARY_WRITERS), self.day_column)
-        return rows if single_day else rebalance_by_day(rows, self.day_column)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.day_column)
+        return rows.select(*self.schema.names).write.partitionBy(self.day_column)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.location.path, mode="overwrite")
+    def _overwrite_partitions(self, pending: dict) -> None:
+        """Empty the days at stake, then move the staged files in as they are. Either step can be taken up again."""
+        stage = self._stages / pending["stage"]
+        if not stage.exists():
+            raise FileNotFoundError(f"The staged days of an unfinished write are gone: {stage.path}")
+        if not (stage / _EMPTIED).exists():
+            at_stake = map(date.fromisoformat, pending["days"])
+            side_by_side(self.spark, *(partial(self._empty_partition, day) for day in at_stake))
+            (stage / _EMPTIED).write_text("")
+        for day in self._days_in(stage):
+            partition = Location(self.spark, self._partition(self.location, day))
+            partition.make_folder()
+            for file in Location(self.spark, self._partition(stage, day)).children():
+                file.move_into(partition)
 
     def _empty_partition(self, day: date) -> None:
-        self._no_rows().drop(self.day_column).write.parquet(self._partition(self.location, day), mode="overwrite")
+        self._no_rows.drop(self.day_column).write.parquet(self._partition(self.location, day), mode="overwrite")

@@ -42,6 +42,15 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def children(self) -> list["Location"]:
+        return [self / name for name in self.names()]
+
+    def move_into(self, folder: "Location") -> None:
+        """Move this file into a folder that has none of its name."""
+        target = folder / self.name
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} into {folder.path}")
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

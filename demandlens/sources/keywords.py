@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens import schemas
-
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+from demandlens.sources.csv_files import read_csv, write_csv
 
 # The starter dictionary: a technology's name, the keyword that boards use for it in tags, and its group.
 STARTER_KEYWORDS = (
@@ -78,11 +77,9 @@ def starter_keywords(spark: SparkSession) -> DataFrame:
 
 def read_keywords_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a dictionary as three text columns. A wrong header or a malformed line fails the read."""
-    # With a null marker other than the empty text, an empty field reads as null and a quoted one ("") as empty.
-    reader = spark.read.schema(schemas.KEYWORDS).options(**_CSV, nullValue="\0")
-    return reader.csv(str(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return read_csv(spark, path, schemas.KEYWORDS)
 
 
 def write_keywords_csv(keywords: DataFrame, path: str) -> None:
     """Export a dictionary for editing, to a folder that does not exist yet."""
-    keywords.select("technology", "keyword", "tech_group").write.options(**_CSV).csv(str(path))
+    write_csv(keywords, path, schemas.KEYWORDS)

@@ -49,6 +49,6 @@ class Landing:
         return reader.json(self._folder(feed).path, stream_schema(response_schema(feed)))
 
     def _folder(self, feed: Feed) -> Location:
-        folder = self.root / feed.name
+        folder = self.root / feed.identifier
         folder.make_folder()
         return folder

@@ -1,11 +1,13 @@
 """The warehouse: one folder that holds the stored history and every table built from it."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens import schemas
 from demandlens.feeds import FEEDS, Feed
 from demandlens.session import configure
-from demandlens.sources.dataset import stack_feeds
+from demandlens.sources.dataset import FURTHER_FEEDS, feeds_in, stack_feeds
 from demandlens.sources.day_table import Days, DayTable
 from demandlens.sources.files import Location
 
@@ -30,13 +32,27 @@ class Warehouse:
         for feed in FEEDS:
             self.snapshots(feed).location.make_folder()
 
+    def feeds(self) -> list[Feed]:
+        """The feeds that have a history here."""
+        return feeds_in(self.root)
+
+    def add_feeds(self, *feeds: Feed) -> None:
+        """Give each feed a history, empty at first, unless it has one."""
+        formats = {feed.name: feed.format for feed in self.feeds()}
+        for feed in feeds:
+            if formats.get(feed.name, feed.format) is not feed.format:
+                raise ValueError(f"The history of feed {feed.name!r} is in the {formats[feed.name].name} format")
+            if feed.name not in formats:
+                self.snapshots(feed).location.make_folder()
+                (self.root / FURTHER_FEEDS / feed.identifier).write_text(json.dumps([feed.name, feed.format.name]))
+
     def snapshots(self, feed: Feed) -> DayTable:
         """A feed's raw history: one row per posting and day."""
-        return self.day_table(f"{feed.name}_snapshots", schemas.SNAPSHOTS)
+        return self.day_table(f"{feed.identifier}_snapshots", schemas.SNAPSHOTS)
 
     def history(self, days: Days = None) -> DataFrame:
         """The snapshots of all feeds, whole or for the given days."""
-        return stack_feeds(lambda feed: self.snapshots(feed).read(days))
+        return stack_feeds(lambda feed: self.snapshots(feed).read(days), self.feeds())
 
     def staged_history(self) -> DayTable:
         """The history of all feeds in typed columns, from which an analysis reads only the few that it needs."""
@@ -44,11 +60,11 @@ class Warehouse:
 
     def run_log(self, feed: Feed) -> DayTable:
         """The outcome and row counts of each ingested run."""
-        return self.day_table(f"{feed.name}_runs", schemas.RUN_LOG)
+        return self.day_table(f"{feed.identifier}_runs", schemas.RUN_LOG)
 
     def rejected(self, feed: Feed) -> DayTable:
         """The records that failed validation, as they were sent."""
-        return self.day_table(f"{feed.name}_rejected", schemas.REJECTED)
+        return self.day_table(f"{feed.identifier}_rejected", schemas.REJECTED)
 
     def demand(self) -> DayTable:
         """Distinct postings per day and technology."""
@@ -77,6 +93,15 @@ class Warehouse:
         location = self._location(name)
         return self.spark.read.schema(schema).parquet(location.path) if (location / "_SUCCESS").exists() else None
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that only ever grows."""
+        rows.write.parquet(self._location(name).path, mode="append")
+
+    def table(self, name: str, schema: str) -> DataFrame:
+        """Whatever rows the table `name` has, which are none if it was never written."""
+        location = self._location(name)
+        return self.spark.read.schema(schema).parquet(*([location.path] if location.exists() else []))
+
     def state(self, job: str) -> Location:
         """Where a restartable job keeps its progress."""
         return self.root / "state" / job

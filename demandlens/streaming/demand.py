@@ -7,6 +7,7 @@ from demandlens.operators.dictionary import Dictionary
 from demandlens.operators.upsert import incoming_from_loads, settle_keys
 from demandlens.plans.loading import upsert_feeds
 from demandlens.plans.models import rebuild_demand, refresh_demand
+from demandlens.scratch import working_table
 from demandlens.sources.day_table import DayTable, distinct_days
 from demandlens.sources.warehouse import Warehouse
 from demandlens.streaming.runner import run_stream
@@ -26,10 +27,11 @@ def demand_stream(warehouse: Warehouse, loads: DataFrame, dictionary: Dictionary
         rebuild_demand(warehouse, warehouse.history(), dictionary)
 
     def on_batch(batch: DataFrame) -> None:
-        arrived = incoming_from_loads(batch)
+        arrived = incoming_from_loads(batch, warehouse.feeds())
         days = distinct_days(arrived)
         log.append(arrived)
-        upsert_feeds(warehouse, settle_keys(log.read(days), arrived, "feed"))
+        with working_table(settle_keys(log.read(days), arrived, "feed")) as winners:
+            upsert_feeds(warehouse, winners)
         refresh_demand(warehouse, dictionary, days)
 
     run_stream(loads, state, on_batch, interval)

@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame
 from demandlens import schemas
 from demandlens.feeds import Feed
 from demandlens.operators import records
-from demandlens.operators.upsert import incoming_from_records, merge_snapshots, settle_keys
-from demandlens.plans.ingest import admit_runs, check_responses, describe_runs, record_runs, set_rejects_aside
+from demandlens.operators.upsert import incoming_from_records, settle_keys
+from demandlens.plans.ingest import (
+    admit_runs,
+    check_responses,
+    describe_runs,
+    logged_days,
+    of_runs,
+    record_runs,
+    set_rejects_aside,
+)
+from demandlens.plans.loading import upsert
 from demandlens.schemas import RESPONSE_KEY, SNAPSHOT_KEY
 from demandlens.scratch import materialize, working_table
 from demandlens.session import side_by_side
@@ -36,7 +45,7 @@ class _FeedStream:
 
     def __init__(self, warehouse: Warehouse, feed: Feed) -> None:
         self.warehouse, self.feed = warehouse, feed
-        self.state = warehouse.state(f"ingest_{feed.name}")
+        self.state = warehouse.state(f"ingest_{feed.identifier}")
         self.history = warehouse.snapshots(feed)
         self.record_log = DayTable(self.state / "records", _RECORD_LOG)
         self.answer_log = DayTable(self.state / "answers", _ANSWER_LOG)
@@ -55,14 +64,14 @@ class _FeedStream:
         """Every valid record loads; of each key that arrived, the last fetched one ever seen wins."""
         days = distinct_days(arrived)
         self.record_log.append(arrived)
-        winners = settle_keys(self.record_log.read(days), arrived)
-        self.history.rewrite(days, lambda stored: merge_snapshots(stored, winners))
+        upsert(self.history, settle_keys(self.record_log.read(days), arrived), days)
 
     def _settle_runs(self, checked: DataFrame, arrived: DataFrame) -> None:
         """Gate the runs that received an answer anew, and settle the keys of all their records.
 
         A late answer can complete a run, but it can also displace a page and so spoil a run that has been loaded.
-        Its keys then fall back to another run that passed, or else to the rows that it had displaced.
+        Its keys then fall back to another run that passed, or else to the rows that it had displaced. Of the logs, only
+        the days of these runs and of their rivals are read.
         """
         side_by_side(
             self.warehouse.spark,
@@ -70,14 +79,14 @@ class _FeedStream:
             lambda: self.answer_log.append(records.summarize_responses(checked, self.feed)),
         )
         touched_runs = materialize(checked.select("run_id").distinct())
-        answers = self.answer_log.read()
-        days = distinct_days(answers.join(touched_runs, "run_id", "left_semi"))
+        days = logged_days(self.warehouse, self.feed, touched_runs).union(distinct_days(checked))
         rivals = materialize(self.answer_log.read(days).select("run_id").distinct())
-        verdicts, pages = admit_runs(answers.join(rivals, "run_id", "left_semi"), self.feed)
+        answers = self.answer_log.read(days | logged_days(self.warehouse, self.feed, rivals))
+        verdicts, pages = admit_runs(of_runs(answers, rivals), self.feed)
 
         logged = self.record_log.read(days)
         admitted = logged.join(pages, RESPONSE_KEY, "left_semi")
-        keys = materialize(logged.join(touched_runs, "run_id", "left_semi").select(*SNAPSHOT_KEY).distinct())
+        keys = materialize(of_runs(logged, touched_runs).select(*SNAPSHOT_KEY).distinct())
         self.history.recover()
         self._remember_displaced(admitted, days)
         originals = self.displaced.read(days).join(keys, SNAPSHOT_KEY, "left_semi")
@@ -86,12 +95,11 @@ class _FeedStream:
             return stored.join(originals, SNAPSHOT_KEY, "left_anti").unionByName(originals.dropna(subset="payload"))
 
         changed = verdicts.join(touched_runs, "run_id", "left_semi")
-        runs = describe_runs(changed, self.displaced.read(days).dropna(subset="payload"), admitted)
-        winners = settle_keys(admitted, keys)
-        self.history.rewrite(distinct_days(originals), lambda stored: merge_snapshots(restored(stored), winners))
+        runs = materialize(describe_runs(changed, self.displaced.read(days).dropna(subset="payload"), admitted))
+        upsert(self.history, settle_keys(admitted, keys), distinct_days(originals), prepare=restored)
         record_runs(self.warehouse, self.feed, runs, days)
 
-    def _remember_displaced(self, admitted: DataFrame, days: list[date]) -> None:
+    def _remember_displaced(self, admitted: DataFrame, days: set[date]) -> None:
         """Before a key is first written, note the row it had, or a row without payload if it had none."""
         claimed = admitted.select(*SNAPSHOT_KEY).distinct().join(self.displaced.read(days), SNAPSHOT_KEY, "left_anti")
         self.displaced.append(claimed.join(self.history.read(days), SNAPSHOT_KEY, "left"))
@@ -103,5 +111,6 @@ def ingest_stream(warehouse: Warehouse, feed: Feed, responses: DataFrame, interv
     Rejected records are set aside once each. Paged runs are held back until they are complete and valid, and the run
     log shows where each of them stands.
     """
+    warehouse.add_feeds(feed)
     stream = _FeedStream(warehouse, feed)
     run_stream(responses, stream.state, stream.on_batch, interval)
