@@ -77,6 +77,35 @@ def test_array_ingest_by_day_sets_rejects_aside_and_is_harmless_to_repeat(wareho
     assert (raw_id, bad_fields, json.loads(record)) == ("12", ["guid", "tags"], reject)
 
 
+@pytest.mark.parametrize("step", ["upsert", "record_runs"])
+def test_stopped_ingest_is_finished_with_its_true_counts(warehouse, landing, monkeypatch, step):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    land(landing, ARRAY, answer([array_record("a"), array_record("b")]), answer([array_record("a")], "next", on=1))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(f"demandlens.plans.ingest.{step}", stop)
+        ingest(warehouse, landing, ARRAY, [day(0)])
+    ingest(warehouse, landing, ARRAY)
+    assert tuples(warehouse.run_log(ARRAY).read(), "run_id", "inserted", "updated") == [("next", 1, 0), ("run", 2, 0)]
+    assert warehouse.history().count() == 3
+
+
+def test_run_with_pages_on_two_days_loads_with_the_second(warehouse, landing):
+    land(
+        landing,
+        PAGED,
+        page("night", 0, [paged_record("a"), paged_record("b")], 3, hour=22),
+        page("later", 0, [paged_record("b")], 1, hour=23),
+        page("night", 2, [paged_record("c")], 3, on=1),
+    )
+    for on in (0, 1):
+        ingest(warehouse, landing, PAGED, [day(on)])
+    stored = tuples(warehouse.history(), "source_job_id", "snapshot_date", "run_id")
+    assert stored == [("a", day(0), "night"), ("b", day(0), "later"), ("c", day(1), "night")]
+    assert tuples(warehouse.run_log(PAGED).read(), "status", "inserted") == [("passed", 1)] * 3
+
+
 def test_ingest_without_records_leaves_the_history_alone(spark, warehouse, landing):
     import_history(warehouse, history_of(spark, [sighting("array", "a", 0)]))
     before = data_files(warehouse.snapshots(ARRAY).location.path)

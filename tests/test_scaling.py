@@ -7,17 +7,23 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from demandlens import schemas
 from demandlens.analytics.duplicates import duplicate_clusters
+from demandlens.operators import joins
 from demandlens.operators.components import connected_components
 from demandlens.operators.demand import daily_demand
-from demandlens.operators.joins import broadcast_if_small, with_group_values
+from demandlens.operators.joins import broadcast_if_small, look_up, with_group_values
 from demandlens.operators.ordering import exact_quantiles, with_position
+from demandlens.plans.ingest import of_runs
+from demandlens.plans.loading import apply_loads, import_history
 from demandlens.queries import feeds, history, market, models, postings
 from demandlens.queries.inputs import history_and_dictionary
 from demandlens.scratch import shared_folder
-from tests.support.rows import frame, history_of, sighting, tuples
+from tests.support.comparison import assert_same_table
+from tests.support.rows import frame, history_of, instant, load, sighting, tuples
 
 
 def physical_plan(rows):
@@ -34,6 +40,77 @@ def no_small_data_shortcuts(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def no_broadcasts(no_small_data_shortcuts, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def stored_steps(spark, monkeypatch):
+    """The DataFrames that get written or checkpointed."""
+    steps, frame_type = [], type(spark.range(0))
+    parquet, checkpoint = DataFrameWriter.parquet, frame_type.checkpoint
+
+    def record_write(writer, *args, **options):
+        steps.append(writer._df)
+        parquet(writer, *args, **options)
+
+    def record_checkpoint(rows):
+        steps.append(rows.select("*"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_write)
+    monkeypatch.setattr(frame_type, "checkpoint", record_checkpoint)
+    return steps
+
+
+def shuffles_of(rows, column):
+    """The parts of the plan that end in a shuffle of `column`."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    waiting, found = [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], []
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange" and f"{column}:" in node.schema().catalogString():
+            found.append(node.toString())
+    return found
+
+
+@pytest.mark.parametrize(
+    "query, tables",
+    [
+        (models.audit_not_null, 2),
+        (models.build_demand_models, 2),
+        (feeds.scan_paginated_source, 1),
+        (feeds.limit_feed_prefix, 1),
+        (feeds.normalize_paged_feed, 1),
+    ],
+)
+def test_each_table_is_parsed_once_over_all_steps(spark, odd_dir, stored_steps, query, tables):
+    stored_steps.append(query(spark, odd_dir))
+    assert sum(physical_plan(step).count("from_json(") for step in stored_steps) == tables
+
+
+def test_latest_ranking_parses_only_the_latest_day(spark, sample_dir, stored_steps):
+    stored_steps.append(models.rank_latest_demand(spark, sample_dir))
+    scans = re.findall(r"FileScan.*payload.*", "\n".join(map(physical_plan, stored_steps)))
+    assert len(scans) == 2 and all("EqualTo(snapshot_date," in scan for scan in scans)
+
+
+def test_only_the_bodies_of_repeated_answers_are_shuffled(spark, sample_dir):
+    (shuffle,) = shuffles_of(feeds.normalize_paged_feed(spark, sample_dir), "first")
+    assert "LeftSemi" in shuffle and not shuffles_of(feeds.validate_strict(spark, sample_dir), "body")
+
+
+def test_small_load_shuffles_no_stored_payload_and_encodes_its_days_once(spark, warehouse, stored_steps):
+    import_history(warehouse, history_of(spark, [sighting("paged", job_id, on) for job_id in "ab" for on in (0, 1)]))
+    stored_steps.clear()
+    apply_loads(warehouse, frame(spark, [load("paged", "a", on, instant(5)) for on in (0, 1)], schemas.LOADS))
+    (write,) = [step for step in stored_steps if "FileScan" in physical_plan(step)]
+    shuffles = shuffles_of(write, "payload")
+    assert shuffles and not any(re.search("FileScan.*payload", shuffle) for shuffle in shuffles)
+
+
 def test_demand_parses_each_payload_once_and_needs_no_join(spark, sample_dir):
     plan = physical_plan(daily_demand(*history_and_dictionary(spark, sample_dir)))
     assert (plan.count("FileScan"), plan.count("from_json("), plan.count("Exchange ")) == (2, 2, 2)
@@ -44,7 +121,6 @@ def test_demand_parses_each_payload_once_and_needs_no_join(spark, sample_dir):
 @pytest.mark.parametrize(
     "query, scans",
     [
-        (feeds.normalize_paged_feed, 1),
         (models.stage_paged_feed, 1),
         (market.unexpired_demand, 2),
         (postings.posting_versions, 2),
@@ -78,6 +154,24 @@ def test_hot_group_is_spread_over_all_tasks(spark, no_small_data_shortcuts):
     assert len(per_task) == 8 and max(per_task)[0] < 4_000
 
 
+@pytest.mark.parametrize(
+    "how, expected", [("inner", 18_002), ("left", 20_000), ("left_semi", 18_002), ("of_runs", 18_002)]
+)
+def test_dominant_key_is_looked_up_in_even_tasks(spark, no_broadcasts, how, expected):
+    rows = spark.range(20_000).toDF("response_id").withColumn("run_id", F.greatest("response_id", F.lit(18_000)))
+    runs = spark.range(17_999, 18_002).toDF("run_id")
+    joined = of_runs(rows, runs) if how == "of_runs" else look_up(rows, runs, ["run_id"], ["response_id"], how)
+    per_task = [count for (count,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert (len(per_task), sum(per_task)) == (8, expected) and max(per_task) < 4_000
+
+
+@pytest.mark.parametrize("query", [market.tag_centrality, postings.duplicate_posting_clusters])
+def test_salted_joins_give_the_same_results_as_broadcasts(spark, odd_dir, monkeypatch, query):
+    expected = query(spark, odd_dir).toArrow()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    assert_same_table(query(spark, odd_dir).toArrow(), expected)
+
+
 def test_positions_run_on_across_partitions(spark, no_small_data_shortcuts):
     numbered = with_position(spark.range(5_000).withColumn("tie", F.col("id") % 2), [F.desc("tie"), "id"])
     expected = [*range(1, 5_000, 2), *range(0, 5_000, 2)]

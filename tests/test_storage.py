@@ -13,6 +13,7 @@ from demandlens.plans.backups import back_up_history, restore_history
 from demandlens.plans.loading import apply_loads, import_history, load_records
 from demandlens.sources.backup import BackupError, read_backup, verify_restore, write_backup
 from demandlens.sources.day_table import DayTable
+from demandlens.sources.files import Location
 from demandlens.sources.warehouse import Warehouse
 from tests.support.rows import data_files, day, dicts, frame, history_of, instant, load, sighting, tuples
 
@@ -50,7 +51,8 @@ def test_load_defaults_to_today_and_one_run_id_and_takes_integer_ids(spark, ware
 
 
 def test_empty_load_writes_nothing(spark, warehouse):
-    assert tuples(load_records(warehouse, PAGED, frame(spark, [], "guid string"))) == []
+    changes = load_records(warehouse, PAGED, frame(spark, [], "guid string"), RunStamp("run", snapshot_date=day(0)))
+    assert tuples(changes) == [("run", day(0), 0, 0, 0)]
     assert apply_loads(warehouse, frame(spark, [load("forum", "a", 0, instant(0))], schemas.LOADS)) == []
     assert warehouse.snapshots(PAGED).location.names() == warehouse.snapshots(ARRAY).location.names() == []
 
@@ -86,6 +88,25 @@ def test_stop_in_the_middle_of_publishing_is_repaired_by_the_next_write(spark, w
     assert tuples(stored.read([day(1)]), "source_job_id") == [("a",), ("b",), ("c",)]
 
 
+def test_staged_files_are_published_as_they_are_even_after_a_stop_between_two(stored, monkeypatch):
+    move_into, before = Location.move_into, tuples(stored.read())
+
+    def stop_at_the_second_day(file, folder):
+        if folder.name.endswith(str(day(1))):
+            raise KeyboardInterrupt
+        move_into(file, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_into", stop_at_the_second_day)
+        stored.rewrite([day(0), day(1)], lambda rows: rows)
+    waiting = {
+        path.partition("/")[2]: content for path, content in data_files(f"{stored.location.path}/_staged").items()
+    }
+    stored.recover()
+    assert tuples(stored.read()) == before
+    assert waiting and waiting.items() <= data_files(stored.location.path).items()
+
+
 def test_cleared_day_leaves_storage_and_can_be_loaded_again(spark, warehouse, stored):
     for cleared in (day(1), day(1), day(9)):
         stored.clear_day(cleared)

@@ -1,5 +1,6 @@
 """The streams, fed in several deliveries with a restart before each."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -7,14 +8,27 @@ from pyspark.errors import StreamingQueryException
 
 from demandlens.feeds import ARRAY, PAGED
 from demandlens.operators.dictionary import Dictionary
-from demandlens.plans.loading import import_history
+from demandlens.plans.loading import apply_loads, import_history
 from demandlens.queries import streams
 from demandlens.queries.inputs import titled_snapshots
 from demandlens.queries.plain_sql import plain_sql
 from demandlens.sources.dataset import Dataset
 from demandlens.streaming import demand, ingest, postings, runner, volume
 from tests.support.comparison import assert_matches_sql, sql_rows
-from tests.support.rows import TABLE_SCHEMAS, day, dicts, frame, history_of, land, page, paged_record, sighting, tuples
+from tests.support.rows import (
+    TABLE_SCHEMAS,
+    day,
+    dicts,
+    frame,
+    history_of,
+    instant,
+    land,
+    load,
+    page,
+    paged_record,
+    sighting,
+    tuples,
+)
 
 
 def deliveries(table):
@@ -132,3 +146,49 @@ def test_stream_started_on_an_empty_landing_zone_reads_what_lands_later(spark, l
     finally:
         query.stop()
     assert tuples(spark.table("landed_later"), "run_id", "snapshot_date") == [("run", day(2))]
+
+
+def spoil_day(warehouse, on, *tables):
+    """Overwrite a day's files with made-up bytes, so that any job that reads them fails."""
+    for table in tables:
+        files = list(Path(warehouse.root.path, table).glob(f"*={day(on)}/part-*"))
+        assert files
+        for file in files:
+            file.write_bytes(b"spoilt")
+
+
+def test_paged_batch_reads_no_unrelated_day(warehouse, landing):
+    land(landing, PAGED, page("old", 0, [paged_record("a")], 1), page("open", 0, [paged_record("b")], 2, on=1))
+    ingest.ingest_stream(warehouse, PAGED, landing.stream(PAGED))
+    spoil_day(warehouse, 0, "paged_snapshots.parquet", *(f"state/ingest_paged/{log}" for log in ("answers", "records")))
+    land(landing, PAGED, page("open", 1, [paged_record("c")], 2, on=2))
+    ingest.ingest_stream(warehouse, PAGED, landing.stream(PAGED))
+    assert tuples(warehouse.history([day(1), day(2)]), "source_job_id") == [("b",), ("c",)]
+
+
+def test_new_postings_batch_reads_no_unrelated_day(spark, warehouse, tmp_path):
+    def after(on, *job_ids):
+        loads = deliver(
+            spark, tmp_path, "load_batches", [load("paged", name, on, instant(on)) for name in job_ids]
+        ).loads()
+        return tuples(
+            postings.new_postings_stream(warehouse, loads, warehouse.history).read([day(on)]), "source_job_id"
+        )
+
+    import_history(warehouse, history_of(spark, [sighting("paged", "old", 0)]))
+    assert after(0, "old", "first") == [("first",)]
+    spoil_day(warehouse, 0, "paged_snapshots.parquet", "new_postings.parquet")
+    apply_loads(warehouse, frame(spark, [load("paged", "stored since", 1, instant(1))], TABLE_SCHEMAS["load_batches"]))
+    assert after(2, "old", "stored since", "second") == [("second",)]
+
+
+def test_spells_batch_reads_no_unrelated_day_and_keeps_late_rows(spark, warehouse, tmp_path):
+    def after(*listed):
+        data = deliver(spark, tmp_path, "paged_snapshots", [sighting("paged", job_id, on) for job_id, on in listed])
+        return postings.listing_spells_stream(warehouse, data.history())
+
+    deliver(spark, tmp_path, "array_snapshots", [])
+    after(("old", 0), ("a", 1), ("a", 7))
+    spoil_day(warehouse, 0, "listing_spells.parquet")
+    spells = after(("a", 4)).read([day(on) for on in range(1, 9)])
+    assert tuples(spells, "spell_start", "spell_end", "sightings") == [(day(1), day(7), 3)]
