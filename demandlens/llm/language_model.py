@@ -22,7 +22,9 @@ from demandlens.scratch import materialize
 
 _BYTES_PER_TOKEN = 6
 _END_SPELLING = "\n"
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def _encode(batch: pa.RecordBatch) -> Content:

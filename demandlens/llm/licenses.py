@@ -24,7 +24,8 @@ CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "propriet
 LEGAL_TERMS = r"licen[sc]|copyright|rights|permi[st]|warrant|distribut|domain|commons|endorse|advertis|gpl|\bcc[\s0-]"
 
 _SENTENCE_END = r"(?<!\b[vV])[.!?]\s|\n[ \t\r#*/;-]*\n"
-_UNDER = r"(?<!not )\b(?:(?:licensed|released|distributed|available|published|provided|modify it) under|license identifier) "
+_GRANTING = "licensed|released|distributed|available|published|provided|modify it"
+_UNDER = rf"(?<!not )\b(?:(?:{_GRANTING}) under|license identifier) "
 _GRANT = _UNDER + r"(?:the terms of )?(?:the |an? )?"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _GPL = _GRANT + r"(?:gnu )?(?:general public license|gpl)"

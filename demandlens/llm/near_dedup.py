@@ -86,12 +86,13 @@ def _grid_tiles(members: DataFrame, open_buckets: DataFrame) -> DataFrame:
     """Tiles that pair each block of strays, the members outside a bucket's `main` component, with every block."""
     strays, block, other = F.col("stray_blocks"), F.col("block"), F.col("other")
     is_stray = F.col("component") != F.col("main")
+    blocks_to_meet = strays + F.when(is_stray, F.col("main_blocks")).otherwise(0)
     placed = join_skewed(members, open_buckets, ["bucket"], "open_load").select(
         "bucket",
         "doc_id",
         "component",
         F.when(is_stray, _block("stray_blocks")).otherwise(strays + _block("main_blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), strays - 1 + F.when(is_stray, F.col("main_blocks")).otherwise(0))).alias("other"),
+        F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)).alias("other"),
     )
     return placed.withColumns(
         {
@@ -163,7 +164,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     differ, a hash of the texts picks the one that counts. Rows with a null doc_id are left out.
     """
     classes = _classify(docs, minhash).withColumnRenamed("component", "component_id")
-    return classes.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    is_first = F.col("doc_id") == F.col("component_id")
+    return classes.select("doc_id", "n_shingles", "component_id", is_first.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

@@ -100,4 +100,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing_plan(with_cyclic_weights(source_sizes(sizes, F.col("size"))))
     taken = mix_sources(sizes, plan).groupBy("serial").agg(F.sum("size").alias("taken"))
     report = with_source_figures(sizes, plan, "source_size", "target").join(taken, "serial", "left")
-    return report.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+    return report.fillna(0, "taken").select("doc_id", "size", "source_size", "target", "taken", "source")

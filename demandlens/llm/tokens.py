@@ -41,7 +41,7 @@ def _splits_at_spaces(definition: dict) -> bool:
         for added in definition["added_tokens"]
     )
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not (definition["normalizer"] or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and model.get("type") == "BPE"
         and not model.get("unk_token")

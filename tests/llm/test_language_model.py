@@ -69,8 +69,8 @@ def test_plain_model_is_a_distribution_after_every_context():
 
 def test_repeated_rows_count_each_and_null_ids_are_held_out(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "a b")])
-    scored = score_documents(docs, F.col("doc_id") < 0, order=2)
-    assert tuples(scored, "doc_id", "held_out", "n_known", "train_tokens") == [(None, True, 2, 4), *[(1, False, 2, 4)] * 2]
+    scored = score_documents(docs, F.col("doc_id") < 0, order=2).select("doc_id", "held_out", "n_known", "train_tokens")
+    assert tuples(scored) == [(None, True, 2, 4), *[(1, False, 2, 4)] * 2]
 
 
 def test_nothing_to_learn_from(spark):

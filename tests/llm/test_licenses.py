@@ -16,7 +16,7 @@ BSD_OPENING = """# Copyright (c) 2020 Example Works. All rights reserved.
 """
 BSD_SOURCE = "# 1. Redistributions of source code must retain the above copyright notice.\n"
 BSD_BINARY = "# 2. Redistributions in binary form must reproduce the above\n#    copyright notice.\n"
-BSD_NAMES = "# 3. Neither the name of Example Works nor those of its contributors may be used to endorse or promote products."
+BSD_NAMES = "# 3. The name of Example Works may not be used to endorse or promote products."
 GPL_HEADER = """You can redistribute it and/or modify it under the terms of the GNU General Public License as published
 by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
 
@@ -71,7 +71,8 @@ def test_odd_texts_and_an_empty_table_state_nothing(spark):
 def test_rules_use_known_sentences_and_can_be_extended(spark):
     assert {name for rule in RULES for name in rule.sentences} <= SENTENCES.keys()
     known, rules = {"house": "house license applies"}, [Rule("House", "restricted", ("house",))]
-    assert tuples(scan_licenses(documents(spark, ["The House Licence applies."]), known, rules), "license") == [("House",)]
+    docs = documents(spark, ["The House Licence applies."])
+    assert tuples(scan_licenses(docs, known, rules), "license") == [("House",)]
 
 
 def test_sample_documents_state_what_their_lines_say(spark, sample_dir):

@@ -10,7 +10,15 @@ from demandlens.llm import near_dedup, tables
 from demandlens.llm.minhash import MinHash, surviving_pairs
 from demandlens.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from demandlens.llm.queries import near_duplicate_classes, read_documents
-from tests.llm.support import ODD_TEXTS, documents, keeps_clashing_columns, lower, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    keeps_clashing_columns,
+    lower,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support.rows import dicts, tuples
 
 
@@ -39,7 +47,9 @@ def edited(random, text, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("percent, block_shingles, broadcast_rows", [(80, 1 << 19, tables.BROADCAST_ROWS), (85, 20_000, 0)])
+@pytest.mark.parametrize(
+    "percent, block_shingles, broadcast_rows", [(80, 1 << 19, tables.BROADCAST_ROWS), (85, 20_000, 0)]
+)
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, percent, block_shingles, broadcast_rows):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block_shingles)
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
@@ -48,7 +58,9 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, percent, block_shin
     base, passage, long_text, chain = prose(random, 150), prose(random, 60), prose(random, 30_000), [prose(random, 150)]
     for _ in range(30):
         chain.append(edited(random, chain[-1], 2))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, *[passage] * 100, long_text, edited(random, long_text, 50), long_text[:60_000]]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, *chain, *[passage] * 100, long_text, edited(random, long_text, 50), long_text[:60_000]
+    ]
     texts += [edited(random, base, random.randint(2, 4)) for _ in range(200)]
     texts += [f"{passage} {prose(random, random.randint(5, 40))}" for _ in range(100)]
     rows = list(zip(random.sample(range(-(10**15), 10**15), len(texts)), texts))
@@ -82,7 +94,17 @@ def test_pairs_at_the_limit_get_through_and_distant_ones_are_pruned(shared, cand
 
 def test_one_row_of_each_group_stays(spark):
     one, other = (prose(Random(seed), 80) for seed in (6, 7))
-    rows = [(None, one), (1, one, "a"), (1, one, "a"), (2, f"{one} more"), (3, other), (4, other), (4, other), (5, None), (6, None)]
+    rows = [
+        (None, one),
+        (1, one, "a"),
+        (1, one, "a"),
+        (2, f"{one} more"),
+        (3, other),
+        (4, other),
+        (4, other),
+        (5, None),
+        (6, None),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert tuples(kept, "doc_id", "text") == [(None, one), (1, one), (3, other), (5, None), (6, None)]

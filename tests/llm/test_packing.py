@@ -42,7 +42,11 @@ def gapless_fills(places):
 @given(st.lists(st.integers(1, 24), max_size=80))
 def test_planning_on_counts_equals_best_fit_on_pieces(lengths):
     places = [
-        (slots.first_sequence + n // slots.per_sequence, slots.first_offset + n % slots.per_sequence * slots.length, slots.length)
+        (
+            slots.first_sequence + n // slots.per_sequence,
+            slots.first_offset + n % slots.per_sequence * slots.length,
+            slots.length,
+        )
         for slots in plan_slots(Counter(lengths), 24)
         for n in range(slots.pieces)
     ]
@@ -75,7 +79,8 @@ def test_every_row_gets_its_own_place_even_if_one_length_dominates(spark):
     pieces = with_clashing_columns(frame(spark, [(length, -1) for length in lengths], "length int, offset int"))
     packed = dicts(pack_pieces(pieces, 64))
     assert sorted(row["length"] for row in packed) == sorted(lengths) and keeps_clashing_columns(packed[0])
-    assert gapless_fills((row["sequence_id"], row["offset"], row["length"]) for row in packed) == plain_best_fit(lengths, 64)
+    places = [(row["sequence_id"], row["offset"], row["length"]) for row in packed]
+    assert gapless_fills(places) == plain_best_fit(lengths, 64)
 
 
 def test_sequences_give_the_documents_back(spark):

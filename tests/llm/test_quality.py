@@ -15,7 +15,9 @@ from demandlens.llm.queries import quality_verdicts
 from tests.llm.support import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns, words_of
 from tests.support.rows import dicts, tuples
 
-TEXTS = st.lists(st.sampled_from(["a ", "a ", "a a a a ", "é", "\n", "#", "\x0b", "\u00a0", "1"]), max_size=40).map("".join)
+TEXTS = st.lists(
+    st.sampled_from(["a ", "a ", "a a a a ", "é", "\n", "#", "\x0b", "\u00a0", "1"]), max_size=40
+).map("".join)
 
 
 def plain_measures(text):

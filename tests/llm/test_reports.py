@@ -21,7 +21,9 @@ from tests.support.comparison import assert_same_table
 from tests.support.rows import tuples
 
 # Addresses made up for the tests.
-ODD_URLS = [None, "", "example.org/es/", "HTTP://Sub.EXAMPLE.org/es/1?x#y", "x://example.org", "x://notexample.org/en/1"]
+ODD_URLS = [
+    None, "", "example.org/es/", "HTTP://Sub.EXAMPLE.org/es/1?x#y", "x://example.org", "x://notexample.org/en/1"
+]
 
 
 def write_corpus(folder, texts, urls):

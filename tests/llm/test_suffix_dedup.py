@@ -67,7 +67,7 @@ def test_removal_is_exact_across_small_shards(spark, monkeypatch, width, hot):
 
     def quoting():
         start = random.randrange(150)
-        return f"{prose(random, 9)}{passage[start : start + random.randint(30, 120)]}{prose(random, random.randrange(9))}"
+        return prose(random, 9) + passage[start : start + random.randint(30, 120)] + prose(random, random.randrange(9))
 
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(quoting() for _ in range(120)), long_text, long_text[-300:], *[passage] * 20]
     texts += ["a" * 49, "a" * 50, "a" * 51, "a" * 3_000, "ab" * 400, "ba" * 30, "\0" * 60, "\0" * 55]
@@ -85,7 +85,9 @@ def test_sample_documents(spark, sample_dir):
 
 
 def test_matches_stay_within_documents_and_equal_or_null_ids_take_nothing(spark):
-    rows = [(None, "wxyz"), (1, "ab"), (2, "cd"), (3, "abcd"), (3, "abcd"), (3, "abcd wxyz"), (4, "-abcd-"), (4, "other")]
+    rows = [
+        (None, "wxyz"), (1, "ab"), (2, "cd"), (3, "abcd"), (3, "abcd"), (3, "abcd wxyz"), (4, "-abcd-"), (4, "other")
+    ]
     kept = tuples(remove_repeated_passages(documents(spark, rows, partitions=1), 4), "doc_id", "text", "kept")
     assert kept == [(doc_id, text, b"--" if text == "-abcd-" else text.encode()) for doc_id, text in rows]
 

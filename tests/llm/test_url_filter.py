@@ -39,8 +39,12 @@ def test_longest_fitting_rule_decides(spark, max_index_bytes):
 
     rules = [(host(), path() + "/", random.choice(["allow", "block"])) for _ in range(60)]
     rules += [("a.example", None, "allow"), ("a.example", "", "block"), ("a.example", None, "allow")]
-    urls = [f"https://{host()}{path()}{random.choice(['', '?q=/x/', '#/x/', '?to=http://a.example'])}" for _ in range(900)]
-    urls += [None, None, "", "a.example/x", "://", "http://a.example:80/\n", f"http://{'a.' * 50_000}example{'/x' * 50_000}"]
+    urls = [
+        f"https://{host()}{path()}{random.choice(['', '?q=/x/', '#/x/', '?to=http://a.example'])}" for _ in range(900)
+    ]
+    urls += [
+        None, None, "", "a.example/x", "://", "http://a.example:80/\n", f"http://{'a.' * 50_000}example{'/x' * 50_000}"
+    ]
     pages = with_clashing_columns(frame(spark, [(url, "old") for url in urls], "url string, verdict string"))
     judged = dicts(judge_urls(pages, frame(spark, rules, RULES), max_index_bytes=max_index_bytes))
     assert len(judged) == len(urls) and keeps_clashing_columns(judged[0])
