@@ -24,7 +24,7 @@ def demand_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's change in demand, split into postings that came or went and postings whose tags were edited."""
+    """Each day's change in demand, split into postings that came or went, edited tags and feeds that missed a day."""
     return trends.change_breakdown(*history_and_dictionary(spark, data_dir))
 
 
