@@ -88,9 +88,10 @@ def _daily_volumes(history: DataFrame) -> DataFrame:
     volumes = materialize(
         history.groupBy("feed", day).agg(F.count("*").alias("row_count"), F.count_if(is_late).alias("late_rows"))
     )
-    span = volumes.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
-    days = span.select(F.explode("days").alias("snapshot_date"))
-    calendar = days.select(F.explode(F.lit(FEED_NAMES)).alias("feed"), day)
+    feeds = F.array_union(F.lit(FEED_NAMES), F.collect_set("feed")).alias("feeds")
+    span = volumes.agg(feeds, F.sequence(F.min(day), F.max(day)).alias("days"))
+    days = span.select("feeds", F.explode("days").alias("snapshot_date"))
+    calendar = days.select(F.explode("feeds").alias("feed"), day)
     last_loaded = F.max(F.when(F.col("row_count") > 0, day)).over(Window.partitionBy("feed").orderBy(day))
     filled = calendar.join(volumes, ["feed", "snapshot_date"], "left").fillna(0)
     return filled.withColumn("stale_days", F.datediff(day, last_loaded))
