@@ -1,7 +1,14 @@
 """Preparing text for language-model training: scoring, filtering, deduplication, mixing and packing.
 
-The operators take a DataFrame of documents with the columns `doc_id` (an integer) and `text`. A null text counts as
-empty, and a word is a run of characters other than ASCII white space. Other columns may have any name.
+The operators take a DataFrame of documents with the columns `doc_id` (an integer) and `text`. A word is a run of
+characters other than ASCII white space. For all of them:
+
+- A null text counts as empty, and a text of any length is read whole.
+- An empty table gives an empty result with the usual columns.
+- Other columns may have any name and hold nulls. They are ignored or, where rows are returned, passed on; only a
+  column with the name of a result column is replaced by it.
+
+Each operator states what it does with null ids, repeated rows and ties.
 """
 
 import sys

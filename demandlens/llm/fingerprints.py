@@ -68,7 +68,8 @@ def likeness(tree: Column, other: Column) -> Column:
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, fingerprint, tree) for every row, repeated ones and null ids included. The fingerprint is the root.
 
-    A null text has the tree of the empty text: one empty paragraph.
+    A null text has the tree of the empty text: one empty paragraph. A long text has a leaf for every paragraph.
+    Other columns are ignored, and an empty table gives no rows.
     """
     trees = docs.select("doc_id", pinned(merkle_tree(whole_text())).alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")

@@ -101,7 +101,8 @@ def score_documents(
     the text's log10 probability under single words alone (`base_score`) and under the model (`score`).
 
     An empty or null text is scored as its end mark. Repeated rows count and are scored each, a null doc_id is passed
-    on, and a row whose `held_out` is null is held out. With nothing to learn from, every score is 0.
+    on, and a row whose `held_out` is null is held out. With nothing to learn from, every score is 0. Long texts are
+    scored whole, other columns are ignored, and an empty table gives no rows.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

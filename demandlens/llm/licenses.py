@@ -171,7 +171,8 @@ def scan_licenses(
 
     `licenses` lists all that the text states, `license` is the first of the strictest `category` among them, and
     `sentences` holds the identifiers behind the finding. For a text that states none, such as a null or empty one,
-    the list is empty and the licence and category are null. Nothing is shuffled.
+    the list is empty and the licence and category are null. Long texts are read whole, other columns are ignored, and
+    an empty table gives no rows. Nothing is shuffled.
     """
     strictness = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
     level_of = F.create_map(*(F.lit(value) for entry in strictness.items() for value in entry))

@@ -142,7 +142,8 @@ def drop_frequent_lines(
     returned with all its columns: `text` holds the remaining lines, and `with_counts` adds `n_lines` and `n_dropped`.
 
     A null or empty text is one empty line. Rows equal in doc_id and text count as one document and are cleaned
-    alike; a null doc_id is an id like any other.
+    alike; a null doc_id is an id like any other. Long texts are read whole, columns named like the counts are
+    replaced by them, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     with workspace(spark) as store, Location(spark, shared_folder(spark)).temporary_folder("lines") as folder:

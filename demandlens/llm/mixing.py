@@ -79,6 +79,7 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
     The draw depends only on `seed` and the doc_id, so reruns agree. Rows with the same doc_id, null included, draw
     alike and are each emitted. Empty texts are repeated like any other. Sources missing from `plan` are left out.
+    Other columns may have any name, and an empty table gives no rows.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id()), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     whole = F.floor("rate")

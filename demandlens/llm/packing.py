@@ -81,8 +81,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add `sequence_id` and `offset` to rows with a `length`, filling as few sequences of `capacity` as best fit does.
 
     Sequences are numbered from 0, and their pieces follow each other without gaps. Every row is placed, repeated ones
-    each. A length that is null or outside 1 to `capacity` is an error. The pieces are computed once, into a table in
-    the shared folder that the result reads, so a task that runs again puts its pieces in the same places.
+    each, and pieces of equal length share their slots out by their place in the input. A length that is null or
+    outside 1 to `capacity` is an error. Other columns are passed on, and an empty table gives no rows.
+
+    The pieces are computed once, into a table in the shared folder that the result reads, so a task that runs again
+    puts its pieces in the same places.
     """
     numbered = wrapped(pieces, length=F.col("length").cast("long"), serial=F.monotonically_increasing_id())
     stored = written(numbered, "pieces")

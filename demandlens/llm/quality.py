@@ -81,6 +81,7 @@ def judge_documents(
 
     `rejected_by` names the first rule of the cascade that objects. If several would, it depends on the measured order.
     Reported measures are computed for all documents. A null text is judged as an empty one, which has too few words.
+    Long texts are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     cascade = order_rules(docs, rules, sample_size)
 
@@ -98,7 +99,7 @@ def judge_documents(
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """The rows of `docs` that `judge_documents` keeps, unchanged. Nothing is shuffled."""
+    """The rows of `docs` that `judge_documents` keeps, each with all its columns. Nothing is shuffled."""
     cascade = order_rules(docs, rules, sample_size)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -128,7 +128,8 @@ def token_pieces(
 
     Only a longer document is cut, and its first piece takes the remainder. `start` counts the document's ids before
     the piece, and `ids` holds little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Each
-    row is a document of its own, also if it is repeated or its doc_id is null.
+    row is a document of its own, also if it is repeated or its doc_id is null. A special token that is spelt out in
+    a text gets its id, as the tokenizer itself gives it. Other columns are ignored.
 
     `tokenizer_file` is a JSON file of the `tokenizers` library, by default `DEFAULT_TOKENIZER` in the folder that the
     environment variable TOKENIZER_DIR names. It is read where the application starts.

@@ -159,7 +159,8 @@ def judge_urls(
     then the one with the longer host, then 'block'. Without a fitting rule, `rule` is null and the verdict `default`.
     A rule without a host, with another verdict than 'allow' or 'block', or with a misplaced slash is an error.
 
-    Rules too large for an index of `max_index_bytes` are joined instead, with the same results.
+    Repeated pages are judged each, other columns are passed on unless the result replaces them, and no pages give no
+    rows. Rules too large for an index of `max_index_bytes` are joined instead, with the same results.
     """
     entries = materialize(_entries(rules))
     entry_bytes = F.octet_length("key") + 4 * F.size("path_lengths") + _ENTRY_OVERHEAD
