@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage is a function (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last
-return the columns of the documents.
+return the columns of the documents, whatever further ones they have. An empty table passes through every stage, long
+texts are handled whole, and a null source is a source like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +19,40 @@ from demandlens.llm.tokens import token_pieces
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects. Null and empty texts go."""
+    """The documents that no quality rule rejects. Null and empty texts go; repeated rows and null ids may stay."""
     return keep_good_documents(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without the lines that ten or more share. `n_chars` is brought up to date."""
+    """Every row, without the lines that ten or more documents share, and with `n_chars` brought up to date.
+
+    Repeated rows count as one document. A text that is null or loses all its lines becomes empty.
+    """
     cleaned = drop_frequent_lines(docs, with_counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose five-word shingles link them at a similarity of 0.8."""
+    """The first document of each group whose five-word shingles link them at a similarity of 0.8.
+
+    Of the rows with one doc_id, one stays. Texts without words and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """About as many words as came in, with the sources weighing 1, 2, 3 in turn. Repeats keep their doc_id."""
+    """About as many words as came in, with the sources weighing 1, 2, 3 in turn.
+
+    Copies keep their doc_id. Rows with equal or null ids are copied alike, and a null text has no words.
+    """
     return mix_sources(docs, mixing_plan(with_cyclic_weights(source_sizes(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces of token ids, each with a checksum and its place in a sequence of 2,048 tokens."""
+    """Every row's pieces of token ids, each with a checksum and its place in a sequence of 2,048 tokens.
+
+    Repeated rows are packed each, a null id is passed on, and a null or empty text is the end token alone.
+    """
     packed = pack_pieces(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
