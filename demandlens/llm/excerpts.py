@@ -29,6 +29,11 @@ class Excerpts(NamedTuple):
     def take(self, chosen: np.ndarray | slice) -> "Excerpts":
         return Excerpts(*(column[chosen] for column in self))
 
+    def joined(self) -> "Excerpts":
+        """Each run of excerpts that follow each other in one text as one, with the first one's key."""
+        firsts = np.flatnonzero(starts_run(self.start - bounds_of(self.windows)[:-1]) | starts_run(self.text))
+        return self.take(firsts)._replace(windows=np.add.reduceat(self.windows, firsts))
+
 
 class Texts:
     """Texts that lie end to end in `data`, between `bounds`, seen as windows of `width` bytes."""

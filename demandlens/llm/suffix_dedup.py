@@ -3,12 +3,13 @@
 Merging every shard's suffix array with every other's would take time in the square of the corpus. So the texts are
 first cut into excerpts and dealt into buckets by their anchors, which brings all equal windows into one bucket:
 
-1. Anchors are counted over the corpus. An excerpt whose anchor no other document has cannot repeat, and stays behind.
+1. Of a group of equal texts only the first goes on, as it covers the others whole. Anchors are then counted over the
+   corpus. An excerpt whose anchor no other document has cannot repeat, and stays behind.
 2. A bucket is read in order of doc_id, in shards of bounded size. Each shard gets a suffix array and its common
    prefixes, which show the windows that repeat within it.
 3. Each shard is merged with the bucket's earlier shards by binary search, which shows the windows that those have.
 
-Hashes only decide where bytes go; whether two windows are equal is always decided on the bytes.
+Anchors' hashes only decide where bytes go; whether two windows are equal is always decided on the bytes.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from demandlens.llm.arrays import as_bytes, run_bounds, starts_run, text_batches
 from demandlens.llm.excerpts import Excerpts, Texts
 from demandlens.llm.shards import SHARD_BYTES, Content, corpus_bytes, corpus_totals, make_shards, read_totals, unpack
 from demandlens.llm.suffix_array import MAX_BYTES, MergedWindows
-from demandlens.llm.tables import shuffle_partitions, workspace
+from demandlens.llm.tables import Store, shuffle_partitions, with_first_of_group, workspace
 from demandlens.llm.text import doc_id, unwrapped, variant, whole_text, wrapped
 from demandlens.operators.joins import broadcast_if_small
 from demandlens.scratch import materialize
@@ -69,6 +70,7 @@ def _deal_excerpts(shard: Content, anchor_documents: np.ndarray, width: int, buc
     texts, doc_ids = Texts(*as_bytes(shard["text"]), width), shard["doc_id"].to_numpy()
 
     def rows(excerpts: Excerpts, known_repeats: bool) -> pa.RecordBatch:
+        excerpts = excerpts.joined() if known_repeats else excerpts
         owners = doc_ids[excerpts.text]
         no_text = pa.repeat(pa.scalar(b""), len(owners))
         return pa.record_batch(
@@ -146,11 +148,22 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return documents.select("doc_id", "variant", F.transform("openings", span).alias("spans"))
 
 
+def _whole_copies(texts: DataFrame, store: Store) -> DataFrame:
+    """(doc_id, variant, spans) for the documents whose whole text one with a smaller doc_id has too."""
+    digests = texts.withColumns({"end": F.length("text"), "digest": F.unhex(F.sha2("text", 256))}).drop("text")
+    copies = with_first_of_group(store(digests), "digest", store).where(F.col("doc_id") > F.col("first"))
+    everything = F.array(F.struct(F.lit(0).alias("start"), "end"))
+    return copies.select("doc_id", "variant", everything.alias("spans")).distinct()
+
+
 def _repeated_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(doc_id(), variant().alias("variant"), whole_text().cast("binary").alias("text"))
+    texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= width))
     with workspace(spark) as store:
-        shards = store(make_shards(texts.where(F.col("doc_id").isNotNull()), _as_shard, shard_bytes))
+        copies = store(_whole_copies(texts, store))
+        originals = texts.join(broadcast_if_small(copies.drop("spans")), ["doc_id", "variant"], "left_anti")
+        shards = store(make_shards(originals, _as_shard, shard_bytes))
         anchors = store(corpus_totals(shards, partial(_count_anchors, width), max(width // 4, 1)))
         buckets = max(8 * shuffle_partitions(spark), corpus_bytes(shards) // CORPUS_BYTES_PER_BUCKET)
         hot = HOT_ANCHOR_DOCUMENTS
@@ -161,7 +174,7 @@ def _repeated_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
         excerpts = shards.groupBy("shard").cogroup(anchors.groupBy("shard")).applyInArrow(deal, _EXCERPTS)
         in_buckets = excerpts.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
         spans = in_buckets.mapInArrow(partial(_find_repeats, width, SUFFIX_SHARD_BYTES), _SPANS)
-        return materialize(store(_merge_spans(spans)))
+        return materialize(store(_merge_spans(spans)).union(copies))
 
 
 def _outside(content: Column, spans: Column) -> Column:
