@@ -99,7 +99,9 @@ class LineIndex:
             holders = lines.select(*_KEY, "doc_id", "text_hash").distinct()
             counts = holders.groupBy(*_KEY).agg(F.count("*").alias("documents"))
             settled = self._read(runs).where(F.col("documents") >= self.min_documents)
-            self._write(counts.join(settled.hint("merge"), _KEY, "left_anti"), batch, batch + 1)
+            # Naming the count keeps Spark from joining first, which would send all copies of a line to one task.
+            same_line = [*(counts[name] == settled[name] for name in _KEY), counts["documents"] > 0]
+            self._write(counts.join(settled.hint("merge"), same_line, "left_anti"), batch, batch + 1)
         self._compact()
 
     def frequent(self) -> DataFrame:

@@ -14,6 +14,7 @@ from tests.llm.support import (
     documents,
     keeps_clashing_columns,
     lower,
+    physical_plan,
     runs_python,
     with_clashing_columns,
 )
@@ -56,6 +57,15 @@ def test_empty_table(spark):
     assert tuples(drop_frequent_lines(documents(spark, []), batches=2)) == []
 
 
+def test_a_batch_is_counted_before_it_is_merged_with_the_runs(spark, tmp_path, monkeypatch):
+    index, plans = LineIndex(spark, str(tmp_path)), []
+    lines = index.lines(documents(spark, ["menu"]))
+    index.add(lines, 0)
+    monkeypatch.setattr(index, "_write", lambda rows, *_: plans.append(physical_plan(rows)))
+    index.add(lines, 1)
+    assert "LeftAnti" in plans[0] and plans[0].index("SortMergeJoin") < plans[0].index("HashAggregate")
+
+
 def test_index_compacts_full_levels_and_survives_stops_and_repeats(spark, tmp_path, monkeypatch):
     def add(batch):
         index = LineIndex(spark, str(tmp_path), min_documents=3, fanout=2)
