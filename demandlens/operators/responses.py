@@ -12,6 +12,7 @@ from demandlens.operators.joins import broadcast_if_small
 from demandlens.schemas import RESPONSE_KEY
 
 MAX_ATTEMPTS = 3
+INLINE_IDS = 2_000
 
 
 def _numbered(elements: Column) -> Column:
@@ -42,12 +43,22 @@ def _array_content(body: Column, limit: int | None) -> Column:
     return let(F.filter(elements, lambda element: member(element["record"], "id").isNotNull()), content)
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each answer once, however often it landed. Copies are found from the keys, and only their bodies are shuffled."""
-    landings = responses.groupBy(*RESPONSE_KEY).count()
-    repeated = broadcast_if_small(landings.where(F.col("count") > 1).select(*RESPONSE_KEY))
-    copies = responses.join(repeated, RESPONSE_KEY, "left_semi").dropDuplicates(RESPONSE_KEY)
-    return responses.join(repeated, RESPONSE_KEY, "left_anti").unionByName(copies)
+def distinct_responses(responses: DataFrame, inline_limit: int = INLINE_IDS) -> DataFrame:
+    """Each answer once, however often it landed. Copies are found from the keys, and only their bodies are shuffled.
+
+    Up to `inline_limit` repeated ids become a filter of the scan; more are joined.
+    """
+    repeated = responses.groupBy(*RESPONSE_KEY).count().where(F.col("count") > 1).select(*RESPONSE_KEY)
+    ids = [str(row.response_id) for row in repeated.select("response_id").take(inline_limit + 1)]
+    if not ids:
+        return responses
+    if len(ids) <= inline_limit:
+        is_repeated = F.expr(f"response_id IN ({', '.join(ids)})")
+        single, copies = responses.where(~is_repeated), responses.where(is_repeated)
+    else:
+        repeated = broadcast_if_small(repeated)
+        single, copies = (responses.join(repeated, RESPONSE_KEY, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.dropDuplicates(RESPONSE_KEY))
 
 
 def open_responses(responses: DataFrame, feed: Feed, limit: int | None = None) -> DataFrame:

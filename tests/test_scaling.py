@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from demandlens import schemas
 from demandlens.analytics.duplicates import duplicate_clusters
+from demandlens.feeds import PAGED
 from demandlens.operators import joins
 from demandlens.operators.components import connected_components
 from demandlens.operators.demand import daily_demand
 from demandlens.operators.joins import broadcast_if_small, look_up, with_group_values
 from demandlens.operators.ordering import exact_quantiles, with_position
+from demandlens.operators.responses import INLINE_IDS, distinct_responses
 from demandlens.plans.ingest import of_runs
 from demandlens.plans.loading import apply_loads, import_history
 from demandlens.queries import feeds, history, market, models, postings
 from demandlens.queries.inputs import history_and_dictionary
 from demandlens.scratch import shared_folder
+from demandlens.sources.dataset import Dataset
 from tests.support.comparison import assert_same_table
 from tests.support.rows import frame, history_of, instant, load, sighting, tuples
 
@@ -97,9 +100,13 @@ def test_latest_ranking_parses_only_the_latest_day(spark, sample_dir, stored_ste
     assert len(scans) == 2 and all("EqualTo(snapshot_date," in scan for scan in scans)
 
 
-def test_only_the_bodies_of_repeated_answers_are_shuffled(spark, sample_dir):
-    (shuffle,) = shuffles_of(feeds.normalize_paged_feed(spark, sample_dir), "first")
-    assert "LeftSemi" in shuffle and not shuffles_of(feeds.validate_strict(spark, sample_dir), "body")
+@pytest.mark.parametrize("inline_limit, selection", [(INLINE_IDS, "In(response_id"), (0, "LeftSemi")])
+def test_only_the_bodies_of_repeated_answers_are_shuffled(spark, sample_dir, inline_limit, selection):
+    responses = Dataset(spark, sample_dir).responses(PAGED)
+    distinct = distinct_responses(responses, inline_limit)
+    (shuffle,) = shuffles_of(distinct, "first")
+    assert selection in shuffle
+    assert tuples(distinct, "response_id") == sorted(set(tuples(responses, "response_id")))
 
 
 def test_small_load_shuffles_no_stored_payload_and_encodes_its_days_once(spark, warehouse, stored_steps):
