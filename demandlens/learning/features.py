@@ -8,7 +8,6 @@ from demandlens.functions.text import strip_markup, words
 
 HELD_OUT_DAYS = 14
 
-FEATURES_PER_TERM = 4
 # A model has one weight per feature, so this bounds its size.
 MIN_FEATURES, MAX_FEATURES = 2**12, 2**20
 
@@ -36,5 +35,5 @@ def term_features(training: DataFrame) -> HashingTF:
     The number of features follows the number of distinct training terms. Beyond `MAX_FEATURES`, more terms share one.
     """
     terms = training.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    features = min(max(1 << (FEATURES_PER_TERM * terms).bit_length(), MIN_FEATURES), MAX_FEATURES)
+    features = min(max(1 << terms.bit_length(), MIN_FEATURES), MAX_FEATURES)
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
