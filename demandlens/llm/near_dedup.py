@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.arrays import cut, text_batches
 from demandlens.llm.minhash import MinHash, shingle_sets
-from demandlens.llm.tables import Store, join_skewed, with_first_of_group, workspace
+from demandlens.llm.tables import Store, join_skewed, map_texts, with_first_of_group, workspace
 from demandlens.llm.text import doc_id, unwrapped, variant, whole_text, wrapped
 from demandlens.llm.tiles import BOTH, LEFT, RIGHT, links_in_tiles
 from demandlens.operators.components import connected_components
@@ -55,7 +55,7 @@ def _sketch(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """One sketch per doc_id, marked as `repeated` if several rows have the id."""
     same_id = Window.partitionBy("doc_id").orderBy("variant")
-    ranked = texts.mapInArrow(partial(_sketch, minhash), _SKETCHES).withColumns(
+    ranked = map_texts(texts, partial(_sketch, minhash), _SKETCHES).withColumns(
         {"rank": F.row_number().over(same_id), "repeated": F.lead("variant").over(same_id).isNotNull()}
     )
     return ranked.where(F.col("rank") == 1).drop("rank")

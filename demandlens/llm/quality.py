@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.arrays import text_batches
 from demandlens.llm.measures import Measures
+from demandlens.llm.tables import map_texts
 from demandlens.llm.text import doc_id, whole_text
 
 SAMPLE_SIZE = 2000
@@ -52,7 +53,7 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: i
                 yield pa.RecordBatch.from_pylist([{"rule": rule.name, **figures}])
 
     sample = docs.select(whole_text().alias("text")).sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
-    tried = sample.mapInArrow(trials, "rule string, documents long, rejected long, seconds double")
+    tried = map_texts(sample, trials, "rule string, documents long, rejected long, seconds double")
     return tried.groupBy("rule").agg(*(F.sum(name).alias(name) for name in tried.columns[1:]))
 
 
@@ -95,7 +96,7 @@ def judge_documents(
             yield pa.record_batch({"doc_id": batch["doc_id"], **reported, **verdict})
 
     schema = ", ".join(["doc_id long", *(f"{name} long" for name in report), "kept boolean", "rejected_by string"])
-    return docs.select(doc_id(), whole_text().alias("text")).mapInArrow(verdicts, schema)
+    return map_texts(docs.select(doc_id(), whole_text().alias("text")), verdicts, schema)
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = SAMPLE_SIZE) -> DataFrame:
@@ -108,4 +109,4 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_s
             yield batch.filter(_first_rejection(measures, cascade) == len(cascade))
 
     numbered = docs.toDF(*(name if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)))
-    return numbered.mapInArrow(kept, numbered.schema).toDF(*docs.columns)
+    return map_texts(numbered, kept, numbered.schema).toDF(*docs.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.arrays import as_bytes, cut, run_bounds, text_batches
-from demandlens.llm.tables import shuffle_partitions
+from demandlens.llm.tables import map_texts, shuffle_partitions
 
 SHARD_BYTES = 4 << 20
 KEYS_PER_BUCKET = 1 << 20
@@ -45,7 +45,7 @@ def make_shards(docs: DataFrame, encode: Callable[[pa.RecordBatch], Content], sh
             n_bytes = len(as_bytes(batch["text"])[0])
             yield pa.record_batch({"shard": [shard], "n_bytes": [n_bytes], "content": [_pack(encode(batch))]})
 
-    return docs.mapInArrow(shards, "shard long, n_bytes long, content binary")
+    return map_texts(docs, shards, "shard long, n_bytes long, content binary")
 
 
 def corpus_bytes(shards: DataFrame) -> int:
@@ -96,7 +96,7 @@ def corpus_totals(
                     }
                 )
 
-    sent = shards.mapInArrow(blocks, "shard long, bucket long, keys binary, counts binary")
+    sent = map_texts(shards, blocks, "shard long, bucket long, keys binary, counts binary")
     answer = "shard long, bucket long, bucket_keys long, bucket_total long, width long, totals binary"
     return sent.groupBy("bucket").applyInArrow(_add_up, answer)
 

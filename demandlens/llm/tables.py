@@ -3,15 +3,19 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from demandlens.scratch import materialize, scratch_path, working_tables
+from demandlens.scratch import materialize, scratch_path, working_tables, written_table
 
+Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
 BROADCAST_ROWS = 250_000
 HEAVY_KEYS = 10_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,9 +38,24 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows`, read back from a new table in the shared folder. The table stays, since the result is lazy."""
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written_table(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`rows.mapInArrow`, in batches of a few megabytes unless the session has chosen a size of its own.
+
+    By default a batch of documents has tens of megabytes, of which an executor holds several copies outside its heap.
+    Python workers outlive their tasks, so each task also hands its freed memory back to the machine.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
+
+    def tidily(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from demandlens.llm.arrays import run_bounds, text_batches
 from demandlens.llm.minhash import MinHash, shingle_sets, surviving_pairs
+from demandlens.llm.tables import map_texts
 
 LEFT, BOTH, RIGHT = 0, 1, 2
 
@@ -123,5 +124,5 @@ def links_in_tiles(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) ->
         .select(*survivors.columns, "text")
         .repartition("tile")
         .sortWithinPartitions("tile", "place")
-        .mapInArrow(partial(_verify, minhash), "doc_id long, other long")
+        .transform(map_texts, partial(_verify, minhash), "doc_id long, other long")
     )

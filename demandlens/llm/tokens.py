@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from demandlens.llm.arrays import as_bytes, bounds_of, cut, ranges, text_batches
+from demandlens.llm.tables import map_texts
 from demandlens.llm.text import doc_id, whole_text
 
 SEQUENCE_TOKENS = 2048
@@ -148,4 +149,4 @@ def token_pieces(
             yield _pieces(batch["doc_id"], *encode_all(batch["text"]), max_tokens, end_id)
 
     texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(texts, tokenize, "doc_id long, piece int, start long, length long, ids binary")
