@@ -4,9 +4,11 @@ Documents that share a bucket in some band are candidates. Their signatures are
 posterior rules a link out, and the survivors are verified on their full sets. No bucket is expanded into its pairs:
 
 1. Documents with equal sets are represented by the first of them.
-2. Each bucket's members are compared with its first document only, which connects most of any group of near copies.
+2. Each bucket's members are compared with its shortest document, which connects most of any group of near copies.
 3. Buckets that still span several components are finished in tiles of bounded size, without the pairs inside their
-   largest component. So every candidate pair ends up compared or connected, whatever the size of its bucket.
+   largest component. Crowded ones are first rid of the documents that provably have no link left.
+
+So every candidate pair ends up compared, connected or ruled out, whatever the size of its bucket.
 """
 
 from collections.abc import Iterator
@@ -19,17 +21,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.llm.arrays import cut, text_batches
+from demandlens.llm.crowded_buckets import members_that_may_link
 from demandlens.llm.minhash import MinHash, shingle_sets
 from demandlens.llm.tables import Store, join_skewed, map_texts, with_first_of_group, workspace
 from demandlens.llm.text import doc_id, unwrapped, variant, whole_text, wrapped
 from demandlens.llm.tiles import BOTH, LEFT, RIGHT, links_in_tiles
 from demandlens.operators.components import connected_components
-from demandlens.operators.joins import broadcast_if_small
+from demandlens.operators.joins import broadcast_if_small, with_group_values
 from demandlens.scratch import materialize
 
 # One side of a tile holds about this many shingles, and a document counts as no less than the second figure.
 BLOCK_SHINGLES = 1 << 19
 _LEAST_LOAD = 1 << 10
+_SPOKES_PER_TILE = 128
+# A bucket is crowded if the documents outside its largest component fill more blocks than this.
+CROWDED_BLOCKS = 1
 
 _BATCH_BYTES = 1 << 20
 _SKETCHES = "doc_id long, variant int, n_shingles long, digest binary, signature binary, buckets array<long>"
@@ -70,9 +76,9 @@ def _block(blocks: str) -> Column:
 
 
 def _star_tiles(members: DataFrame) -> DataFrame:
-    """Tiles with a bucket's first document on the left and, once each, the documents it shares a bucket with."""
-    spokes = members.where(F.col("doc_id") != F.col("first")).groupBy("first", "doc_id")
-    spokes = spokes.agg(_blocks(F.max("bucket_load")).alias("blocks"))
+    """Tiles with a bucket's `first` document on the left and, once each, the documents it shares a bucket with."""
+    spokes = members.where(F.col("doc_id") != F.col("first")).select("first", "doc_id").distinct()
+    spokes = with_group_values(spokes, ["first"], ["doc_id"], blocks=F.ceil(F.count("*") / _SPOKES_PER_TILE))
     ends = F.array(
         F.struct(F.col("first").alias("doc_id"), F.lit(LEFT).alias("side")),
         F.struct("doc_id", F.lit(RIGHT).alias("side")),
@@ -122,8 +128,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """Pairs of doc_ids that connect all linked documents among `sketches`, whose sets all differ."""
     load = F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load")
-    banded = sketches.select("doc_id", load, F.explode("buckets").alias("bucket"))
-    members = store(with_first_of_group(banded, "bucket", store, bucket_load=F.sum("load")))
+    by_length = (F.shiftleft("n_shingles", 32) + F.hash("doc_id")).alias("by_length")
+    banded = sketches.select("doc_id", load, by_length, F.explode("buckets").alias("bucket"))
+    members = store(with_first_of_group(banded, "bucket", store, order="by_length"))
     signed = store(sketches.join(members.select("doc_id").distinct(), "doc_id"))
     candidates = store(texts.join(broadcast_if_small(signed), ["doc_id", "variant"]).transform(_one_row_per_id))
 
@@ -131,6 +138,12 @@ def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash, store: Store
     others = members.where((F.col("doc_id") != F.col("first")) & (F.col("size") > 2))
     others = _with_component(others.select("bucket", "doc_id", "load"), stars)
     open_buckets = store(_open_buckets(others))
+    is_crowded = F.col("stray_blocks") > CROWDED_BLOCKS
+    if not open_buckets.where(is_crowded).isEmpty():
+        placed = join_skewed(others, open_buckets, ["bucket"], "open_load")
+        crowded, roomy = (placed.where(chosen).select(*others.columns) for chosen in (is_crowded, ~is_crowded))
+        others = store(roomy.union(members_that_may_link(crowded, candidates, minhash, store)))
+        open_buckets = store(_open_buckets(others))
     if open_buckets.isEmpty():
         return stars
     return stars.union(links_in_tiles(_grid_tiles(others, open_buckets), candidates, minhash))

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,8 +75,7 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: list[str], weight: str)
     return rows.join(heavy, keys).unionByName(rows.join(heavy, keys, "left_anti").join(table, keys))
 
 
-def with_first_of_group(rows: DataFrame, key: str, store: Store, **totals: Column) -> DataFrame:
-    """The rows that share their `key` with others, with the group's `first` doc_id, `size` and further totals."""
-    named = {"first": F.min("doc_id"), "size": F.count("*"), **totals}
-    groups = rows.groupBy(key).agg(*(value.alias(name) for name, value in named.items()))
+def with_first_of_group(rows: DataFrame, key: str, store: Store, order: str = "doc_id") -> DataFrame:
+    """The rows that share their `key` with others, with the group's `size` and its `first` doc_id by `order`."""
+    groups = rows.groupBy(key).agg(F.min_by("doc_id", order).alias("first"), F.count("*").alias("size"))
     return join_skewed(rows, store(groups.where(F.col("size") > 1)), [key], "size")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from demandlens.llm import near_dedup, tables
+from demandlens.llm.crowded_buckets import members_that_may_link
 from demandlens.llm.minhash import MinHash, surviving_pairs
 from demandlens.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from demandlens.llm.queries import near_duplicate_classes, read_documents
@@ -68,12 +69,24 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, percent, block_shin
     assert tuples(groups) == plain_groups(rows, percent)
 
 
-def test_a_pair_is_found_although_an_unlinked_document_leads_its_buckets(spark):
-    """With 17 shingles of 20 in common, documents 1 and 2 are exactly at the limit. Document 0 is just below it."""
-    words = prose(Random(5), 40).split()
-    texts = [" ".join(words[:20] + words[30:33]), " ".join(words[:21]), " ".join(words[:24])]
+@pytest.mark.parametrize("crowded_blocks", [near_dedup.CROWDED_BLOCKS, 0])
+def test_a_pair_exactly_at_the_limit_is_found_among_documents_that_share_a_passage(spark, monkeypatch, crowded_blocks):
+    """The last two have 170 of their 200 shingles in common. With the others they have 169 of 200."""
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", crowded_blocks)
+    passage = prose(Random(5), 173)
+    texts = [" ".join([passage, *["both"] * (n >= 30), *(f"own{n}x{k}" for k in range(15))]) for n in range(32)]
     groups = near_duplicate_groups(documents(spark, texts), MinHash(85))
-    assert tuples(groups) == [(0, 19, 0, True), (1, 17, 1, True), (2, 20, 1, False)]
+    assert tuples(groups) == [*((n, 184, n, True) for n in range(30)), (30, 185, 30, True), (31, 185, 30, False)]
+
+
+def test_documents_that_only_share_a_passage_leave_a_crowded_bucket(spark):
+    random = Random(8)
+    passage = prose(random, 100)
+    texts = [f"{passage} own{n} {prose(random, 30)}" for n in range(200)]
+    docs = documents(spark, [*texts, f"{texts[7]} again"])
+    with tables.workspace(spark) as store:
+        members = docs.selectExpr("0L AS bucket", "doc_id", "doc_id AS component")
+        assert tuples(members_that_may_link(members, docs, MinHash(), store), "doc_id") == [(7,), (200,)]
 
 
 def test_sample_documents(spark, sample_dir):
