@@ -21,18 +21,32 @@ UNKNOWN_SENTENCE = "unknown"
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
 # Every known sentence contains one of these terms.
-LEGAL_TERMS = r"licen[sc]|copyright|rights|permi[st]|warrant|distribut|domain|commons|endorse|advertis|gpl|\bcc[\s0-]"
+LEGAL_TERMS = (
+    r"licen[sc]|copyright|rights|permi[st]|warrant|distribut|domain|commons|endorse|advertis|gpl|\bcc[\s0-]"
+    r"|under\W+(?:\w+\W+){0,6}(?:mit\b|expat|isc\b|bsd|apache|mpl)"
+)
 
 _SENTENCE_END = r"(?<!\b[vV])[.!?]\s|\n[ \t\r#*/;-]*\n"
 _GRANTING = "licensed|released|distributed|available|published|provided|modify it"
-_UNDER = rf"(?<!not )\b(?:(?:{_GRANTING}) under|license identifier) "
-_GRANT = _UNDER + r"(?:the terms of )?(?:the |an? )?"
+_AFFIRMED = r"\b(?<!not |not be |not been |n t |never |never been |no longer )"
+_UNDER = rf"{_AFFIRMED}(?:(?:{_GRANTING}) under|license identifier) (?:either (?:of )?|both )?"
+_ARTICLE = r"(?:the terms of )?(?:the |an? )?"
+_GRANT = _UNDER + _ARTICLE
 _VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _GPL = _GRANT + r"(?:gnu )?(?:general public license|gpl)"
 _LGPL = _GRANT + r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
+_AGPL = _GRANT + r"(?:gnu )?(?:affero general public license|agpl)"
+_MPL = rf"(?:{_GRANT}|subject to the terms of the )(?:mozilla public license|mpl)"
 _CC_BY = _GRANT + r"(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = r" (?:nc|non ?commercial)\b", r" (?:sa|share ?alike)\b", r" (?:nd|no ?deriv\w*)\b"
 
+# The words from a grant, or from its previous licence, up to a further licence that the same grant covers.
+_FAMILIES = r"(?:mit|expat|isc|bsd|[23] clause|apache|mozilla|mpl|gnu|[al]?gpl|cc|creative commons)"
+_UP_TO_FURTHER_LICENSE = (
+    rf"(?:{_UNDER}|\G(?!^))(?:(?!not )\w+ ){{1,16}}?(?:or|and) (?:at your option )?(?:under )?"
+    rf"(?={_ARTICLE}{_FAMILIES})(?!(?:\w+ ){{1,6}}(?:does|is) not )"
+)
+
 # The variants of the Creative Commons attribution licence: name, wording and category.
 _CC_TERMS = (
     ("CC-BY", "", "permissive"),
@@ -61,18 +75,24 @@ SENTENCES = {
     "bsd_endorsement": r"be used to endorse or promote products",
     "bsd_2_named": _GRANT + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd_3_named": _GRANT + r"(?:bsd 3 clause|3 clause bsd|new bsd)",
+    "bsd_named": _GRANT + r"bsd(?: style)? license",
     "apache_2_named": _GRANT + r"apache(?: software)?(?: license)?" + _VERSION + r"2\b",
-    "mpl_2_named": rf"(?:{_GRANT}|subject to the terms of the )(?:mozilla public license|mpl){_VERSION}2\b",
+    "apache_named": rf"{_GRANT}apache(?: software)? license(?!{_VERSION}2\b)",
+    "mpl_2_named": _MPL + _VERSION + r"2\b",
+    "mpl_named": rf"{_MPL}\b(?!{_VERSION}2\b)",
     "gpl_2_named": _GPL + _VERSION + r"2\b",
     "gpl_3_named": _GPL + _VERSION + r"3\b",
     "gpl_named": rf"{_GPL}(?!{_VERSION}[23]\b)",
+    "lgpl_2_named": _LGPL + _VERSION + r"2\b(?! 1\b)",
     "lgpl_2_1_named": _LGPL + _VERSION + r"2 1\b",
     "lgpl_3_named": _LGPL + _VERSION + r"3\b",
-    "agpl_3_named": _GRANT + r"(?:gnu )?(?:affero general public license|agpl)" + _VERSION + r"3\b",
+    "lgpl_named": rf"{_LGPL}(?!{_VERSION}[23]\b)",
+    "agpl_3_named": _AGPL + _VERSION + r"3\b",
+    "agpl_named": rf"{_AGPL}(?!{_VERSION}3\b)",
     "or_later": r"\bor (?:at your option )?(?:any )?later\b",
     "cc0_named": _GRANT + r"(?:cc0|creative commons zero)\b",
     "unlicense": r"this is free and unencumbered software released into the public domain",
-    "public_domain": r"(?:dedicated to|released into|placed in|work is in) the public domain",
+    "public_domain": _AFFIRMED + r"(?:dedicated to|released into|placed in|work is in) the public domain",
     **{
         (name + version).lower(): _CC_BY + wording + number
         for name, wording, _ in _CC_TERMS
@@ -93,6 +113,7 @@ _BSD = ("bsd_permission", "bsd_source", "bsd_binary")
 _GNU = {
     "GPL-2.0": "gpl_2_named",
     "GPL-3.0": "gpl_3_named",
+    "LGPL-2.0": "lgpl_2_named",
     "LGPL-2.1": "lgpl_2_1_named",
     "LGPL-3.0": "lgpl_3_named",
     "AGPL-3.0": "agpl_3_named",
@@ -114,6 +135,8 @@ RULES = (
     *(Rule(f"{name}-or-later", "copyleft", (sentence, "or_later")) for name, sentence in _GNU.items()),
     *(Rule(f"{name}-only", "copyleft", (sentence,)) for name, sentence in _GNU.items()),
     Rule("GPL-1.0-or-later", "copyleft", ("gpl_named",)),
+    *(Rule(family, "permissive", (f"{family.lower()}_named",)) for family in ("BSD", "Apache")),
+    *(Rule(family, "copyleft", (f"{family.lower()}_named",)) for family in ("MPL", "LGPL", "AGPL")),
     *(
         Rule(name + version, category, ((name + version).lower(),))
         for name, _, category in _CC_TERMS
@@ -130,8 +153,10 @@ _NOTICE = "(?:<copyright><all_rights_reserved>)?"
 
 
 def _normalised(sentence: Column) -> Column:
+    """Lower-case words in one spelling, where a grant of several licences is repeated before each of them."""
     words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.replace(words, F.lit("licenc"), F.lit("licens"))
+    spelt = F.replace(words, F.lit("licenc"), F.lit("licens"))
+    return F.regexp_replace(spelt, _UP_TO_FURTHER_LICENSE, "$0licensed under ")
 
 
 def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
@@ -173,6 +198,9 @@ def scan_licenses(
     `sentences` holds the identifiers behind the finding. For a text that states none, such as a null or empty one,
     the list is empty and the licence and category are null. Long texts are read whole, other columns are ignored, and
     an empty table gives no rows. Nothing is shuffled.
+
+    Licences that one sentence joins with "or" or "and" are all listed, so a choice counts as its strictest option. A
+    licence whose version is missing or not known is named by its family, such as "LGPL".
     """
     strictness = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
     level_of = F.create_map(*(F.lit(value) for entry in strictness.items() for value in entry))

@@ -42,6 +42,24 @@ STATEMENTS = {
     BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_NAMES: ["BSD-3-Clause"],
     BSD_OPENING + BSD_BINARY + BSD_SOURCE: ["All-Rights-Reserved"],
     "Licensed under CC BY 4.0\nReleased under the MIT License\nReleased under the MIT License": ["CC-BY-4.0", "MIT"],
+    "Released under MIT.": ["MIT"],
+    "Available under the terms of the 3-clause BSD.": ["BSD-3-Clause"],
+    "Provided under Apache 2.0": ["Apache-2.0"],
+    "Released under a BSD-style license.": ["BSD"],
+    "Licensed under the Apache License.": ["Apache"],
+    "Licensed under the Mozilla Public License Version 1.1.": ["MPL"],
+    "Released under the LGPL.": ["LGPL"],
+    "Released under the GNU Library General Public License, version 2.": ["LGPL-2.0-only"],
+    "Released under the GNU Affero General Public License.": ["AGPL"],
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+    "// SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) AND ISC": ["GPL-2.0-or-later", "MIT", "ISC"],
+    "Dual licensed under the MIT and GPL licenses.": ["MIT", "GPL-1.0-or-later"],
+    "Licensed under either the Apache License, Version 2.0 or, at your option, the MIT license.": ["Apache-2.0", "MIT"],
+    "Licensed under the MIT License, not the LGPL or the GPL.": ["MIT"],
+    "Licensed under the MIT License, and the GPL does not apply.": ["MIT"],
+    "This file isn't licensed under the MIT License or the GPL.": [],
+    "It is no longer available under the GPL. It has not been placed in the public domain.": [],
+    "The site is available under Apache and other web servers.": [],
     "The MIT License and the GPL differ. A driving licence is neither.": [],
     "This file is not licensed under the MIT License.": [],
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.": [],
