@@ -136,11 +136,8 @@ def _join_entries(pages: DataFrame, entries: DataFrame, longest: int) -> DataFra
     probes = prefixes.withColumn("key", F.concat("domain", F.left("path", "length")))
     fitting = probes.where(F.col("length") <= F.length("path")).join(entries.select("key", "verdict"), "key")
     rule = F.struct(F.col("key").alias("rule"), "verdict")
-    best = fitting.groupBy("host", "path").agg(
-        F.max_by(
-            rule, F.struct(F.length("key"), F.length("domain"))
-        ).alias("found"), F.first("page_salts").alias("salt")
-    )
+    longest_rule = F.max_by(rule, F.struct(F.length("key"), F.length("domain")))
+    best = fitting.groupBy("host", "path").agg(longest_rule.alias("found"), F.first("page_salts").alias("salt"))
     return pages.join(best.withColumn("salt", F.explode("salt")), ["host", "path", "salt"], "left")
 
 
