@@ -46,6 +46,10 @@ _UP_TO_FURTHER_LICENSE = (
     rf"(?:{_UNDER}|\G(?!^))(?:(?!not )\w+ ){{1,16}}?(?:or|and) (?:at your option )?(?:under )?"
     rf"(?={_ARTICLE}{_FAMILIES})(?!(?:\w+ ){{1,6}}(?:does|is) not )"
 )
+# A comma before a licence, in a list that goes on to a last licence after "or" or "and".
+_LIST_COMMA = (
+    rf",(?= ?{_ARTICLE}{_FAMILIES}.{{0,200}}?\b(?:or|and)[ ,]+(?:at your option[ ,]+)?{_ARTICLE}{_FAMILIES})"
+)
 
 # The variants of the Creative Commons attribution licence: name, wording and category.
 _CC_TERMS = (
@@ -154,7 +158,8 @@ _NOTICE = "(?:<copyright><all_rights_reserved>)?"
 
 def _normalised(sentence: Column) -> Column:
     """Lower-case words in one spelling, where a grant of several licences is repeated before each of them."""
-    words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    with_commas = F.regexp_replace(F.lower(sentence), "[^a-z0-9,]+", " ")
+    words = F.trim(F.regexp_replace(F.regexp_replace(with_commas, _LIST_COMMA, " or "), "[ ,]+", " "))
     spelt = F.replace(words, F.lit("licenc"), F.lit("licens"))
     return F.regexp_replace(spelt, _UP_TO_FURTHER_LICENSE, "$0licensed under ")
 
@@ -199,7 +204,7 @@ def scan_licenses(
     the list is empty and the licence and category are null. Long texts are read whole, other columns are ignored, and
     an empty table gives no rows. Nothing is shuffled.
 
-    Licences that one sentence joins with "or" or "and" are all listed, so a choice counts as its strictest option. A
+    All licences of a list such as "A or B" or "A, B and C" are given, so a choice counts as its strictest option. A
     licence whose version is missing or not known is named by its family, such as "LGPL".
     """
     strictness = {rule.license: CATEGORIES.index(rule.category) for rule in rules}

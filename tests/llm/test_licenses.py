@@ -55,6 +55,11 @@ STATEMENTS = {
     "// SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) AND ISC": ["GPL-2.0-or-later", "MIT", "ISC"],
     "Dual licensed under the MIT and GPL licenses.": ["MIT", "GPL-1.0-or-later"],
     "Licensed under either the Apache License, Version 2.0 or, at your option, the MIT license.": ["Apache-2.0", "MIT"],
+    "Licensed under MIT, Apache-2.0, ISC or GPL-3.0.": ["MIT", "Apache-2.0", "ISC", "GPL-3.0-only"],
+    "Released under the Apache License, Version 2.0, the LGPL, and the MIT License.": ["Apache-2.0", "LGPL", "MIT"],
+    "Available under ISC,3-clause BSD or, at your option, MPL 2.0.": ["ISC", "BSD-3-Clause", "MPL-2.0"],
+    "Released under MIT, Apache 2 or another web server is required.": ["MIT"],
+    "This file is not licensed under MIT, ISC or the GPL.": [],
     "Licensed under the MIT License, not the LGPL or the GPL.": ["MIT"],
     "Licensed under the MIT License, and the GPL does not apply.": ["MIT"],
     "This file isn't licensed under the MIT License or the GPL.": [],
