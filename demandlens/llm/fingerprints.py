@@ -75,6 +75,17 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
 
+def _is_among(value: Column, ascending: Column) -> Column:
+    """By binary search, since scanning for each paragraph of a long rewritten text would take quadratic time."""
+    bits = F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0), F.lit(-1))
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
+
+    return F.get(ascending, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
+
+
 def _only_in(tree: Column, other: Column, change: str) -> Column:
     """The paragraphs of `tree` that `other` lacks. Sections that both have are not opened."""
 
@@ -82,19 +93,19 @@ def _only_in(tree: Column, other: Column, change: str) -> Column:
         def edit(leaf: Column, index: Column) -> Column:
             place = (section["first_paragraph"] + index).alias("paragraph")
             found = F.struct(F.lit(change).alias("change"), place, _leaf_chars(leaf).alias("n_chars"))
-            return F.when(F.array_contains(missing, leaf), found)
+            return F.when(_is_among(leaf, missing), found)
 
         return F.array_compact(F.transform(section["leaves"], edit))
 
     def descend(sections: Column) -> Column:
         return let(
-            F.array_except(F.flatten(sections["leaves"]), F.flatten(other["sections"]["leaves"])),
+            F.sort_array(F.array_except(F.flatten(sections["leaves"]), F.flatten(other["sections"]["leaves"]))),
             lambda missing: F.flatten(F.transform(sections, lambda section: paragraphs(section, missing))),
         )
 
     differing = let(
-        F.array_except(tree["sections"]["hash"], other["sections"]["hash"]),
-        lambda hashes: F.filter(tree["sections"], lambda section: F.array_contains(hashes, section["hash"])),
+        F.sort_array(F.array_except(tree["sections"]["hash"], other["sections"]["hash"])),
+        lambda hashes: F.filter(tree["sections"], lambda section: _is_among(section["hash"], hashes)),
     )
     return let(differing, descend)
 

@@ -62,6 +62,17 @@ def test_edits_are_located_and_leave_the_other_sections_unchanged(spark):
     assert len(was) > 12 and len(was - now) <= 3
 
 
+def test_every_edit_is_located_however_many_there_are(spark):
+    sizes = [*range(1, 10), 20_000]
+
+    def trees(word):
+        texts = [(size, "\n".join(f"kept {n}\n{word} {n}" for n in range(size))) for size in sizes]
+        return fingerprint_documents(documents(spark, texts))
+
+    expected = [(size, change, 2 * n + 1) for size in sizes for change in ("added", "removed") for n in range(size)]
+    assert tuples(locate_edits(trees("old"), trees("new")), "doc_id", "change", "paragraph") == expected
+
+
 def test_empty_table(spark):
     nothing = fingerprint_documents(documents(spark, []))
     assert tuples(nothing) == tuples(locate_edits(nothing, nothing)) == []
