@@ -1,8 +1,9 @@
 """Merkle trees of documents: roots test equality, and differing branches locate edits.
 
-The leaves are the paragraphs, the parts of a text between line feeds. A section ends with an empty paragraph, and
-otherwise with about every eighth, chosen by its hash so that an insertion moves no later boundary. A section's hash
-covers its leaves and the root covers the sections. Everything is a Spark expression within one row.
+The root covers the sections, a section its paragraphs (the parts of a text between line feeds), and a paragraph its
+sentences, which are the leaves. So even a text of one paragraph stays recognisable after an edit. A section ends with
+an empty paragraph, and otherwise with about every eighth, chosen by its hash so that an insertion moves no later
+boundary. Everything is a Spark expression within one row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,55 +12,73 @@ from pyspark.sql import functions as F
 from demandlens.functions.binding import let, pinned
 from demandlens.llm.text import whole_text
 
-_DIGEST_CHARS = 64
+_DIGEST_CHARS = 32
+# Every character belongs to a match, so equal sentences mean equal paragraphs.
+_SENTENCE = "[^.!?。]+[.!?。]*|[.!?。]+"
 
 
-def _leaf(paragraph: Column) -> Column:
-    """A paragraph's SHA-256 followed by its length in characters."""
-    return F.concat(F.sha2(paragraph, 256), F.length(paragraph).cast("string"))
+def _sized(digest: Column, text: Column) -> Column:
+    """The hash of a sentence or paragraph: 128 bits of its digest, followed by its length in characters."""
+    return F.concat(F.substring(digest, 1, _DIGEST_CHARS), F.length(text).cast("string"))
 
 
-def _leaf_chars(leaf: Column) -> Column:
-    return F.substr(leaf, F.lit(_DIGEST_CHARS + 1)).cast("long")
+def _chars(sized: Column) -> Column:
+    return F.substr(sized, F.lit(_DIGEST_CHARS + 1)).cast("long")
 
 
 def _parent(level: str, children: Column) -> Column:
     return F.sha2(F.concat_ws(" ", F.lit(level), children), 256)
 
 
-def _sections(leaves: Column) -> Column:
-    def section_end(leaf: Column, index: Column) -> Column:
-        ends_here = (F.substring(leaf, 1, 1) < "2") | (_leaf_chars(leaf) == 0) | (index == F.size(leaves) - 1)
+def _paragraph(text: Column) -> Column:
+    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+    return let(
+        F.transform(sentences, lambda sentence: _sized(F.sha2(sentence, 256), sentence)),
+        lambda leaves: F.struct(_sized(_parent("paragraph", leaves), text).alias("hash"), leaves.alias("leaves")),
+    )
+
+
+def _sections(paragraphs: Column) -> Column:
+    def section_end(sized: Column, index: Column) -> Column:
+        ends_here = (F.substring(sized, 1, 1) < "2") | (_chars(sized) == 0) | (index == F.size(paragraphs) - 1)
         return F.when(ends_here, index + 1)
 
     def section(first: Column, end: Column) -> Column:
-        own = F.slice(leaves, first + 1, end - first)
-        return F.struct(_parent("section", own).alias("hash"), first.alias("first_paragraph"), own.alias("leaves"))
+        own = F.slice(paragraphs, first + 1, end - first)
+        digest = _parent("section", own["hash"])
+        return F.struct(digest.alias("hash"), first.alias("first_paragraph"), own.alias("paragraphs"))
 
     return let(
-        F.array_compact(F.transform(leaves, section_end)),
+        F.array_compact(F.transform(paragraphs["hash"], section_end)),
         lambda ends: F.transform(ends, lambda end, index: section(F.coalesce(F.get(ends, index - 1), F.lit(0)), end)),
     )
 
 
+def _paragraphs_of(sections: Column) -> Column:
+    return F.flatten(sections["paragraphs"])
+
+
 def merkle_tree(text: Column) -> Column:
-    """struct<root, sections: array<struct<hash, first_paragraph, leaves>>>. Null is the empty text."""
-    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _leaf)
+    """struct<root, sections: array<struct<hash, first_paragraph, paragraphs: array<struct<hash, leaves>>>>>.
+
+    Null is the empty text.
+    """
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
     return let(
-        let(leaves, _sections),
+        let(paragraphs, _sections),
         lambda sections: F.struct(_parent("root", sections["hash"]).alias("root"), sections.alias("sections")),
     )
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """How alike two trees are: 1 for equal roots and only for those, 0 if they share no paragraph that has text.
+    """How alike two trees are: 1 for equal roots and only for those, 0 if they share no leaf.
 
-    In between, it is the characters of the distinct paragraphs in both over one more than those in either.
+    In between, it is the characters of the distinct sentences in both over one more than those in either.
     """
-    leaves, other_leaves = F.flatten(tree["sections"]["leaves"]), F.flatten(other["sections"]["leaves"])
+    leaves, other_leaves = (F.flatten(_paragraphs_of(side["sections"])["leaves"]) for side in (tree, other))
 
     def chars(some: Column) -> Column:
-        return F.aggregate(some, F.lit(0).cast("long"), lambda total, leaf: total + _leaf_chars(leaf))
+        return F.aggregate(some, F.lit(0).cast("long"), lambda total, leaf: total + _chars(leaf))
 
     shared = chars(F.array_intersect(leaves, other_leaves)) / (chars(F.array_union(leaves, other_leaves)) + 1)
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
@@ -68,7 +87,7 @@ def likeness(tree: Column, other: Column) -> Column:
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, fingerprint, tree) for every row, repeated ones and null ids included. The fingerprint is the root.
 
-    A null text has the tree of the empty text: one empty paragraph. A long text has a leaf for every paragraph.
+    A null text has the tree of the empty text: one empty paragraph. A long text has a leaf for every sentence.
     Other columns are ignored, and an empty table gives no rows.
     """
     trees = docs.select("doc_id", pinned(merkle_tree(whole_text())).alias("tree"))
@@ -90,16 +109,16 @@ def _only_in(tree: Column, other: Column, change: str) -> Column:
     """The paragraphs of `tree` that `other` lacks. Sections that both have are not opened."""
 
     def paragraphs(section: Column, missing: Column) -> Column:
-        def edit(leaf: Column, index: Column) -> Column:
+        def edit(sized: Column, index: Column) -> Column:
             place = (section["first_paragraph"] + index).alias("paragraph")
-            found = F.struct(F.lit(change).alias("change"), place, _leaf_chars(leaf).alias("n_chars"))
-            return F.when(_is_among(leaf, missing), found)
+            found = F.struct(F.lit(change).alias("change"), place, _chars(sized).alias("n_chars"))
+            return F.when(_is_among(sized, missing), found)
 
-        return F.array_compact(F.transform(section["leaves"], edit))
+        return F.array_compact(F.transform(section["paragraphs"]["hash"], edit))
 
     def descend(sections: Column) -> Column:
         return let(
-            F.sort_array(F.array_except(F.flatten(sections["leaves"]), F.flatten(other["sections"]["leaves"]))),
+            F.sort_array(F.array_except(_paragraphs_of(sections)["hash"], _paragraphs_of(other["sections"])["hash"])),
             lambda missing: F.flatten(F.transform(sections, lambda section: paragraphs(section, missing))),
         )
 

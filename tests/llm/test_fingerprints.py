@@ -1,5 +1,6 @@
 """Merkle trees against a plain construction, and what they say about edits."""
 
+import re
 from hashlib import sha256
 from random import Random
 
@@ -18,28 +19,33 @@ def digest(*parts):
 def plain_root(text):
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        sections[-1].append(f"{digest(paragraph)}{len(paragraph)}")
-        if not paragraph or digest(paragraph)[0] in "01":
+        sentences = filter(None, re.split("(?<=[.!?。])(?![.!?。])", paragraph))
+        leaves = [f"{digest(sentence)[:32]}{len(sentence)}" for sentence in sentences]
+        sections[-1].append(f"{digest('paragraph', *leaves)[:32]}{len(paragraph)}")
+        if not paragraph or sections[-1][-1][0] in "01":
             sections.append([])
-    return digest("root", *(digest("section", *leaves) for leaves in sections if leaves))
+    return digest("root", *(digest("section", *hashes) for hashes in sections if hashes))
 
 
 def test_roots_are_those_of_a_plain_tree_and_equal_only_for_equal_texts(spark):
     random = Random(1)
     texts = [*ODD_TEXTS, "a\nb", "b\na", "a\nb\n", "a\n\nb", "\n".join(prose(random, 5) for _ in range(20_000))]
+    texts += ["a. b", "a.\n b", "a.  b", "...a?! b。c", "no stop \U0001f680 " * 50_000]
     trees = fingerprint_documents(with_clashing_columns(documents(spark, texts)))
     roots = [root for _, root in tuples(trees, "doc_id", "fingerprint")]
     assert roots == [plain_root(text) for text in texts]
     assert len(set(roots)) == len({text or "" for text in texts}) and not runs_python(trees)
 
 
-def test_likeness_is_the_share_of_characters_in_common_paragraphs(spark):
+def test_likeness_is_the_share_of_characters_in_common_sentences(spark):
     cases = [
         (None, "", 1),
         ("aaaa\nbb", "aaaa\nbb", 1),
         ("aaaa\nbb", "aaaa\nccc", 4 / 10),
         ("aaaa\nbb", "bb\naaaa", 6 / 7),
         ("aaaa\n", "b\n", 0),
+        ("One. Two! Three?", "One. Two! Four?", 9 / 23),
+        ("One. Two!", "One.\n Two!", 9 / 10),
     ]
     pairs = frame(spark, cases, "one string, other string, expected double")
     measured = pairs.select("expected", likeness(merkle_tree(F.col("one")), merkle_tree(F.col("other"))).alias("found"))
