@@ -1,9 +1,9 @@
 """Merkle trees of documents: roots test equality, and differing branches locate edits.
 
-The root covers the sections, a section its paragraphs (the parts of a text between line feeds), and a paragraph its
-sentences, which are the leaves. So even a text of one paragraph stays recognisable after an edit. A section ends with
-an empty paragraph, and otherwise with about every eighth, chosen by its hash so that an insertion moves no later
-boundary. Everything is a Spark expression within one row.
+The root covers the sections, and a section its paragraphs, the parts of a text between line feeds. A section ends
+with an empty paragraph, and otherwise with about every eighth, chosen by its hash so that an insertion moves no later
+boundary. Below each paragraph are short hashes of its sentences. They show how much of an edited paragraph is left,
+while equality rests on SHA-256 alone. Everything is a Spark expression within one row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 from demandlens.functions.binding import let, pinned
 from demandlens.llm.text import whole_text
 
-_DIGEST_CHARS = 32
-# Every character belongs to a match, so equal sentences mean equal paragraphs.
+_DIGEST_CHARS = 64
+_CHECKSUM_BITS = 32
 _SENTENCE = "[^.!?。]+[.!?。]*|[.!?。]+"
 
 
-def _sized(digest: Column, text: Column) -> Column:
-    """The hash of a sentence or paragraph: 128 bits of its digest, followed by its length in characters."""
-    return F.concat(F.substring(digest, 1, _DIGEST_CHARS), F.length(text).cast("string"))
-
-
 def _chars(sized: Column) -> Column:
+    """The length that a paragraph's hash ends with."""
     return F.substr(sized, F.lit(_DIGEST_CHARS + 1)).cast("long")
 
 
@@ -30,12 +26,16 @@ def _parent(level: str, children: Column) -> Column:
     return F.sha2(F.concat_ws(" ", F.lit(level), children), 256)
 
 
+def _leaf(sentence: Column) -> Column:
+    """A sentence's length in characters and, in the low bits, its checksum."""
+    return F.shiftleft(F.length(sentence).cast("long"), _CHECKSUM_BITS) + F.crc32(sentence)
+
+
 def _paragraph(text: Column) -> Column:
-    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
-    return let(
-        F.transform(sentences, lambda sentence: _sized(F.sha2(sentence, 256), sentence)),
-        lambda leaves: F.struct(_sized(_parent("paragraph", leaves), text).alias("hash"), leaves.alias("leaves")),
-    )
+    """A paragraph's `hash`, which is its SHA-256 followed by its length in characters, and its sentences' `leaves`."""
+    sized = F.concat(F.sha2(text, 256), F.length(text).cast("string"))
+    leaves = F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), _leaf)
+    return F.struct(sized.alias("hash"), leaves.alias("leaves"))
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -78,7 +78,7 @@ def likeness(tree: Column, other: Column) -> Column:
     leaves, other_leaves = (F.flatten(_paragraphs_of(side["sections"])["leaves"]) for side in (tree, other))
 
     def chars(some: Column) -> Column:
-        return F.aggregate(some, F.lit(0).cast("long"), lambda total, leaf: total + _chars(leaf))
+        return F.aggregate(some, F.lit(0).cast("long"), lambda total, leaf: total + F.shiftright(leaf, _CHECKSUM_BITS))
 
     shared = chars(F.array_intersect(leaves, other_leaves)) / (chars(F.array_union(leaves, other_leaves)) + 1)
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
