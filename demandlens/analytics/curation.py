@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions.text import cased_words, contains_word, lower_tags, phrase, squeeze, strip_markup, words
-from demandlens.operators.dictionary import ENTRY_COLUMNS, Dictionary
+from demandlens.operators.dictionary import ENTRY_COLUMNS, Dictionary, mention_tasks
 from demandlens.operators.matching import SubstringIndex
 from demandlens.operators.ordering import with_position
 from demandlens.operators.postings import classified_postings
@@ -136,8 +136,9 @@ def text_mentions(history: DataFrame, dictionary: Dictionary) -> DataFrame:
 def change_impact(history: DataFrame, current: Dictionary, draft: Dictionary) -> DataFrame:
     """Every demand row whose set of ids would differ under `draft`, with the ids that it would gain and lose."""
     rows = materialize(sightings(history, "categories", keep=SNAPSHOT_KEY))
-    sides = current.mentions(rows, SNAPSHOT_KEY).withColumn("balance", F.lit(-1))
-    sides = sides.unionByName(draft.mentions(rows, SNAPSHOT_KEY).withColumn("balance", F.lit(1)))
+    tasks = mention_tasks(history)
+    sides = current.mentions(rows, SNAPSHOT_KEY, tasks).withColumn("balance", F.lit(-1))
+    sides = sides.unionByName(draft.mentions(rows, SNAPSHOT_KEY, tasks).withColumn("balance", F.lit(1)))
     balance = F.col("balance")
     return (
         sides.groupBy(*SNAPSHOT_KEY, *SERIES_KEY)

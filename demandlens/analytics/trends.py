@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import change_percent, or_zero
-from demandlens.operators.dictionary import Dictionary, is_classified
+from demandlens.operators.dictionary import Dictionary, is_classified, mention_tasks
 from demandlens.operators.staging import sightings
 from demandlens.schemas import DEMAND_KEY, POSTING_KEY, SERIES_KEY, SNAPSHOT_KEY
 
@@ -56,7 +56,8 @@ def demand_movers(demand: DataFrame, history: DataFrame, threshold: float = TREN
 
 def group_history(history: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Each day's technology groups ranked by mentions, with their distinct ids and their share of the mentions."""
-    mentions = dictionary.mentions(sightings(history, "categories"), SNAPSHOT_KEY).where(is_classified())
+    rows = sightings(history, "categories")
+    mentions = dictionary.mentions(rows, SNAPSHOT_KEY, mention_tasks(history)).where(is_classified())
     per_id = mentions.groupBy(*SNAPSHOT_KEY, "tech_group").agg(F.count("*").alias("mentions"))
     day = Window.partitionBy("snapshot_date")
     return (

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from demandlens.schemas import SERIES_KEY
 
 OTHER = "other"
 ENTRY_COLUMNS = ["technology", "keyword", "tech_group"]
+SIGHTINGS_PER_TASK = 50_000
 
 
 def is_classified() -> Column:
@@ -20,6 +22,11 @@ def is_classified() -> Column:
     return F.col("technology") != OTHER
 
 
+def mention_tasks(history: DataFrame) -> int:
+    """Enough tasks to use every core and to give each the mentions of about `SIGHTINGS_PER_TASK` rows at most."""
+    return max(history.sparkSession.sparkContext.defaultParallelism, ceil(history.count() / SIGHTINGS_PER_TASK))
+
+
 class Dictionary:
     """A table of (technology, keyword, tech_group), of which rows with a null or empty value are ignored.
 
@@ -69,17 +76,23 @@ class Dictionary:
         """Add `groups`, the sorted distinct ones that the row's `tags` match."""
         return self._with_distinct(rows, "tech_group", "groups")
 
-    def mentions(self, rows: DataFrame, keys: Sequence[str], **flags: Column) -> DataFrame:
+    def mentions(self, rows: DataFrame, keys: Sequence[str], tasks: int | None = None, **flags: Column) -> DataFrame:
         """The distinct (*keys, technology, tech_group) that the rows' `categories` give, 'other' included.
 
         Each of `flags` is a condition on a row, and becomes a column that says whether any row behind the mention
         meets it.
+
+        Give `tasks` if the mentions will be grouped by `keys` and further columns. That happens in the tasks that make
+        them, which Spark would size by their short shuffled input although they then hold an entry for every mention.
         """
+
+        def spread(part: DataFrame) -> DataFrame:
+            return part if tasks is None else part.repartition(tasks, *keys)
+
         flagged = rows.select(*keys, "categories", *(condition.alias(name) for name, condition in flags.items()))
-        tags = explode_categories(flagged)
         if self._index.inline_entries is not None:
-            return self._mentions_from_bits(tags, keys, list(flags))
-        classified = self.classify(tags, "category")
+            return self._mentions_from_bits(explode_categories(spread(flagged)), keys, list(flags))
+        classified = spread(self.classify(explode_categories(flagged), "category"))
         if not flags:
             return classified.select(*keys, *SERIES_KEY).distinct()
         return classified.groupBy(*keys, *SERIES_KEY).agg(*((F.count_if(name) > 0).alias(name) for name in flags))

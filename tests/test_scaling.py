@@ -11,7 +11,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandlens import schemas
+from demandlens.analytics.curation import change_impact
 from demandlens.analytics.duplicates import duplicate_clusters
+from demandlens.analytics.trends import group_history
 from demandlens.feeds import PAGED
 from demandlens.operators import joins
 from demandlens.operators.components import connected_components
@@ -26,7 +28,7 @@ from demandlens.queries.inputs import history_and_dictionary
 from demandlens.scratch import shared_folder
 from demandlens.sources.dataset import Dataset
 from tests.support.comparison import assert_same_table
-from tests.support.rows import frame, history_of, instant, load, sighting, tuples
+from tests.support.rows import dictionary_of, frame, history_of, instant, load, sighting, tuples
 
 
 def physical_plan(rows):
@@ -125,6 +127,24 @@ def test_demand_parses_each_payload_once_and_needs_no_join(spark, sample_dir):
     assert "ReadSchema: struct<source_job_id:string,snapshot_date:date,payload:string>" in plan
 
 
+@pytest.mark.parametrize("inline_limit", [500, 0], ids=["inline", "joined"])
+def test_mentions_are_regrouped_in_as_many_tasks_as_the_history_needs(spark, monkeypatch, inline_limit):
+    monkeypatch.setattr("demandlens.operators.dictionary.SIGHTINGS_PER_TASK", 2)
+    ids = spark.sparkContext.defaultParallelism + 9
+    rows = [sighting("paged", str(n), 0, categories=["old"]) for n in range(ids)]
+    rows += [sighting("array", str(n), 0, tags=["new"]) for n in range(ids)]
+    current = dictionary_of(spark, [("T", "old", "g")])
+    draft = dictionary_of(spark, [("T", "new", "g"), ("U", "old", "g")], inline_limit=inline_limit)
+    impact = change_impact(history_of(spark, rows), current, draft)
+    groups = group_history(history_of(spark, rows), draft)
+    for result in (impact, groups):
+        by_id = re.findall(r"hashpartitioning\(source_job_id.*, (\d+)\), (\w+)", physical_plan(result))
+        assert set(by_id) == {(str(len(rows) // 2), "REPARTITION_BY_NUM")}
+    changes = tuples(impact, "technology", "count_before", "count_after", "gained", "lost")
+    assert changes == [("U", 0, ids, ids, 0), ("other", ids, 0, 0, ids)]
+    assert tuples(groups, "tech_group", "mentions", "jobs") == [("g", 2 * ids, ids)]
+
+
 @pytest.mark.parametrize(
     "query, scans",
     [
